@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.functions.columns import to_date_value
+from worklens.functions.columns import date_literal, to_date_value
+from worklens.operators import language, references, sinks, versions
 from worklens.operators import phrases as ph
-from worklens.operators import versions
-from worklens.plans import recommend, serving, statistics
+from worklens.plans import checks, recommend, responses, runs, serving, statistics
 from worklens.plans.cards import CARD_COLUMNS, random_work, work_card, work_details
+from worklens.session import fresh_dir
+from worklens.sources import facets as facet_source
 from worklens.sources import landing, lookup, tables
 
 # Defaults: the last run date of the current window and the window's first run date.
@@ -173,5 +175,308 @@ def read_field_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _lookup(spark, tables_dir)
 
 
-def run_date_value(ds=RUN_DATE):
-    return to_date_value(ds)
+
+
+# ---- stored tables and scheduled runs ----------------------------------------------
+
+def _warehouse(spark: SparkSession, warehouse: str | None) -> runs.Warehouse:
+    return runs.Warehouse(spark, warehouse)
+
+
+def current_works(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Collapse versions and copies into one current row per id and store the result as
+    the current-works table (all columns); returns the stored rows."""
+    wh = _warehouse(spark, warehouse)
+    sinks.full_refresh(versions.current_works(_works(spark, tables_dir)), wh.path("current_works"))
+    return wh.read("current_works").select(*CURRENT_COLUMNS)
+
+
+def daily_statistics_run(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
+                         warehouse: str | None = None) -> DataFrame:
+    """Add the five snapshots of ``ds`` to their history tables (new keys only)."""
+    wh = _warehouse(spark, warehouse)
+    return runs.daily_statistics_run(wh, _works(spark, tables_dir), _lookup(spark, tables_dir), ds)
+
+
+def corpus_history(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE, date_to=RUN_DATE,
+                   warehouse: str | None = None) -> DataFrame:
+    """Backfill the corpus snapshot of every run date in a range into the main history."""
+    wh = _warehouse(spark, warehouse)
+    return runs.corpus_history_run(wh, _works(spark, tables_dir), date_from, date_to)
+
+
+def summary_mart(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE, date_to=RUN_DATE,
+                 warehouse: str | None = None) -> DataFrame:
+    """Rebuild the bot's summary table for a range of run dates (full replacement)."""
+    wh = _warehouse(spark, warehouse)
+    sinks.full_refresh(summary_mart_rows(spark, tables_dir, date_from, date_to), wh.path("summary"))
+    return wh.read("summary").select(*serving.SUMMARY_COLUMNS)
+
+
+def type_mart(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE, date_to=RUN_DATE,
+              warehouse: str | None = None) -> DataFrame:
+    """Rebuild the bot's type table for a range of run dates (full replacement)."""
+    wh = _warehouse(spark, warehouse)
+    sinks.full_refresh(type_mart_rows(spark, tables_dir, date_from, date_to), wh.path("type_summary"))
+    return wh.read("type_summary").select(*serving.TYPE_MART_COLUMNS)
+
+
+def highlights(spark: SparkSession, tables_dir: str, ds=RUN_DATE, warehouse: str | None = None) -> DataFrame:
+    """Best-scored landed work per domain of run ``ds``, replacing the run's stored rows."""
+    wh = _warehouse(spark, warehouse)
+    sinks.replace_run(spark, highlights_rows(spark, tables_dir, ds), wh.path("highlight"), ds)
+    return runs.stored_run(wh, "highlight", ds).select(*recommend.HIGHLIGHT_COLUMNS)
+
+
+def highlights_backfill(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE,
+                        date_to=RUN_DATE, warehouse: str | None = None) -> DataFrame:
+    """Recompute and store the highlights of every run date in a range (resumable)."""
+    wh = _warehouse(spark, warehouse)
+    return runs.highlights_backfill(wh, tables.read_batch_files(spark, tables_dir), date_from, date_to)
+
+
+def _title_model(spark, tables_dir, wh):
+    return runs.title_model(wh, _works(spark, tables_dir))
+
+
+def fit_title_language_model(spark: SparkSession, tables_dir: str,
+                             warehouse: str | None = None) -> DataFrame:
+    """Fit and store the title language model; returns the training titles per language
+    and where the model is stored."""
+    wh = _warehouse(spark, warehouse)
+    runs.title_model(wh, _works(spark, tables_dir), refit=True)
+    current = versions.current_works(_works(spark, tables_dir).select(
+        "id", "updated_date", "display_name", "language"))
+    labelled = current.where(F.col("display_name").isNotNull() & F.col("language").isNotNull())
+    return (labelled.groupBy("language").agg(F.count("*").alias("titles"))
+            .withColumn("model_path", F.lit(wh.path("models/title_language"))))
+
+
+def title_language_confidence(spark: SparkSession, tables_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
+    """Predicted language and English confidence of every current work title."""
+    wh = _warehouse(spark, warehouse)
+    model = _title_model(spark, tables_dir, wh)
+    current = versions.current_works(_works(spark, tables_dir).select("id", "updated_date", "display_name"))
+    scored = language.language_confidence(model, current.select("id", "display_name"), "display_name")
+    return scored.select("id", "language", "en_confidence")
+
+
+def english_titles(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
+                   warehouse: str | None = None) -> DataFrame:
+    """Landed works of run ``ds`` whose title is English with confidence >= 0.65."""
+    wh = _warehouse(spark, warehouse)
+    model = _title_model(spark, tables_dir, wh)
+    return recommend.english_titles(_run_objects(spark, tables_dir, ds), model)
+
+
+def trending_phrases(spark: SparkSession, tables_dir: str, ds=RUN_DATE, stop_words=None,
+                     warehouse: str | None = None) -> DataFrame:
+    """The five best-scored unblocked phrases of run ``ds``'s English titles."""
+    stop = ph.english_stop_words(spark) if stop_words is None else stop_words
+    titles = english_titles(spark, tables_dir, ds, warehouse)
+    return recommend.trending_phrases(titles, ds, stop)
+
+
+def keyword_recommendation(spark: SparkSession, tables_dir: str, ds=RUN_DATE, stop_words=None,
+                           warehouse: str | None = None) -> DataFrame:
+    """One trending phrase of run ``ds`` and one matching corpus work (seed-1 picks),
+    replacing the run's stored keyword row."""
+    wh = _warehouse(spark, warehouse)
+    ranked = trending_phrases(spark, tables_dir, ds, stop_words, wh.root).checkpoint()
+    current = versions.current_works(_works(spark, tables_dir))
+    row = recommend.keyword_recommendation(ranked, current, ds)
+    sinks.replace_run(spark, row, wh.path("title_keyword"), ds)
+    return runs.stored_run(wh, "title_keyword", ds).select(*recommend.KEYWORD_COLUMNS)
+
+
+def most_referenced(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
+                    warehouse: str | None = None) -> DataFrame:
+    """Up to three works most referenced by run ``ds``, with details; replaces the run's
+    stored cited-work rows."""
+    wh = _warehouse(spark, warehouse)
+    sinks.replace_run(spark, most_referenced_rows(spark, tables_dir, ds), wh.path("ref_work"), ds)
+    return runs.stored_run(wh, "ref_work", ds).select(*recommend.CITED_COLUMNS)
+
+
+def recommendation_feed(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
+                        warehouse: str | None = None) -> DataFrame:
+    """The day's feed from the highlight, keyword and cited-work branches, replacing the
+    run's stored feed rows."""
+    wh = _warehouse(spark, warehouse)
+    highlights(spark, tables_dir, ds, wh.root)
+    keyword_recommendation(spark, tables_dir, ds, warehouse=wh.root)
+    most_referenced(spark, tables_dir, ds, wh.root)
+    sinks.replace_run(spark, runs.stored_feed(wh, ds), wh.path("recommendations"), ds)
+    return runs.stored_run(wh, "recommendations", ds).select(*recommend.FEED_COLUMNS)
+
+
+def recommendation_digest(spark: SparkSession, tables_dir: str, run_dates=(RUN_DATE,),
+                          warehouse: str | None = None) -> DataFrame:
+    """The bot's recommendation answer from the latest stored feed."""
+    wh = _warehouse(spark, warehouse)
+    for ds in run_dates:
+        recommendation_feed(spark, tables_dir, ds, wh.root)
+    return serving.recommendation_digest(wh.read("recommendations").select(*recommend.FEED_COLUMNS))
+
+
+def recommend_works_run(spark: SparkSession, tables_dir: str, ds=RUN_DATE, land: bool = True,
+                        warehouse: str | None = None) -> DataFrame:
+    """The daily recommendation job; ``land=True`` extracts the week's works from the corpus
+    into the landing folder first, otherwise the stored landing listing is used."""
+    wh = _warehouse(spark, warehouse)
+    listing = None if land else tables.read_batch_files(spark, tables_dir)
+    return runs.recommend_works_run(wh, _works(spark, tables_dir), listing, ds)
+
+
+def serving_refresh_run(spark: SparkSession, tables_dir: str, ds=RUN_DATE, history_from=FIRST_RUN_DATE,
+                        warehouse: str | None = None, timeout_s: float = 7200.0) -> DataFrame:
+    """The serving job of ``ds`` after statistics runs for ``history_from..ds`` and the
+    recommendation run of ``ds``."""
+    wh = _warehouse(spark, warehouse)
+    works, lk = _works(spark, tables_dir), _lookup(spark, tables_dir)
+    runs.statistics_backfill(wh, works, lk, history_from, ds)
+    runs.recommend_works_run(wh, works, tables.read_batch_files(spark, tables_dir), ds)
+    return runs.serving_refresh_run(wh, ds, timeout_s=timeout_s, poll_s=1.0).select(*serving.SUMMARY_COLUMNS)
+
+
+def daily_run_all(spark: SparkSession, tables_dir: str, ds=RUN_DATE, warehouse: str | None = None) -> DataFrame:
+    """Statistics, recommendation and serving runs of ``ds``; returns the summary table."""
+    wh = _warehouse(spark, warehouse)
+    return runs.daily_run_all(wh, _works(spark, tables_dir), _lookup(spark, tables_dir),
+                              tables.read_batch_files(spark, tables_dir), ds).select(*serving.SUMMARY_COLUMNS)
+
+
+def extract_recent_works(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
+                         warehouse: str | None = None) -> DataFrame:
+    """Land the week's works of run ``ds`` as JSON array files; returns the landed rows
+    read back from the files."""
+    wh = _warehouse(spark, warehouse)
+    runs.extract_recent_works(wh, _works(spark, tables_dir), ds)
+    day = to_date_value(ds).isoformat()
+    landed = landing.read_landed_works(spark, f"{wh.landing()}/{day}")
+    return landed.select(date_literal(ds).alias("run_date"), "id", "display_name", "doi",
+                         "publication_date", "primary_topic", "referenced_works", "fwci")
+
+
+def load_batch_works(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
+                     warehouse: str | None = None) -> DataFrame:
+    """Typed rows of run ``ds``'s landed works, stored partitioned by run and publication
+    date (the run's partition is replaced on a re-run)."""
+    wh = _warehouse(spark, warehouse)
+    rows = landing.typed_run_works(_run_objects(spark, tables_dir, ds), ds)
+    day = to_date_value(ds).isoformat()
+    (rows.drop("run_date").write.mode("overwrite").partitionBy("publication_date")
+     .parquet(f"{wh.path('batch_works')}/run_date={day}"))
+    stored = spark.read.option("basePath", wh.path("batch_works")).parquet(
+        f"{wh.path('batch_works')}/run_date={day}")
+    return stored.select(*landing.TYPED_COLUMNS)
+
+
+def check_batch_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE, strict: bool = False,
+                      allow_missing: bool = False, warehouse: str | None = None) -> DataFrame:
+    """Status of every expected publication day of run ``ds``. Bad files are copied aside
+    for inspection; with ``strict`` the job fails on unusable days."""
+    listing = tables.read_batch_files(spark, tables_dir)
+    report = landing.check_run_files(listing, ds)
+    wh = _warehouse(spark, warehouse)
+    checks.quarantine(wh, landing.bad_live_files(listing.where(
+        F.col("path").contains(f"/works/{to_date_value(ds).isoformat()}/"))), listing)
+    if strict:
+        landing.require_usable(report.collect(), allow_missing=allow_missing)
+    return report
+
+
+def quarantine_bad_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Live landing files that cannot be read, with the reason; copies them aside."""
+    wh = _warehouse(spark, warehouse)
+    listing = tables.read_batch_files(spark, tables_dir)
+    bad = landing.bad_live_files(listing)
+    checks.quarantine(wh, bad, listing)
+    return bad
+
+
+def corpus_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Citations of every id referenced by the current corpus, flagging unknown ids."""
+    works = _works(spark, tables_dir)
+    current = versions.current_works(works.select("id", "updated_date", "referenced_works"))
+    counts = references.cited_ids(current, "id").groupBy("cited_id").agg(
+        F.count("*").alias("refs"), F.countDistinct("id").alias("citing_works"))
+    return references.resolves_flag(counts, works).select("cited_id", "refs", "citing_works", "resolves")
+
+
+def approx_top_referenced(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:
+    """Ids cited at least ``support`` of all references of the current corpus."""
+    current = versions.current_works(_works(spark, tables_dir).select("id", "updated_date",
+                                                                      "referenced_works"))
+    return references.heavy_hitters(current, support)
+
+
+def field_lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of current works the lookup misses or maps twice, and unused lookup names."""
+    current = versions.current_works(_works(spark, tables_dir).select(
+        "id", "updated_date", "primary_topic"))
+    return checks.field_lookup_gaps(current, lookup.read_lookup_rows(spark, tables_dir))
+
+
+def export_parquet(spark: SparkSession, tables_dir: str, replace: bool = False,
+                   target: str | None = None) -> DataFrame:
+    """Export the current works; an existing target fails unless ``replace``."""
+    path = target or f"{fresh_dir(spark, 'export')}/current_works"
+    sinks.write_parquet(versions.current_works(_works(spark, tables_dir)), path, replace)
+    return spark.read.parquet(path).select("id", "updated_date", "publication_date")
+
+
+def export_csv(spark: SparkSession, tables_dir: str, ds=RUN_DATE, replace: bool = False,
+               target: str | None = None) -> DataFrame:
+    """Export the field snapshot of ``ds`` as one CSV file with a header."""
+    path = target or f"{fresh_dir(spark, 'export')}/field_snapshot"
+    rows = field_snapshot(spark, tables_dir, ds)
+    sinks.write_csv(rows, path, replace)
+    return sinks.read_csv(spark, path, rows.schema)
+
+
+# ---- saved facet responses -----------------------------------------------------------
+
+def _parsed_responses(spark, tables_dir):
+    return facet_source.parse_facet_responses(tables.read_facet_responses(spark, tables_dir))
+
+
+def parse_facet_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long rows of the kept successful facet responses."""
+    return _parsed_responses(spark, tables_dir)
+
+
+def meta_main_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated corpus row of each run date from its saved domain and open-access responses."""
+    return responses.meta_main(_parsed_responses(spark, tables_dir))
+
+
+def meta_daily_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and publication day domain counts from day-filtered responses."""
+    return responses.meta_daily(_parsed_responses(spark, tables_dir))
+
+
+def meta_type_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date type counts from the whole-corpus type response."""
+    return responses.meta_type(_parsed_responses(spark, tables_dir))
+
+
+def meta_field_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date field counts from the whole-corpus field response, with domains."""
+    return responses.meta_field(_parsed_responses(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def meta_3days_field_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date field counts from range-filtered field responses, with domains."""
+    return responses.meta_recent_field(_parsed_responses(spark, tables_dir), _lookup(spark, tables_dir))
+
+
+def statistics_from_responses_run(spark: SparkSession, tables_dir: str, run_dates=None,
+                                  warehouse: str | None = None) -> DataFrame:
+    """Store the five history tables from the saved responses of each run date (all run
+    dates present by default), first write winning; returns the main history."""
+    wh = _warehouse(spark, warehouse)
+    return responses.store_from_responses(wh, _parsed_responses(spark, tables_dir),
+                                          tables.read_facet_responses(spark, tables_dir),
+                                          _lookup(spark, tables_dir), run_dates)

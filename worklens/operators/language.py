@@ -29,21 +29,22 @@ FROM (SELECT *, concat(' ', lower(trim(text)), ' ') AS _padded FROM __THIS__)
 """
 
 
-def _pipeline(smoothing: float = 0.5) -> Pipeline:
+def _pipeline(smoothing: float = 0.01, model_type: str = "multinomial") -> Pipeline:
     return Pipeline(stages=[
         SQLTransformer(statement=_GRAMS_SQL),
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=NUM_BUCKETS),
         StringIndexer(inputCol="language", outputCol="_label", stringOrderType="alphabetAsc"),
         NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=smoothing,
-                   modelType="multinomial", predictionCol="_prediction",
+                   modelType=model_type, predictionCol="_prediction",
                    probabilityCol="_probability", rawPredictionCol="_raw"),
     ])
 
 
-def fit_language_model(labelled: DataFrame) -> PipelineModel:
+def fit_language_model(labelled: DataFrame, smoothing: float = 0.01,
+                       model_type: str = "multinomial") -> PipelineModel:
     """Fit on rows with ``text`` and ``language`` (both non-null)."""
     rows = labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull())
-    return _pipeline().fit(rows.select("text", "language"))
+    return _pipeline(smoothing, model_type).fit(rows.select("text", "language"))
 
 
 def save_model(model: PipelineModel, path: str) -> str:

@@ -57,12 +57,14 @@ def version_intervals(works: DataFrame, *cols: str) -> DataFrame:
             .where(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))))
 
 
-def snapshot_series(intervals: DataFrame, date_from, date_to, measures: dict[str, Column]) -> DataFrame:
-    """Sum of each measure over the versions counted on every date ``date_from..date_to``.
+def snapshot_series(intervals: DataFrame, date_from, date_to, measures: dict[str, Column],
+                    keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sum of each measure over the versions counted on every date ``date_from..date_to``,
+    per group ``keys`` (a group gets rows from its first event on).
 
     Each version adds its measures on ``valid_from`` and removes them on ``valid_to``;
-    the per-date deltas are aggregated (one row per date) and then accumulated. Work is
-    linear in the number of versions, whatever the length of the date range.
+    the per-date deltas are aggregated (one row per date and group) and then accumulated.
+    Work is linear in the number of versions, whatever the length of the date range.
     """
     lo, hi = date_literal(date_from), date_literal(date_to)
     # Events before the range are moved to its first date, where they net out or open
@@ -72,12 +74,25 @@ def snapshot_series(intervals: DataFrame, date_from, date_to, measures: dict[str
         F.struct(F.when(F.col("valid_to").isNotNull(), F.greatest(F.col("valid_to"), lo)).alias("d"),
                  F.lit(-1).alias("sign")))
     exploded = (intervals.where(F.col("valid_from") <= hi)
-                .select(F.explode(events).alias("e"), *[m.alias(name) for name, m in measures.items()])
+                .select(*keys, F.explode(events).alias("e"),
+                        *[m.alias(name) for name, m in measures.items()])
                 .where(F.col("e.d").isNotNull() & (F.col("e.d") <= hi)))
-    deltas = exploded.groupBy(F.col("e.d").alias("execution_date")).agg(
+    deltas = exploded.groupBy(*keys, F.col("e.d").alias("execution_date")).agg(
         *[F.sum(F.col(name).cast("long") * F.col("e.sign")).alias(name) for name in measures])
     spine = intervals.sparkSession.range(1).select(
         F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("execution_date"))
+    if keys:
+        # Each group gets every date from its first event to the end of the range; the
+        # grid is as large as the output (groups x dates), never versions x dates.
+        firsts = deltas.groupBy(*keys).agg(F.min("execution_date").alias("_first"))
+        grid = firsts.select(*keys, F.explode(F.sequence(F.col("_first"), hi,
+                                                         F.expr("INTERVAL 1 DAY"))).alias("execution_date"))
+        running = (Window.partitionBy(*keys).orderBy("execution_date")
+                   .rowsBetween(Window.unboundedPreceding, 0))
+        filled = grid.join(deltas, [*keys, "execution_date"], "left")
+        return filled.select(*keys, "execution_date", *[
+            F.sum(F.coalesce(F.col(name), F.lit(0))).over(running).cast("long").alias(name)
+            for name in measures])
     # One row per date: a single-partition running sum over at most (to - from + 1) rows.
     running = Window.orderBy("execution_date").rowsBetween(Window.unboundedPreceding, 0)
     filled = spine.join(deltas, "execution_date", "left")

@@ -33,6 +33,14 @@ def highlights(flat: DataFrame) -> DataFrame:
     return best_per_group(flat, ["domain_id", "domain_name"], order).select(*HIGHLIGHT_COLUMNS)
 
 
+def highlights_by_run(flat: DataFrame) -> DataFrame:
+    """``highlights`` of several runs at once, grouped by run date as well."""
+    order = [F.col("fwci").desc_nulls_last(), F.col("publication_date").asc_nulls_last(),
+             F.col("work_id").asc()]
+    return best_per_group(flat, ["execution_date", "domain_id", "domain_name"], order).select(
+        *HIGHLIGHT_COLUMNS)
+
+
 def english_titles(run_objects: DataFrame, model) -> DataFrame:
     """Run objects whose title is English with confidence at least 0.65 (null titles fail)."""
     from worklens.operators.language import language_confidence

@@ -147,3 +147,48 @@ def recent_field_history(works: DataFrame, lookup: DataFrame, date_from, date_to
         "execution_date", F.date_sub("execution_date", back_days).alias("start_date"),
         F.col("execution_date").alias("end_date"), "domain", "field",
         F.col("count").cast("long").alias("count"))
+
+
+def field_history(works: DataFrame, lookup: DataFrame, date_from, date_to) -> DataFrame:
+    """``field_snapshot`` for every run date ``date_from..date_to`` in one pass: per-field
+    add/remove events accumulated over the dates."""
+    proj = _field_projection(works).where(F.col("_field_raw").isNotNull())
+    intervals = version_intervals(proj, "_field_raw")
+    series = snapshot_series(intervals.withColumn("field", safe_name("_field_raw")),
+                             date_from, date_to, {"count": F.lit(1)}, keys=("field", "_field_raw"))
+    live = series.where(F.col("count") > 0)
+    counts = live.groupBy("execution_date", "field").agg(
+        F.sum("count").alias("count"), F.min("_field_raw").alias("raw_field"))
+    return facets.label_fields(counts, lookup).select(
+        "execution_date", "domain", "field", F.col("count").cast("long").alias("count"))
+
+
+def daily_history(works: DataFrame, date_from, date_to, days: int = 7) -> DataFrame:
+    """``daily_domain_counts`` for every run date ``date_from..date_to`` in one pass.
+
+    A version published on ``p`` counts for run dates in ``[p, p + days - 1]`` inside its
+    validity interval, so each version expands to at most ``days`` rows.
+    """
+    proj = works.select("id", "updated_date", "created_date", "publication_date",
+                        facets.domain_key(works).alias("_domain"))
+    intervals = version_intervals(proj, "publication_date", "_domain")
+    lo = F.greatest(F.col("valid_from"), F.col("publication_date"), date_literal(date_from))
+    hi = F.least(F.coalesce(F.date_sub(F.col("valid_to"), 1), date_literal(date_to)),
+                 F.date_add(F.col("publication_date"), days - 1), date_literal(date_to))
+    flags = facets.domain_flags(F.col("_domain"))
+    runs = (intervals.where(lo <= hi)
+            .select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("execution_date"),
+                    "publication_date", *[v.alias(k) for k, v in flags.items()]))
+    counts = runs.groupBy("execution_date", "publication_date").agg(
+        F.count("*").alias("total"), *facets.sum_flags(facets.DOMAIN_OUTPUT))
+    spark = works.sparkSession
+    grid = (spark.range(1)
+            .select(F.explode(F.sequence(date_literal(date_from), date_literal(date_to),
+                                         F.expr("INTERVAL 1 DAY"))).alias("execution_date"))
+            .select("execution_date", F.explode(F.sequence(F.date_sub("execution_date", days - 1),
+                                                           F.col("execution_date"),
+                                                           F.expr("INTERVAL 1 DAY"))).alias("publication_date")))
+    cols = ["total"] + facets.DOMAIN_OUTPUT
+    return grid.join(counts, ["execution_date", "publication_date"], "left").select(
+        "execution_date", "publication_date",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])

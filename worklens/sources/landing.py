@@ -100,11 +100,15 @@ def run_works(batch_files: DataFrame, ds) -> DataFrame:
     return parse_works(files.select("content"))
 
 
-def flatten_run_works(works: DataFrame, ds) -> DataFrame:
-    """The narrow frame shared by the highlight, keyword and citation branches."""
+def flatten_run_works(works: DataFrame, ds=None, run_col: str | None = None) -> DataFrame:
+    """The narrow frame shared by the highlight, keyword and citation branches.
+
+    ``execution_date`` is ``ds``, or the ``run_col`` column when several runs are flattened.
+    """
     topic = F.col("primary_topic")
+    run = F.col(run_col) if run_col else date_literal(ds)
     return works.select(
-        date_literal(ds).alias("execution_date"),
+        run.alias("execution_date"),
         short_id("id").alias("work_id"),
         F.col("id").alias("openalex_url"),
         "doi",
@@ -118,6 +122,10 @@ def flatten_run_works(works: DataFrame, ds) -> DataFrame:
     )
 
 
+TYPED_COLUMNS = ["run_date", "id", "display_name", "doi", "publication_date", "fwci",
+                 "referenced_works", "domain_id", "domain_name", "field_name", "subfield_name"]
+
+
 def typed_run_works(works: DataFrame, ds) -> DataFrame:
     """Run works as stored rows: the seven fields with the topic reduced to its names."""
     topic = F.col("primary_topic")
@@ -176,3 +184,19 @@ def bad_live_files(batch_files: DataFrame) -> DataFrame:
     files = with_file_check(with_file_dates(live_files(batch_files)))
     return files.where(F.col("reason").isNotNull()).select(
         "path", "run_date", "publication_date", "length", "reason")
+
+
+def list_landed_files(spark, folder: str) -> DataFrame:
+    """A landing folder listed like the stored listing table:
+    ``(path, modified_at, length, content)``, one row per ``*.json`` file."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.json")
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select("path", F.col("modificationTime").alias("modified_at"), "length",
+                        F.col("content").cast("string").alias("content"))
+
+
+def read_landed_works(spark, folder: str) -> DataFrame:
+    """All work objects of the JSON array files under ``folder`` (repeats kept)."""
+    return (spark.read.schema(RAW_WORK_SCHEMA).option("multiLine", "true")
+            .option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true")
+            .option("mode", "PERMISSIVE").json(folder))
