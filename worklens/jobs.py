@@ -25,7 +25,7 @@ from worklens.sources import landing, lookup, tables
 RUN_DATE = "2026-12-28"
 FIRST_RUN_DATE = "2026-12-01"
 RANDOM_SEED = "1"
-SEARCH_PHRASE = "climate change"
+SEARCH_PHRASE = "pathogen host"
 
 CURRENT_COLUMNS = ["id", "doi", "display_name", "publication_date", "type", "language", "fwci",
                    "cited_by_count", "created_date", "updated_date"]

@@ -28,10 +28,32 @@ ACADEMIC_WORDS = [
 ]
 
 
-def english_stop_words(spark: SparkSession) -> list[str]:
-    """Spark's built-in English stop-word list (lower case)."""
-    from pyspark.ml.feature import StopWordsRemover
-    return [w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")]
+_STOP_WORDS_RESOURCE = "org/apache/spark/ml/feature/stopwords/english.txt"
+
+
+def english_stop_words_from_jar() -> list[str]:
+    """Spark ML's default English stop words, read from the installed Spark ML jar
+    (the list ``StopWordsRemover.loadDefaultStopWords('english')`` returns)."""
+    import glob
+    import os
+    import zipfile
+
+    import pyspark
+    jars = sorted(glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar")))
+    if not jars:
+        raise FileNotFoundError("Spark ML jar not found next to the pyspark package")
+    with zipfile.ZipFile(jars[0]) as jar:
+        text = jar.read(_STOP_WORDS_RESOURCE).decode("utf-8")
+    return [w.strip().lower() for w in text.splitlines() if w.strip()]
+
+
+def english_stop_words(spark: SparkSession | None = None) -> list[str]:
+    """The default stop-word set of the phrase jobs: Spark ML's English list."""
+    try:
+        return english_stop_words_from_jar()
+    except (FileNotFoundError, KeyError):
+        from pyspark.ml.feature import StopWordsRemover
+        return [w.lower() for w in StopWordsRemover.loadDefaultStopWords("english")]
 
 
 def with_phrases(titles: DataFrame, title_col: str, stop_words: Iterable[str]) -> DataFrame:
