@@ -56,6 +56,11 @@ CASES = [
     ("random_work_card", "random_work_card", {"seed": jobs.RANDOM_SEED}),
     ("export_parquet", "export_parquet", {}),
     ("export_csv", "field_snapshot", RUN),
+    ("log_button_selections", "log_button_selections", {}),
+    ("selection_counts_by_day", "selection_counts_by_day", {}),
+    ("stream_current_works", "stream_current_works", {}),
+    ("stream_batch_reference_counts", "stream_batch_reference_counts", {}),
+    ("upsert_work_versions", "upsert_work_versions", {"cutoff_us": jobs.cutoff_micros()}),
 ]
 
 

@@ -480,3 +480,81 @@ def statistics_from_responses_run(spark: SparkSession, tables_dir: str, run_date
     return responses.store_from_responses(wh, _parsed_responses(spark, tables_dir),
                                           tables.read_facet_responses(spark, tables_dir),
                                           _lookup(spark, tables_dir), run_dates)
+
+
+# ---- streams and incremental upserts -----------------------------------------------
+
+CUTOFF = "2026-12-28T00:00:00+00:00"
+
+
+def _stream_paths(wh: runs.Warehouse, name: str) -> tuple[str, str]:
+    return wh.path(name), wh.path(f"checkpoints/{name}")
+
+
+def log_button_selections(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stream click payloads into the selections log (and the rest into quarantine)."""
+    from worklens.streaming import jobs as streams
+    wh = _warehouse(spark, warehouse)
+    table, checkpoint = _stream_paths(wh, "user_select")
+    source = streams.file_stream(spark, tables_dir, "bot_actions.parquet",
+                                 tables.read_bot_actions(spark, tables_dir).schema)
+    streams.log_button_selections(source, table, wh.path("user_select_quarantine"), checkpoint)
+    return spark.read.parquet(table).select("delivery_id", "received_at", "user_id", "answer")
+
+
+def selection_counts_by_day(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stream click payloads into per-day, per-answer selection counts."""
+    from worklens.streaming import jobs as streams
+    wh = _warehouse(spark, warehouse)
+    table, checkpoint = _stream_paths(wh, "selection_counts")
+    source = streams.file_stream(spark, tables_dir, "bot_actions.parquet",
+                                 tables.read_bot_actions(spark, tables_dir).schema)
+    streams.selection_counts_by_day(source, table, checkpoint)
+    return spark.read.parquet(table).select("click_date", "answer", "selections", "users")
+
+
+def stream_current_works(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stream record versions into the current-works table with upserts by id."""
+    from worklens.operators import upsert
+    from worklens.streaming import jobs as streams
+    wh = _warehouse(spark, warehouse)
+    table, checkpoint = _stream_paths(wh, "current_works_stream")
+    source = streams.file_stream(spark, tables_dir, "works.parquet", _works(spark, tables_dir).schema)
+    streams.stream_current_works(source, table, checkpoint)
+    return upsert.read_merged(spark, table).select("id", "updated_date", "fwci", "cited_by_count")
+
+
+def stream_batch_reference_counts(spark: SparkSession, tables_dir: str,
+                                  warehouse: str | None = None) -> DataFrame:
+    """Stream landing file versions into per-run reference counts over live files."""
+    from worklens.streaming import jobs as streams
+    wh = _warehouse(spark, warehouse)
+    counts, checkpoint = _stream_paths(wh, "run_reference_counts")
+    source = streams.file_stream(spark, tables_dir, "batch_files.parquet",
+                                 tables.read_batch_files(spark, tables_dir).schema)
+    streams.stream_batch_reference_counts(source, wh.path("landing_file_refs"), counts, checkpoint)
+    return spark.read.parquet(counts).select("run_date", "cited_id", "refs")
+
+
+def cutoff_micros(cutoff=CUTOFF) -> int:
+    """Microseconds since 1970 (UTC) of an ISO timestamp; a naive one is read as UTC."""
+    import datetime as dt
+    limit = dt.datetime.fromisoformat(str(cutoff))
+    if limit.tzinfo is None:
+        limit = limit.replace(tzinfo=dt.timezone.utc)
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (limit - epoch) // dt.timedelta(microseconds=1)
+
+
+def upsert_work_versions(spark: SparkSession, tables_dir: str, cutoff=CUTOFF, step_days: float | None = None,
+                         warehouse: str | None = None) -> DataFrame:
+    """Merge work versions updated up to ``cutoff`` into the id-keyed table, in ranges of
+    ``step_days`` (one range by default), resuming after the last recorded range."""
+    from worklens.operators import upsert
+    wh = _warehouse(spark, warehouse)
+    cutoff_us = cutoff_micros(cutoff)
+    step_us = None if step_days is None else int(step_days * 86_400_000_000)
+    upsert.merge_increments(spark, _works(spark, tables_dir), wh.path("work_versions"),
+                            wh.path("progress/work_versions"), cutoff_us, step_us)
+    return upsert.read_merged(spark, wh.path("work_versions")).select(
+        "id", "updated_date", "fwci", "cited_by_count", "display_name")
