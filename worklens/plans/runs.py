@@ -269,3 +269,20 @@ def highlights_backfill(wh: Warehouse, listing: DataFrame, date_from, date_to) -
     return (spark.read.parquet(wh.path("highlight"))
             .where(F.col("execution_date").between(date_literal(lo), date_literal(hi)))
             .select(*recommend.HIGHLIGHT_COLUMNS))
+
+
+def paged_extraction(wh: Warehouse, ds, days: int = 7, **transport_options) -> DataFrame:
+    """Pull the works of publication days ``ds-(days-1)..ds`` from the paged service and
+    land one JSON array file per non-empty day in the run's folder. Returns the landed rows
+    read back from the files."""
+    from worklens.sources.paged import read_paged_works
+    day = to_date_value(ds)
+    wanted = [day - _dt.timedelta(days=i) for i in range(days - 1, -1, -1)]
+    rows = read_paged_works(wh.spark, [d.isoformat() for d in wanted], **transport_options)
+    stamp = day.isoformat()
+    named = rows.withColumn("_file", F.concat(
+        F.lit(f"work_{stamp}_"), F.date_format("publication_date", "yyyy-MM-dd"), F.lit("_000-0000.json")))
+    folder = f"{wh.landing()}/{stamp}"
+    sinks.write_json_arrays(named, folder, "_file", "id")
+    landed = landing.read_landed_works(wh.spark, folder)
+    return landed.select(date_literal(ds).alias("run_date"), *landed.columns)
