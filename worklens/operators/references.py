@@ -33,14 +33,30 @@ def resolves_flag(ids: DataFrame, works: DataFrame, id_col: str = "cited_id") ->
             .withColumn("resolves", F.col("_known").isNotNull()).drop("_known"))
 
 
-def heavy_hitters(works: DataFrame, support: float = 0.001) -> DataFrame:
-    """Every id cited at least ``support`` of all references, with its count.
+# Frequent-items sketch size: its counts are within 3.5 / size of all references
+# (5.3e-5 for 65536), and at most 1 / support ids can reach the support.
+SKETCH_ITEMS = 65536
 
-    Partial aggregation combines each id within a task before the shuffle, so the result
-    is exact (well within any approximation bound) in one pass over the lists; the total
-    is a scalar subquery over the same scan.
+
+def heavy_hitters(works: DataFrame, support: float = 0.001, sketch_items: int = SKETCH_ITEMS) -> DataFrame:
+    """Ids cited at least ``support`` of all references, with estimated counts, in one pass.
+
+    One global aggregation computes the total ``R`` and a frequent-items sketch of the cited
+    ids; tasks build partial sketches that merge in the final step, so the data is read
+    once and no per-id shuffle happens. With error ``e = 3.5 / sketch_items``, every id
+    with ``c >= support * R`` has an estimate of at least ``(support - e) * R`` and is kept;
+    a kept id has ``c >= (support - 2e) * R``.
     """
+    slack = 3.5 / sketch_items
+    top = max(1, int(1.0 / support))
     refs = cited_ids(works)
-    total = refs.select(F.count("*")).scalar()
-    counts = refs.groupBy("cited_id").agg(F.count("*").alias("est_refs"))
-    return counts.where(F.col("est_refs") >= F.lit(support) * total)
+    summary = refs.agg(F.count("*").alias("_total"),
+                       F.expr(f"approx_top_k(cited_id, {top}, {sketch_items})").alias("_top"))
+    items = summary.select("_total", F.inline("_top"))
+    return items.where(F.col("count") >= F.lit(support - slack) * F.col("_total")).select(
+        F.col("item").alias("cited_id"), F.col("count").cast("long").alias("est_refs"))
+
+
+def exact_counts(works: DataFrame) -> DataFrame:
+    """Exact ``refs`` per cited id (map-side combined before the shuffle)."""
+    return cited_ids(works).groupBy("cited_id").agg(F.count("*").alias("refs"))
