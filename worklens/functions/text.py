@@ -36,11 +36,19 @@ def title_tokens(norm_title: Column | str, stop_words: Iterable[str] = ()) -> Co
 
 
 def _grams(tokens: Column, n: int) -> Column:
-    starts = F.sequence(F.lit(1), F.size(tokens) - (n - 1))
-    gram = F.transform(starts, lambda i: F.concat_ws(
-        " ", *[F.element_at(tokens, i + k) for k in range(n)]))
-    # sequence(1, 0) would count down, so short token lists yield no n-grams.
-    return F.when(F.size(tokens) >= n, gram).otherwise(F.array().cast("array<string>"))
+    """Runs of ``n`` consecutive tokens: the token list zipped with its shifted copies.
+
+    Only the ``n`` slices refer to ``tokens``; the lambdas see plain elements, so the
+    token expression is evaluated a fixed number of times per row, not once per element.
+    """
+    size = F.size(tokens)
+    length = size - (n - 1)
+    joined = F.slice(tokens, 1, length)
+    for k in range(1, n):
+        joined = F.zip_with(joined, F.slice(tokens, k + 1, length),
+                            lambda left, right: F.concat(left, F.lit(" "), right))
+    # A negative slice length is an error, so short token lists yield no n-grams first.
+    return F.when(size >= n, joined).otherwise(F.array().cast("array<string>"))
 
 
 def word_ngrams(tokens: Column | str, sizes: Iterable[int] = (2, 3)) -> Column:

@@ -2,7 +2,8 @@
 
 Titles are lower-cased and trimmed (so case and surrounding whitespace do not matter),
 padded with one space and cut into character 1-, 2- and 3-grams. The grams are hashed
-into a fixed number of buckets, which bounds the model's size whatever the vocabulary,
+into a fixed number of buckets (2^16 by default), which bounds the model's size whatever the
+vocabulary,
 and a multinomial naive Bayes model is fitted with distributed aggregation. The fitted
 pipeline is saved so scoring runs reuse it.
 """
@@ -11,26 +12,25 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-NUM_BUCKETS = 1 << 18
+# Hash buckets for the character grams; bounds the model to languages x buckets doubles.
+NUM_BUCKETS = 1 << 16
 ENGLISH = "en"
 
-# Character 1..3-grams of " " + lower(trim(title)) + " ", as one array column.
-_GRAMS_SQL = """
-SELECT *, flatten(transform(array(1, 2, 3), n ->
-         CASE WHEN char_length(_padded) >= n
-              THEN transform(sequence(1, char_length(_padded) - n + 1), i -> substring(_padded, i, n))
-              ELSE array() END)) AS _grams
-FROM (SELECT *, concat(' ', lower(trim(text)), ' ') AS _padded FROM __THIS__)
-"""
+# Characters of " " + lower(trim(title)) + " "; 2- and 3-grams come from Spark ML's NGram.
+_CHARS_SQL = "SELECT *, split(concat(' ', lower(trim(text)), ' '), '') AS _chars FROM __THIS__"
+_GRAMS_SQL = "SELECT *, concat(_chars, _bigrams, _trigrams) AS _grams FROM __THIS__"
 
 
 def _pipeline(smoothing: float = 0.01, model_type: str = "multinomial") -> Pipeline:
     return Pipeline(stages=[
+        SQLTransformer(statement=_CHARS_SQL),
+        NGram(n=2, inputCol="_chars", outputCol="_bigrams"),
+        NGram(n=3, inputCol="_chars", outputCol="_trigrams"),
         SQLTransformer(statement=_GRAMS_SQL),
         HashingTF(inputCol="_grams", outputCol="_features", numFeatures=NUM_BUCKETS),
         StringIndexer(inputCol="language", outputCol="_label", stringOrderType="alphabetAsc"),
@@ -42,9 +42,18 @@ def _pipeline(smoothing: float = 0.01, model_type: str = "multinomial") -> Pipel
 
 def fit_language_model(labelled: DataFrame, smoothing: float = 0.01,
                        model_type: str = "multinomial") -> PipelineModel:
-    """Fit on rows with ``text`` and ``language`` (both non-null)."""
-    rows = labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull())
-    return _pipeline(smoothing, model_type).fit(rows.select("text", "language"))
+    """Fit on rows with ``text`` and ``language`` (both non-null).
+
+    The labelled rows are persisted for the fit, since the label index and the model each
+    pass over them.
+    """
+    from pyspark import StorageLevel
+    rows = (labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull())
+            .select("text", "language").persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _pipeline(smoothing, model_type).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -57,7 +66,8 @@ def load_model(path: str) -> PipelineModel:
 
 
 def model_languages(model: PipelineModel) -> list[str]:
-    return list(model.stages[2].labels)
+    indexer = [st for st in model.stages if hasattr(st, "labels")][0]
+    return list(indexer.labels)
 
 
 def language_confidence(model: PipelineModel, df: DataFrame, text_col: str) -> DataFrame:

@@ -60,7 +60,8 @@ def with_phrases(titles: DataFrame, title_col: str, stop_words: Iterable[str]) -
     """Add ``norm_title`` and ``phrases`` (bigrams in order, then trigrams; repeats kept)."""
     norm = normalize_title(title_col)
     return (titles.withColumn("norm_title", norm)
-            .withColumn("phrases", word_ngrams(title_tokens("norm_title", stop_words))))
+            .withColumn("_tokens", title_tokens("norm_title", stop_words))
+            .withColumn("phrases", word_ngrams("_tokens")).drop("_tokens"))
 
 
 def phrase_scores(titles: DataFrame, title_col: str, stop_words: Iterable[str],
