@@ -16,12 +16,12 @@ D1, D2 = dt.date(2026, 12, 1), dt.date(2026, 12, 2)
 def test_first_write_wins(spark, scratch):
     path = os.path.join(scratch, "hist")
     first = spark.createDataFrame([(D1, 1), (D1, 5)], "execution_date date, total bigint")
-    assert sinks.insert_if_absent(spark, first, path, ["execution_date"]) == 1
+    sinks.insert_if_absent(spark, first, path, ["execution_date"])
     again = spark.createDataFrame([(D1, 2), (D2, 3)], "execution_date date, total bigint")
-    assert sinks.insert_if_absent(spark, again, path, ["execution_date"]) == 1
-    assert sinks.insert_if_absent(spark, again, path, ["execution_date"]) == 0
-    got = {r.execution_date: r.total for r in spark.read.parquet(path).collect()}
-    assert got == {D1: 1, D2: 3}
+    sinks.insert_if_absent(spark, again, path, ["execution_date"])
+    sinks.insert_if_absent(spark, again, path, ["execution_date"])
+    got = [(r.execution_date, r.total) for r in spark.read.parquet(path).collect()]
+    assert sorted(got) == [(D1, 1), (D2, 3)]
 
 
 def test_replace_run_with_empty_input(spark, scratch):

@@ -123,7 +123,7 @@ def title_phrase_scores(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
                         stop_words=None) -> DataFrame:
     """TF-IDF score of every 2- and 3-word phrase of run ``ds``'s landed titles."""
     stop = ph.english_stop_words(spark) if stop_words is None else stop_words
-    titles = _run_objects(spark, tables_dir, ds).select(F.col("display_name").alias("title"))
+    titles = _run_objects(spark, tables_dir, ds).select("path", "_pos", F.col("display_name").alias("title"))
     return ph.phrase_scores(titles, "title", stop)
 
 
@@ -267,14 +267,18 @@ def english_titles(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
     """Landed works of run ``ds`` whose title is English with confidence >= 0.65."""
     wh = _warehouse(spark, warehouse)
     model = _title_model(spark, tables_dir, wh)
-    return recommend.english_titles(_run_objects(spark, tables_dir, ds), model)
+    return recommend.english_titles(_run_objects(spark, tables_dir, ds), model).select(
+        "id", "title", "en_confidence")
+
+
 
 
 def trending_phrases(spark: SparkSession, tables_dir: str, ds=RUN_DATE, stop_words=None,
                      warehouse: str | None = None) -> DataFrame:
     """The five best-scored unblocked phrases of run ``ds``'s English titles."""
     stop = ph.english_stop_words(spark) if stop_words is None else stop_words
-    titles = english_titles(spark, tables_dir, ds, warehouse)
+    wh = _warehouse(spark, warehouse)
+    titles = recommend.english_titles(_run_objects(spark, tables_dir, ds), _title_model(spark, tables_dir, wh))
     return recommend.trending_phrases(titles, ds, stop)
 
 

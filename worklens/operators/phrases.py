@@ -65,18 +65,24 @@ def with_phrases(titles: DataFrame, title_col: str, stop_words: Iterable[str]) -
 
 
 def phrase_scores(titles: DataFrame, title_col: str, stop_words: Iterable[str],
-                  min_df: int = 2, max_df: float = 0.5) -> DataFrame:
+                  min_df: int = 2, max_df: float = 0.5,
+                  key_cols: tuple[str, ...] = ("path", "_pos")) -> DataFrame:
     """``(phrase, df, score)`` for every kept phrase of the non-null titles.
 
-    Titles are identified by position, so repeated titles count separately. The plan is
+    Each title is one row; repeated titles count separately. Rows are identified by
+    ``key_cols`` when ``titles`` has them (a deterministic key lets Spark reuse the shared
+    part of the plan), else by a generated id. The plan is
     explode -> per-title counts -> per-phrase document counts (map-side combined) -> join
     back on phrase (adaptive skew handling splits a very common phrase) -> per-title norm
     -> per-phrase sum.
     """
     texts = titles.where(F.col(title_col).isNotNull())
     n_titles = texts.select(F.count("*").cast("double")).scalar()
-    tagged = with_phrases(texts.select(F.monotonically_increasing_id().alias("tid"), title_col),
-                          title_col, stop_words)
+    if all(c in titles.columns for c in key_cols):
+        keyed = texts.select(F.struct(*key_cols).alias("tid"), title_col)
+    else:
+        keyed = texts.select(F.monotonically_increasing_id().alias("tid"), title_col)
+    tagged = with_phrases(keyed, title_col, stop_words)
     tf = (tagged.select("tid", F.explode("phrases").alias("phrase"))
           .groupBy("tid", "phrase").agg(F.count("*").alias("tf")))
     doc_freq = (tf.groupBy("phrase").agg(F.count("*").alias("df"))

@@ -57,24 +57,21 @@ def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def insert_if_absent(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                     partition_by: list[str] | None = None) -> int:
-    """Append the rows of ``df`` whose key is not stored yet; returns the rows added.
+                     partition_by: list[str] | None = None) -> None:
+    """Append the rows of ``df`` whose key is not stored yet (first write wins, also within
+    the batch). A missing table is created by the first write.
 
-    The batch is materialised once (checkpointed to the shared folder) so the count and
-    the write see the same rows even if a task is retried.
+    New files become visible only when the write job commits, so the stored keys read by
+    the anti join are those from before this write.
     """
-    from worklens.session import shared_dir
-    shared_dir(spark)
-    ensure_table(spark, path, df.schema, partition_by)
-    existing = read_stored(spark, path, df.schema).select(*keys)
-    fresh = first_per_key(df, keys).join(existing, keys, "left_anti").checkpoint()
-    added = fresh.count()
-    if added:
-        writer = fresh.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return added
+    fresh = first_per_key(df, keys)
+    if path_exists(spark, path):
+        existing = read_stored(spark, path, df.schema).select(*keys)
+        fresh = fresh.join(existing, keys, "left_anti")
+    writer = fresh.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def replace_run(spark: SparkSession, df: DataFrame, path: str, ds,

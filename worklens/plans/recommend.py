@@ -44,9 +44,10 @@ def highlights_by_run(flat: DataFrame) -> DataFrame:
 def english_titles(run_objects: DataFrame, model) -> DataFrame:
     """Run objects whose title is English with confidence at least 0.65 (null titles fail)."""
     from worklens.operators.language import language_confidence
-    scored = language_confidence(model, run_objects.select("id", F.col("display_name").alias("title")),
-                                 "title")
-    return scored.where(F.col("en_confidence") >= EN_THRESHOLD).select("id", "title", "en_confidence")
+    keys = [c for c in ("path", "_pos") if c in run_objects.columns]
+    scored = language_confidence(
+        model, run_objects.select(*keys, "id", F.col("display_name").alias("title")), "title")
+    return scored.where(F.col("en_confidence") >= EN_THRESHOLD).select(*keys, "id", "title", "en_confidence")
 
 
 def trending_phrases(titles: DataFrame, ds, stop_words: Iterable[str], k: int = 5) -> DataFrame:

@@ -58,10 +58,10 @@ class Warehouse:
 
 # ---- statistics ----------------------------------------------------------------------
 
-def store_histories(wh: Warehouse, rows: dict[str, DataFrame]) -> dict[str, int]:
-    """Insert the new keys of each history table's rows; returns rows added per table."""
-    return {name: sinks.insert_if_absent(wh.spark, df, wh.path(name), HISTORY_KEYS[name])
-            for name, df in rows.items()}
+def store_histories(wh: Warehouse, rows: dict[str, DataFrame]) -> None:
+    """Insert the new keys of each history table's rows."""
+    for name, df in rows.items():
+        sinks.insert_if_absent(wh.spark, df, wh.path(name), HISTORY_KEYS[name])
 
 
 def statistics_rows(works: DataFrame, lookup: DataFrame, ds) -> dict[str, DataFrame]:

@@ -88,16 +88,22 @@ def files_of_run(batch_files: DataFrame, ds) -> DataFrame:
 
 
 def parse_works(valid_files: DataFrame, *keep: str) -> DataFrame:
-    """One row per JSON object of readable files (repeats kept), typed by ``RAW_WORK_SCHEMA``."""
+    """One row per JSON object of readable files (repeats kept), typed by ``RAW_WORK_SCHEMA``,
+    with ``_pos``, the object's position in its file."""
     parsed = F.from_json("content", ArrayType(RAW_WORK_SCHEMA))
-    return (valid_files.select(*keep, F.explode(parsed).alias("w"))
-            .select(*keep, "w.*"))
+    return (valid_files.select(*keep, F.posexplode(parsed).alias("_pos", "w"))
+            .select(*keep, "_pos", "w.*"))
+
+
+# Columns that identify one object of the landed files: its file and its position there.
+OBJECT_KEY = ("path", "_pos")
 
 
 def run_works(batch_files: DataFrame, ds) -> DataFrame:
-    """Typed work objects of run ``ds``: live readable files only, repeated objects kept."""
+    """Typed work objects of run ``ds``: live readable files only, repeated objects kept.
+    ``path`` and ``_pos`` identify each object."""
     files = with_file_check(files_of_run(batch_files, ds)).where(F.col("reason").isNull())
-    return parse_works(files.select("content"))
+    return parse_works(files.select("path", "content"), "path")
 
 
 def flatten_run_works(works: DataFrame, ds=None, run_col: str | None = None) -> DataFrame:
