@@ -32,3 +32,16 @@ def test_case_and_padding_do_not_matter(spark, tables_dir):
     df = spark.createDataFrame([(1, "The Study of Cities"), (2, "   the study of cities  ")], "id int, t string")
     got = [r.en_confidence for r in language.language_confidence(model, df, "t").orderBy("id").collect()]
     assert abs(got[0] - got[1]) < 1e-12
+
+
+def test_null_titles_never_pass(spark):
+    from worklens.plans import recommend
+    labelled = spark.createDataFrame(
+        [("the study of rivers", "en"), ("une analyse des rivières", "fr")] * 5, "text string, language string")
+    model = language.fit_language_model(labelled)
+    objects = spark.createDataFrame(
+        [("p", 0, "W1", None), ("p", 1, "W2", "the rivers of cities"), ("p", 2, "W3", None),
+         ("p", 3, "W4", "une analyse des villes")],
+        "path string, _pos int, id string, display_name string")
+    kept = recommend.english_titles(objects, model)
+    assert [r.id for r in kept.collect()] == ["W2"]
