@@ -70,3 +70,15 @@ def test_language_confidence_covers_titled_works(spark, tables_dir, scratch):
                    F.max("en_confidence").alias("hi"), F.countDistinct("id").alias("ids")).first()
     titled = jobs.current_works(spark, tables_dir, warehouse=scratch).where("display_name IS NOT NULL").count()
     assert r.n == r.ids == titled and 0.0 <= r.lo <= r.hi <= 1.0
+
+
+def test_digest_is_exact_given_stored_feed(spark, tables_dir, scratch):
+    import duckdb
+
+    from tests.compare import assert_same
+    digest = jobs.recommendation_digest(spark, tables_dir, run_dates=(jobs.FIRST_RUN_DATE, jobs.RUN_DATE),
+                                        warehouse=scratch)
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW feed AS SELECT * FROM read_parquet('{scratch}/recommendations/*/*.parquet', "
+            "hive_partitioning = true)")
+    assert_same(digest, con.sql(render("recommendation_digest")))
