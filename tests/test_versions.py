@@ -82,3 +82,17 @@ def test_window_bounds_four_days(spark):
     works = frame(spark).where(F.col("id") != "W4")
     row = statistics.recent_field_counts(works, lookup, "2026-12-05").first()
     assert (row.start_date, row.end_date, row["count"]) == (dt.date(2026, 12, 2), dt.date(2026, 12, 5), 1)
+
+
+def test_field_history_follows_lost_topics(spark):
+    """W1 loses its topic in its 12-04 version: it stops counting under its old field."""
+    lookup = spark.createDataFrame([("Energy", "Physical Sciences")], "field string, domain string")
+    works = frame(spark)
+    history = statistics.field_history(works, lookup, "2026-12-01", "2026-12-09")
+    recent = statistics.recent_field_history(works, lookup, "2026-12-01", "2026-12-09")
+    for i in range(9):
+        day = dt.date(2026, 12, 1) + dt.timedelta(days=i)
+        want = sorted(map(tuple, statistics.field_snapshot(works, lookup, day).collect()))
+        assert sorted(map(tuple, history.where(F.col("execution_date") == day).collect())) == want, day
+        want_recent = sorted(map(tuple, statistics.recent_field_counts(works, lookup, day).collect()))
+        assert sorted(map(tuple, recent.where(F.col("execution_date") == day).collect())) == want_recent, day

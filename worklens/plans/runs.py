@@ -64,43 +64,58 @@ def store_histories(wh: Warehouse, rows: dict[str, DataFrame]) -> None:
         sinks.insert_if_absent(wh.spark, df, wh.path(name), HISTORY_KEYS[name])
 
 
-def statistics_rows(works: DataFrame, lookup: DataFrame, ds) -> dict[str, DataFrame]:
+def statistics_rows(corpus: DataFrame, lookup: DataFrame, ds) -> dict[str, DataFrame]:
+    """The five tables' rows of ``ds`` from the narrow corpus on ``ds``."""
     return {
-        "meta_main": statistics.corpus_snapshot(works, ds),
-        "meta_daily": statistics.daily_domain_counts(works, ds),
-        "meta_type": statistics.type_snapshot(works, ds),
-        "meta_field": statistics.field_snapshot(works, lookup, ds),
-        "meta_3days_field": statistics.recent_field_counts(works, lookup, ds),
+        "meta_main": statistics.snapshot_from(corpus, ds),
+        "meta_daily": statistics.daily_from(corpus, ds),
+        "meta_type": statistics.types_from(corpus, ds),
+        "meta_field": statistics.fields_from(corpus, lookup, ds),
+        "meta_3days_field": statistics.recent_fields_from(corpus, lookup, ds),
     }
 
 
-def statistics_backfill_rows(works: DataFrame, lookup: DataFrame, date_from, date_to) -> dict[str, DataFrame]:
-    """The five history tables' rows for a range of run dates, each in one pass."""
+def statistics_backfill_rows(intervals: DataFrame, lookup: DataFrame, date_from, date_to) -> dict[str, DataFrame]:
+    """The five tables' rows for a range of run dates from the shared version intervals."""
     return {
-        "meta_main": statistics.corpus_history(works, date_from, date_to),
-        "meta_daily": statistics.daily_history(works, date_from, date_to),
-        "meta_type": statistics.type_history(works, date_from, date_to),
-        "meta_field": statistics.field_history(works, lookup, date_from, date_to),
-        "meta_3days_field": statistics.recent_field_history(works, lookup, date_from, date_to),
+        "meta_main": statistics.history_from(intervals, date_from, date_to),
+        "meta_daily": statistics.daily_history_from(intervals, date_from, date_to),
+        "meta_type": statistics.type_history_from(intervals, date_from, date_to),
+        "meta_field": statistics.field_history_from(intervals, lookup, date_from, date_to),
+        "meta_3days_field": statistics.recent_field_history_from(intervals, lookup, date_from, date_to),
     }
 
 
+def _persisted(df: DataFrame) -> DataFrame:
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def daily_statistics_run(wh: Warehouse, works: DataFrame, lookup: DataFrame, ds) -> DataFrame:
-    """Add the five snapshots of ``ds`` to their history tables; returns the main history."""
-    lookup = lookup.cache()
-    lookup.count()
-    store_histories(wh, statistics_rows(works, lookup, ds))
-    lookup.unpersist()
+    """Add the five snapshots of ``ds`` to their history tables; returns the main history.
+
+    The corpus on ``ds`` is computed once (one scan and one shuffle of the export) and kept
+    for the five aggregations; the lookup is read once.
+    """
+    corpus, lookup = _persisted(statistics.corpus_on(works, ds)), _persisted(lookup)
+    try:
+        store_histories(wh, statistics_rows(corpus, lookup, ds))
+    finally:
+        corpus.unpersist()
+        lookup.unpersist()
     return wh.read("meta_main")
 
 
 def statistics_backfill(wh: Warehouse, works: DataFrame, lookup: DataFrame, date_from, date_to) -> DataFrame:
     """Fill the five history tables for every run date of a range; dates already stored
-    keep their rows, so a stopped backfill resumes with the missing ones."""
-    lookup = lookup.cache()
-    lookup.count()
-    store_histories(wh, statistics_backfill_rows(works, lookup, date_from, date_to))
-    lookup.unpersist()
+    keep their rows, so a stopped backfill resumes with the missing ones. The version
+    intervals are computed once for the five tables."""
+    intervals, lookup = _persisted(statistics.intervals_of(works)), _persisted(lookup)
+    try:
+        store_histories(wh, statistics_backfill_rows(intervals, lookup, date_from, date_to))
+    finally:
+        intervals.unpersist()
+        lookup.unpersist()
     return wh.read("meta_main")
 
 

@@ -1,5 +1,11 @@
 """Corpus statistics: dated snapshots by domain, type, field and publication day,
-and their histories over ranges of run dates."""
+and their histories over ranges of run dates.
+
+Every product starts from one narrow projection of the export. A run computes "the corpus
+on DS" (or, for a range of run dates, the version intervals) once and derives all of its
+tables from that frame; the single-table functions build it themselves, and column
+pruning drops what they do not use.
+"""
 
 from __future__ import annotations
 
@@ -12,21 +18,37 @@ from worklens.functions.columns import date_literal, safe_name, to_date_value
 from worklens.operators import facets
 from worklens.operators.versions import corpus_as_of, snapshot_series, version_intervals
 
+# Attributes the statistics read from a version, besides id, update, creation and
+# publication dates.
+MEASURE_COLUMNS = ["_domain", "_is_oa", "_type", "_field_raw"]
+
 
 def _days_before(ds, n: int) -> _dt.date:
     return to_date_value(ds) - _dt.timedelta(days=n)
 
 
-def _domain_projection(works: DataFrame) -> DataFrame:
-    return works.select("id", "updated_date", "created_date", "publication_date",
-                        facets.domain_key(works).alias("_domain"),
-                        F.col("open_access.is_oa").alias("_is_oa"))
+def stats_projection(works: DataFrame) -> DataFrame:
+    """The columns every statistic needs: domain name (spaces and hyphens as '_'),
+    open-access flag, type ('_' form) and raw field name."""
+    return works.select(
+        "id", "updated_date", "created_date", "publication_date",
+        facets.domain_key(works).alias("_domain"), F.col("open_access.is_oa").alias("_is_oa"),
+        safe_name("type").alias("_type"), F.col("primary_topic.field.display_name").alias("_field_raw"))
 
 
-def corpus_snapshot(works: DataFrame, ds) -> DataFrame:
-    """One dated row: all works, works per domain, works without a domain and open-access
-    works, as the corpus stood on ``ds``."""
-    corpus = corpus_as_of(_domain_projection(works), ds)
+def corpus_on(works: DataFrame, ds) -> DataFrame:
+    """The narrow corpus on ``ds`` (one row per work counted that day)."""
+    return corpus_as_of(stats_projection(works), ds)
+
+
+def intervals_of(works: DataFrame) -> DataFrame:
+    """Validity intervals of the distinct versions, with every measured attribute."""
+    return version_intervals(stats_projection(works), "publication_date", *MEASURE_COLUMNS)
+
+
+# ---- one run date --------------------------------------------------------------------
+
+def snapshot_from(corpus: DataFrame, ds) -> DataFrame:
     flags = facets.domain_flags(F.col("_domain"))
     flagged = corpus.select(*[v.alias(k) for k, v in flags.items()],
                             facets.oa_flag(F.col("_is_oa")).alias("oa_true"))
@@ -35,17 +57,14 @@ def corpus_snapshot(works: DataFrame, ds) -> DataFrame:
     ).select(date_literal(ds).alias("execution_date"), "total", *facets.DOMAIN_OUTPUT, "oa_true")
 
 
-def daily_domain_counts(works: DataFrame, ds, days: int = 7) -> DataFrame:
-    """Works per publication day for the ``days`` days ending ``ds``, with domain counts,
-    zero-filled for days without works (always ``days`` rows)."""
+def daily_from(corpus: DataFrame, ds, days: int = 7) -> DataFrame:
     first = _days_before(ds, days - 1)
-    corpus = corpus_as_of(_domain_projection(works), ds)
     recent = corpus.where(F.col("publication_date").between(date_literal(first), date_literal(ds)))
     flags = facets.domain_flags(F.col("_domain"))
     per_day = (recent.select("publication_date", *[v.alias(k) for k, v in flags.items()])
                .groupBy("publication_date")
                .agg(F.count("*").alias("total"), *facets.sum_flags(facets.DOMAIN_OUTPUT)))
-    spine = works.sparkSession.range(1).select(
+    spine = corpus.sparkSession.range(1).select(
         F.explode(F.sequence(date_literal(first), date_literal(ds),
                              F.expr("INTERVAL 1 DAY"))).alias("publication_date"))
     cols = ["total"] + facets.DOMAIN_OUTPUT
@@ -54,39 +73,28 @@ def daily_domain_counts(works: DataFrame, ds, days: int = 7) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def type_snapshot(works: DataFrame, ds) -> DataFrame:
-    """One dated row counting works of each of the 24 listed types."""
-    corpus = corpus_as_of(
-        works.select("id", "updated_date", "created_date", safe_name("type").alias("_type")), ds)
+def types_from(corpus: DataFrame, ds) -> DataFrame:
     flags = facets.type_flags(F.col("_type"))
     return (corpus.select(*[v.alias(k) for k, v in flags.items()])
             .agg(*facets.sum_flags(facets.TYPE_COLUMNS))
             .select(date_literal(ds).alias("execution_date"), *facets.TYPE_COLUMNS))
 
 
-def _field_projection(works: DataFrame) -> DataFrame:
-    return works.select("id", "updated_date", "created_date", "publication_date",
-                        F.col("primary_topic.field.display_name").alias("_field_raw"))
-
-
-def _count_raw_fields(df: DataFrame) -> DataFrame:
+def _count_raw_fields(df: DataFrame, *keys) -> DataFrame:
     return (df.where(F.col("_field_raw").isNotNull())
-            .groupBy(safe_name("_field_raw").alias("field"))
+            .groupBy(*keys, safe_name("_field_raw").alias("field"))
             .agg(F.count("*").alias("count"), F.min("_field_raw").alias("raw_field")))
 
 
-def field_snapshot(works: DataFrame, lookup: DataFrame, ds) -> DataFrame:
-    """Works per field on ``ds``, each field labelled with its domain from the lookup."""
-    counts = _count_raw_fields(corpus_as_of(_field_projection(works), ds))
+def fields_from(corpus: DataFrame, lookup: DataFrame, ds) -> DataFrame:
+    counts = _count_raw_fields(corpus)
     return facets.label_fields(counts, lookup).select(
         date_literal(ds).alias("execution_date"), "domain", "field",
         F.col("count").cast("long").alias("count"))
 
 
-def recent_field_counts(works: DataFrame, lookup: DataFrame, ds, back_days: int = 3) -> DataFrame:
-    """Works per field published from ``ds - back_days`` to ``ds`` (both included)."""
+def recent_fields_from(corpus: DataFrame, lookup: DataFrame, ds, back_days: int = 3) -> DataFrame:
     start = _days_before(ds, back_days)
-    corpus = corpus_as_of(_field_projection(works), ds)
     recent = corpus.where(F.col("publication_date").between(date_literal(start), date_literal(ds)))
     counts = _count_raw_fields(recent)
     return facets.label_fields(counts, lookup).select(
@@ -95,6 +103,33 @@ def recent_field_counts(works: DataFrame, lookup: DataFrame, ds, back_days: int
         F.col("count").cast("long").alias("count"))
 
 
+def corpus_snapshot(works: DataFrame, ds) -> DataFrame:
+    """One dated row: all works, works per domain, works without a domain and open-access
+    works, as the corpus stood on ``ds``."""
+    return snapshot_from(corpus_on(works, ds), ds)
+
+
+def daily_domain_counts(works: DataFrame, ds, days: int = 7) -> DataFrame:
+    """Works per publication day for the ``days`` days ending ``ds``, with domain counts,
+    zero-filled for days without works (always ``days`` rows)."""
+    return daily_from(corpus_on(works, ds), ds, days)
+
+
+def type_snapshot(works: DataFrame, ds) -> DataFrame:
+    """One dated row counting works of each of the 24 listed types."""
+    return types_from(corpus_on(works, ds), ds)
+
+
+def field_snapshot(works: DataFrame, lookup: DataFrame, ds) -> DataFrame:
+    """Works per field on ``ds``, each field labelled with its domain from the lookup."""
+    return fields_from(corpus_on(works, ds), lookup, ds)
+
+
+def recent_field_counts(works: DataFrame, lookup: DataFrame, ds, back_days: int = 3) -> DataFrame:
+    """Works per field published from ``ds - back_days`` to ``ds`` (both included)."""
+    return recent_fields_from(corpus_on(works, ds), lookup, ds, back_days)
+
+
 def field_shares(field_counts: DataFrame) -> DataFrame:
     """Each field's share of its domain's works (a null domain is one group)."""
     per_domain = Window.partitionBy("execution_date", "domain")
@@ -103,13 +138,9 @@ def field_shares(field_counts: DataFrame) -> DataFrame:
         (F.col("count") / F.sum("count").over(per_domain)).alias("share"))
 
 
-def corpus_history(works: DataFrame, date_from, date_to) -> DataFrame:
-    """The corpus snapshot row of every run date ``date_from..date_to``, computed in one
-    pass over the record versions."""
-    proj = works.select("id", "updated_date", "created_date",
-                        facets.domain_key(works).alias("_domain"),
-                        F.col("open_access.is_oa").alias("_is_oa"))
-    intervals = version_intervals(proj, "_domain", "_is_oa")
+# ---- ranges of run dates -------------------------------------------------------------
+
+def history_from(intervals: DataFrame, date_from, date_to) -> DataFrame:
     measures = {"total": F.lit(1)}
     measures.update(facets.domain_flags(F.col("_domain")))
     measures["oa_true"] = facets.oa_flag(F.col("_is_oa"))
@@ -117,45 +148,14 @@ def corpus_history(works: DataFrame, date_from, date_to) -> DataFrame:
     return series.select("execution_date", "total", *facets.DOMAIN_OUTPUT, "oa_true")
 
 
-def type_history(works: DataFrame, date_from, date_to) -> DataFrame:
-    """The type snapshot row of every run date ``date_from..date_to``."""
-    proj = works.select("id", "updated_date", "created_date", safe_name("type").alias("_type"))
-    intervals = version_intervals(proj, "_type")
+def type_history_from(intervals: DataFrame, date_from, date_to) -> DataFrame:
     series = snapshot_series(intervals, date_from, date_to, facets.type_flags(F.col("_type")))
     return series.select("execution_date", *facets.TYPE_COLUMNS)
 
 
-def recent_field_history(works: DataFrame, lookup: DataFrame, date_from, date_to,
-                         back_days: int = 3) -> DataFrame:
-    """``recent_field_counts`` for every run date ``date_from..date_to`` in one pass.
-
-    A version published on ``p`` counts for run dates in ``[p, p + back_days]`` that fall
-    inside its validity interval, so each version expands to at most ``back_days + 1`` rows.
-    """
-    intervals = version_intervals(_field_projection(works).where(F.col("_field_raw").isNotNull()),
-                                  "publication_date", "_field_raw")
-    lo = F.greatest(F.col("valid_from"), F.col("publication_date"), date_literal(date_from))
-    last_valid = F.date_sub(F.col("valid_to"), 1)
-    hi = F.least(F.coalesce(last_valid, date_literal(date_to)),
-                 F.date_add(F.col("publication_date"), back_days), date_literal(date_to))
-    runs = (intervals.where(lo <= hi)
-            .select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("execution_date"),
-                    "_field_raw"))
-    counts = (runs.groupBy("execution_date", safe_name("_field_raw").alias("field"))
-              .agg(F.count("*").alias("count"), F.min("_field_raw").alias("raw_field")))
-    return facets.label_fields(counts, lookup).select(
-        "execution_date", F.date_sub("execution_date", back_days).alias("start_date"),
-        F.col("execution_date").alias("end_date"), "domain", "field",
-        F.col("count").cast("long").alias("count"))
-
-
-def field_history(works: DataFrame, lookup: DataFrame, date_from, date_to) -> DataFrame:
-    """``field_snapshot`` for every run date ``date_from..date_to`` in one pass: per-field
-    add/remove events accumulated over the dates."""
-    proj = _field_projection(works).where(F.col("_field_raw").isNotNull())
-    intervals = version_intervals(proj, "_field_raw")
-    series = snapshot_series(intervals.withColumn("field", safe_name("_field_raw")),
-                             date_from, date_to, {"count": F.lit(1)}, keys=("field", "_field_raw"))
+def field_history_from(intervals: DataFrame, lookup: DataFrame, date_from, date_to) -> DataFrame:
+    named = intervals.where(F.col("_field_raw").isNotNull()).withColumn("field", safe_name("_field_raw"))
+    series = snapshot_series(named, date_from, date_to, {"count": F.lit(1)}, keys=("field", "_field_raw"))
     live = series.where(F.col("count") > 0)
     counts = live.groupBy("execution_date", "field").agg(
         F.sum("count").alias("count"), F.min("_field_raw").alias("raw_field"))
@@ -163,26 +163,33 @@ def field_history(works: DataFrame, lookup: DataFrame, date_from, date_to) -> Da
         "execution_date", "domain", "field", F.col("count").cast("long").alias("count"))
 
 
-def daily_history(works: DataFrame, date_from, date_to, days: int = 7) -> DataFrame:
-    """``daily_domain_counts`` for every run date ``date_from..date_to`` in one pass.
-
-    A version published on ``p`` counts for run dates in ``[p, p + days - 1]`` inside its
-    validity interval, so each version expands to at most ``days`` rows.
-    """
-    proj = works.select("id", "updated_date", "created_date", "publication_date",
-                        facets.domain_key(works).alias("_domain"))
-    intervals = version_intervals(proj, "publication_date", "_domain")
+def _published_runs(intervals: DataFrame, date_from, date_to, span_days: int) -> DataFrame:
+    """Each version once per run date on which it is counted and was published at most
+    ``span_days - 1`` days before (at most ``span_days`` rows per version)."""
     lo = F.greatest(F.col("valid_from"), F.col("publication_date"), date_literal(date_from))
     hi = F.least(F.coalesce(F.date_sub(F.col("valid_to"), 1), date_literal(date_to)),
-                 F.date_add(F.col("publication_date"), days - 1), date_literal(date_to))
+                 F.date_add(F.col("publication_date"), span_days - 1), date_literal(date_to))
+    return (intervals.where(lo <= hi)
+            .withColumn("execution_date", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY")))))
+
+
+def recent_field_history_from(intervals: DataFrame, lookup: DataFrame, date_from, date_to,
+                              back_days: int = 3) -> DataFrame:
+    runs = _published_runs(intervals, date_from, date_to, back_days + 1)
+    counts = _count_raw_fields(runs, "execution_date")
+    return facets.label_fields(counts, lookup).select(
+        "execution_date", F.date_sub("execution_date", back_days).alias("start_date"),
+        F.col("execution_date").alias("end_date"), "domain", "field",
+        F.col("count").cast("long").alias("count"))
+
+
+def daily_history_from(intervals: DataFrame, date_from, date_to, days: int = 7) -> DataFrame:
     flags = facets.domain_flags(F.col("_domain"))
-    runs = (intervals.where(lo <= hi)
-            .select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias("execution_date"),
-                    "publication_date", *[v.alias(k) for k, v in flags.items()]))
-    counts = runs.groupBy("execution_date", "publication_date").agg(
-        F.count("*").alias("total"), *facets.sum_flags(facets.DOMAIN_OUTPUT))
-    spark = works.sparkSession
-    grid = (spark.range(1)
+    runs = _published_runs(intervals, date_from, date_to, days)
+    counts = (runs.select("execution_date", "publication_date", *[v.alias(k) for k, v in flags.items()])
+              .groupBy("execution_date", "publication_date")
+              .agg(F.count("*").alias("total"), *facets.sum_flags(facets.DOMAIN_OUTPUT)))
+    grid = (intervals.sparkSession.range(1)
             .select(F.explode(F.sequence(date_literal(date_from), date_literal(date_to),
                                          F.expr("INTERVAL 1 DAY"))).alias("execution_date"))
             .select("execution_date", F.explode(F.sequence(F.date_sub("execution_date", days - 1),
@@ -192,3 +199,30 @@ def daily_history(works: DataFrame, date_from, date_to, days: int = 7) -> DataFr
     return grid.join(counts, ["execution_date", "publication_date"], "left").select(
         "execution_date", "publication_date",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+
+
+def corpus_history(works: DataFrame, date_from, date_to) -> DataFrame:
+    """The corpus snapshot row of every run date ``date_from..date_to``, computed in one
+    pass over the record versions."""
+    return history_from(intervals_of(works), date_from, date_to)
+
+
+def type_history(works: DataFrame, date_from, date_to) -> DataFrame:
+    """The type snapshot row of every run date ``date_from..date_to``."""
+    return type_history_from(intervals_of(works), date_from, date_to)
+
+
+def field_history(works: DataFrame, lookup: DataFrame, date_from, date_to) -> DataFrame:
+    """``field_snapshot`` for every run date ``date_from..date_to`` in one pass."""
+    return field_history_from(intervals_of(works), lookup, date_from, date_to)
+
+
+def recent_field_history(works: DataFrame, lookup: DataFrame, date_from, date_to,
+                         back_days: int = 3) -> DataFrame:
+    """``recent_field_counts`` for every run date ``date_from..date_to`` in one pass."""
+    return recent_field_history_from(intervals_of(works), lookup, date_from, date_to, back_days)
+
+
+def daily_history(works: DataFrame, date_from, date_to, days: int = 7) -> DataFrame:
+    """``daily_domain_counts`` for every run date ``date_from..date_to`` in one pass."""
+    return daily_history_from(intervals_of(works), date_from, date_to, days)
