@@ -77,9 +77,9 @@ def field_shares(spark: SparkSession, tables_dir: str, ds=RUN_DATE) -> DataFrame
 
 def summary_mart_rows(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE,
                       date_to=RUN_DATE) -> DataFrame:
-    works = _works(spark, tables_dir)
-    history = statistics.corpus_history(works, date_from, date_to)
-    recent = statistics.recent_field_history(works, _lookup(spark, tables_dir), date_from, date_to)
+    intervals = statistics.intervals_of(_works(spark, tables_dir))
+    history = statistics.history_from(intervals, date_from, date_to)
+    recent = statistics.recent_field_history_from(intervals, _lookup(spark, tables_dir), date_from, date_to)
     return serving.summary_mart(history, recent)
 
 
