@@ -10,7 +10,7 @@ the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklens.operators import sinks
@@ -26,23 +26,36 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
 def merge_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, order: str,
                  buckets: int = 64) -> int:
     """Merge ``batch`` into the table at ``path`` keeping the newest row per ``key``;
-    returns the number of buckets rewritten."""
+    returns the number of buckets rewritten.
+
+    The merge is shuffled once, by bucket; the newest-row window is keyed by (bucket, key),
+    which that partitioning already satisfies, and every bucket is written by one task.
+    """
+    from pyspark import StorageLevel
+
     from worklens.session import shared_dir
     shared_dir(spark)
-    newest = with_bucket(latest_per_id(batch, key, order), key, buckets).checkpoint()
-    touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]
-    if not touched:
-        return 0
-    if sinks.path_exists(spark, path):
-        stored = (spark.read.schema(newest.schema).parquet(path)
-                  .where(F.col(BUCKET).isin(touched)).select(*newest.columns))
-        merged = latest_per_id(stored.unionByName(newest), key, order)
-    else:
-        merged = newest
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(path))
-    return len(touched)
+    newest = with_bucket(latest_per_id(batch, key, order), key, buckets).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]
+        if not touched:
+            return 0
+        rows = newest
+        if sinks.path_exists(spark, path):
+            stored = (spark.read.schema(newest.schema).parquet(path)
+                      .where(F.col(BUCKET).isin(touched)).select(*newest.columns))
+            rows = stored.unionByName(newest)
+        by_bucket = rows.repartition(min(len(touched), buckets), F.col(BUCKET))
+        newest_first = Window.partitionBy(BUCKET, key).orderBy(F.col(order).desc())
+        merged = (by_bucket.withColumn("_v", F.row_number().over(newest_first))
+                  .where(F.col("_v") == 1).drop("_v"))
+        # Materialised in the shared folder, since the write replaces what it reads.
+        merged = merged.checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+        return len(touched)
+    finally:
+        newest.unpersist()
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
