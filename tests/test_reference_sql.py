@@ -61,6 +61,8 @@ CASES = [
     ("stream_current_works", "stream_current_works", {}),
     ("stream_batch_reference_counts", "stream_batch_reference_counts", {}),
     ("upsert_work_versions", "upsert_work_versions", {"cutoff_us": jobs.cutoff_micros()}),
+    ("landing_lateness", "landing_lateness", {}),
+    ("field_trends", "field_trends", RUN),
 ]
 
 

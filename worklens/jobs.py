@@ -562,3 +562,17 @@ def upsert_work_versions(spark: SparkSession, tables_dir: str, cutoff=CUTOFF, st
                             wh.path("progress/work_versions"), cutoff_us, step_us)
     return upsert.read_merged(spark, wh.path("work_versions")).select(
         "id", "updated_date", "fwci", "cited_by_count", "display_name")
+
+
+# ---- service health and trends --------------------------------------------------------
+
+def landing_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works first landed per run date and how many were indexed late."""
+    return checks.landing_lateness(tables.read_batch_files(spark, tables_dir))
+
+
+def field_trends(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE,
+                 date_to=RUN_DATE) -> DataFrame:
+    """Works per field on every run date of a range, with the change since the previous one."""
+    rows = statistics.field_history(_works(spark, tables_dir), _lookup(spark, tables_dir), date_from, date_to)
+    return serving.field_trends(rows)

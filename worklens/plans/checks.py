@@ -41,3 +41,23 @@ def field_lookup_gaps(current: DataFrame, lookup_rows: DataFrame) -> DataFrame:
                       "n_domains"))
     return missing.unionByName(ambiguous).unionByName(unused).select(
         "field", "issue", F.col("n_works").cast("long"), F.col("n_domains").cast("long"))
+
+
+def landing_lateness(listing: DataFrame) -> DataFrame:
+    """Per run date: works landed for the first time in that run, and how many of them
+    were indexed late (first landed one or more days after their publication day).
+
+    Every live readable file of every run is parsed; each work's first landing is the
+    smallest (run date, publication date) it appears with, found by a map-side combined
+    aggregation per id.
+    """
+    from worklens.sources import landing
+    files = (landing.with_file_check(landing.live_files(listing)).where(F.col("reason").isNull())
+             .withColumn("_run", landing.run_folder_date("path")))
+    objects = landing.parse_works(files.select("_run", "content"), "_run").where(F.col("id").isNotNull())
+    first = objects.groupBy("id").agg(F.min(F.struct("_run", "publication_date")).alias("f"))
+    lag = F.datediff(F.col("f._run"), F.col("f.publication_date"))
+    return (first.groupBy(F.col("f._run").alias("run_date"))
+            .agg(F.count("*").alias("new_works"), F.count_if(lag >= 1).alias("late_works"),
+                 F.max(lag).alias("max_lag_days"))
+            .select("run_date", "new_works", "late_works", F.col("max_lag_days").cast("int")))

@@ -92,3 +92,12 @@ def recommendation_digest(feed: DataFrame, period_days: int = 7) -> DataFrame:
         F.col("type").alias("section"),
         F.row_number().over(order).alias("position"),
         "keyword", "title", "url", link_text("url", "title").alias("link"))
+
+
+def field_trends(field_rows: DataFrame) -> DataFrame:
+    """Per run date and field: the count and its change since the field's previous run
+    date in the rows (0 for its first). Rows are one per (run date, field), so the window
+    per field holds one row per run date."""
+    by_field = Window.partitionBy("field").orderBy("execution_date")
+    change = F.coalesce(F.col("count") - F.lag("count").over(by_field), F.lit(0)).cast("long")
+    return field_rows.select("execution_date", "domain", "field", "count", change.alias("change"))
