@@ -50,6 +50,7 @@ def pick_by_count(ranked: DataFrame, ranks: list[int], rank_col: str = "rank") -
     """
     n = F.count("*").over(Window.partitionBy(F.lit(1)))
     table = F.array(*[F.lit(r) for r in ranks])
+    # ``get`` is null past the end of the table, so a longer list picks nothing.
     return (ranked.withColumn("_n", n)
-            .where(F.col(rank_col) == F.element_at(table, F.col("_n").cast("int")))
+            .where(F.col(rank_col) == F.get(table, F.col("_n").cast("int") - 1))
             .drop("_n"))

@@ -44,7 +44,7 @@ def meta_daily(parsed: DataFrame) -> DataFrame:
     day = F.regexp_extract("filter", _DAY_FILTER, 1)
     rows = parsed.where((F.col("group_by") == DOMAIN_FACET) & F.col("filter").rlike(_DAY_FILTER))
     return (rows.groupBy(F.col("run_date").alias("execution_date"),
-                         F.to_date(day).alias("publication_date"))
+                         F.try_to_date(day).alias("publication_date"))
             .agg(F.max("total").cast("long").alias("total"), *_named_counts(_DOMAIN_NAMES)))
 
 
@@ -72,8 +72,8 @@ def meta_recent_field(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
                         & F.col("key_display_name").isNotNull())
     counts = rows.select(
         F.col("run_date").alias("execution_date"),
-        F.to_date(F.regexp_extract("filter", _RANGE_FILTER, 1)).alias("start_date"),
-        F.to_date(F.regexp_extract("filter", _RANGE_FILTER, 2)).alias("end_date"),
+        F.try_to_date(F.regexp_extract("filter", _RANGE_FILTER, 1)).alias("start_date"),
+        F.try_to_date(F.regexp_extract("filter", _RANGE_FILTER, 2)).alias("end_date"),
         F.col("key_display_name").alias("raw_field"),
         safe_name("key_display_name").alias("field"), "count")
     return facets.label_fields(counts, lookup).select(

@@ -45,15 +45,15 @@ _ARRAY_TEXT = r"^\s*\[[\s\S]*\]\s*$"
 
 def run_folder_date(path: str = "path"):
     """Run date of a landing path: the date folder after ``works/``."""
-    return F.to_date(F.nullif(F.regexp_extract(F.col(path), _RUN_FOLDER, 1), F.lit("")))
+    return F.try_to_date(F.nullif(F.regexp_extract(F.col(path), _RUN_FOLDER, 1), F.lit("")))
 
 
 def with_file_dates(files: DataFrame) -> DataFrame:
     """Add ``run_date`` and ``publication_date`` parsed from the file name."""
     name_run = F.nullif(F.regexp_extract("path", _FILE_NAME, 1), F.lit(""))
     name_pub = F.nullif(F.regexp_extract("path", _FILE_NAME, 2), F.lit(""))
-    return (files.withColumn("run_date", F.to_date(name_run))
-            .withColumn("publication_date", F.to_date(name_pub)))
+    return (files.withColumn("run_date", F.try_to_date(name_run))
+            .withColumn("publication_date", F.try_to_date(name_pub)))
 
 
 def live_files(batch_files: DataFrame) -> DataFrame:
