@@ -83,3 +83,21 @@ def test_link_text(spark):
 def test_seeded_ranks_follow_standard_library():
     assert seeded_ranks(1, 5) == [1, 1, 1, 2, 2]
     assert seeded_ranks(1, 10, draws_before=1, first_pool=5) == [1, 1, 3, 1, 5, 5, 5, 2, 2, 10]
+
+
+def test_filters_and_facet_counts(spark):
+    import datetime as dt
+
+    from worklens.operators import facets, filters
+    df = spark.createDataFrame([(dt.date(2026, 12, d), k, s) for d, k, s in
+                                [(1, "a", 1.0), (2, None, 0.0), (4, "a", None), (5, "b", 2.0)]],
+                               "publication_date date, k string, fwci double")
+    assert filters.published_between(df, "2026-12-02", "2026-12-04").count() == 2
+    assert filters.published_on(df, "2026-12-05").count() == 1
+    assert filters.positive_score(df).count() == 2
+    with_unknown = {r.key: r["count"] for r in facets.facet_count(df, F.col("k"), True).collect()}
+    without = {r.key: r["count"] for r in facets.facet_count(df, F.col("k"), False).collect()}
+    assert with_unknown == {"a": 2, "b": 1, "unknown": 1} and without == {"a": 2, "b": 1}
+    assert facets.total_count(df.limit(0)).first().total == 0
+    tagged = filters.tag(df, "2026-12-28", "highlight").first()
+    assert (tagged.execution_date, tagged.type, tagged.keyword) == (dt.date(2026, 12, 28), "highlight", None)

@@ -78,3 +78,16 @@ def count_fields(works: DataFrame, *keys: str) -> DataFrame:
     return (works.where(raw.isNotNull())
             .groupBy(*keys, safe_name(raw).alias("field"))
             .agg(F.count("*").alias("count"), F.min(raw).alias("raw_field")))
+
+
+def facet_count(df: DataFrame, key: Column, include_unknown: bool) -> DataFrame:
+    """Works per value of ``key``. With ``include_unknown`` a null key counts as
+    'unknown'; without it null keys are left out."""
+    if include_unknown:
+        return df.groupBy(F.coalesce(key, F.lit("unknown")).alias("key")).agg(F.count("*").alias("count"))
+    return df.where(key.isNotNull()).groupBy(key.alias("key")).agg(F.count("*").alias("count"))
+
+
+def total_count(df: DataFrame) -> DataFrame:
+    """One row with the number of rows (0 for empty input)."""
+    return df.agg(F.count("*").alias("total"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from worklens.functions.columns import date_literal, short_id
 from worklens.functions.text import normalize_title
 from worklens.operators import phrases as ph
+from worklens.operators.filters import positive_score
 from worklens.operators.ranking import best_per_group, pick_by_count, seeded_ranks, top_k
 from worklens.operators.references import cited_ids
 from worklens.operators.versions import latest_per_id
@@ -127,7 +128,7 @@ def recommendation_feed(highlight_rows: DataFrame, keyword_rows: DataFrame, cite
     score (linking the work), the keyword pick and the cited works (linking the DOI)."""
     labels = {"highlight": "highlight", "keyword": "keyword", "cited": "cited", **(labels or {})}
     no_kw = F.lit(None).cast("string")
-    hl = highlight_rows.where(F.col("fwci") > 0).select(
+    hl = positive_score(highlight_rows).select(
         "title", F.col("openalex_url").alias("url"), F.lit(labels["highlight"]).alias("type"),
         no_kw.alias("keyword"))
     kw = keyword_rows.select("title", F.col("doi").alias("url"),

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import date_literal, to_date_value
-from worklens.operators import language, sinks, versions
+from worklens.operators import filters, language, sinks, versions
 from worklens.operators import phrases as ph
 from worklens.plans import recommend, serving, statistics
 from worklens.session import fresh_dir
@@ -132,15 +132,8 @@ def extract_recent_works(wh: Warehouse, works: DataFrame, ds, days: int = 7) ->
     on ``ds``: one JSON array file per non-empty publication day in the run's folder.
     Returns the extracted rows."""
     first = to_date_value(ds) - _dt.timedelta(days=days - 1)
-    topic = F.col("primary_topic")
     corpus = versions.corpus_as_of(works, ds)
-    rows = corpus.where(F.col("publication_date").between(date_literal(first), date_literal(ds))).select(
-        "id", "display_name", "doi", "publication_date",
-        F.when(topic.isNotNull(), F.struct(
-            topic["id"].alias("id"), topic["display_name"].alias("display_name"),
-            topic["subfield"].alias("subfield"), topic["field"].alias("field"),
-            topic["domain"].alias("domain"))).alias("primary_topic"),
-        "referenced_works", "fwci")
+    rows = landing.select_work_fields(filters.published_between(corpus, first, ds))
     day = to_date_value(ds).isoformat()
     named = rows.withColumn("_file", F.concat(
         F.lit(f"work_{day}_"), F.date_format("publication_date", "yyyy-MM-dd"), F.lit("_000-0000.json")))
@@ -191,9 +184,9 @@ def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | No
     return stored_feed(wh, ds)
 
 
-def stored_run(wh: Warehouse, name: str, ds, like: DataFrame | None = None) -> DataFrame:
-    df = wh.read(name)
-    return df.where(F.col("execution_date") == date_literal(ds))
+def stored_run(wh: Warehouse, name: str, ds) -> DataFrame:
+    """The stored rows of run date ``ds`` of a run table."""
+    return filters.for_run(wh.read(name), ds)
 
 
 def stored_feed(wh: Warehouse, ds) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import date_literal, safe_name, to_date_value
-from worklens.operators import facets
+from worklens.operators import facets, filters
 from worklens.operators.versions import corpus_as_of, snapshot_series, version_intervals
 
 # Attributes the statistics read from a version, besides id, update, creation and
@@ -59,7 +59,7 @@ def snapshot_from(corpus: DataFrame, ds) -> DataFrame:
 
 def daily_from(corpus: DataFrame, ds, days: int = 7) -> DataFrame:
     first = _days_before(ds, days - 1)
-    recent = corpus.where(F.col("publication_date").between(date_literal(first), date_literal(ds)))
+    recent = filters.published_between(corpus, first, ds)
     flags = facets.domain_flags(F.col("_domain"))
     per_day = (recent.select("publication_date", *[v.alias(k) for k, v in flags.items()])
                .groupBy("publication_date")
@@ -95,7 +95,7 @@ def fields_from(corpus: DataFrame, lookup: DataFrame, ds) -> DataFrame:
 
 def recent_fields_from(corpus: DataFrame, lookup: DataFrame, ds, back_days: int = 3) -> DataFrame:
     start = _days_before(ds, back_days)
-    recent = corpus.where(F.col("publication_date").between(date_literal(start), date_literal(ds)))
+    recent = filters.published_between(corpus, start, ds)
     counts = _count_raw_fields(recent)
     return facets.label_fields(counts, lookup).select(
         date_literal(ds).alias("execution_date"), date_literal(start).alias("start_date"),

@@ -201,8 +201,24 @@ def list_landed_files(spark, folder: str) -> DataFrame:
                         F.col("content").cast("string").alias("content"))
 
 
-def read_landed_works(spark, folder: str) -> DataFrame:
-    """All work objects of the JSON array files under ``folder`` (repeats kept)."""
-    return (spark.read.schema(RAW_WORK_SCHEMA).option("multiLine", "true")
+def read_landed_works(spark, folder: str, arrays: bool = True) -> DataFrame:
+    """All work objects of the ``*.json`` files under ``folder`` (repeats kept).
+
+    ``arrays=True`` reads one JSON array per file (the landing layout); ``False`` reads
+    JSON Lines, as Spark's own JSON writer produces.
+    """
+    return (spark.read.schema(RAW_WORK_SCHEMA).option("multiLine", "true" if arrays else "false")
             .option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true")
             .option("mode", "PERMISSIVE").json(folder))
+
+
+def select_work_fields(works: DataFrame) -> DataFrame:
+    """The seven fields the extraction keeps, the topic reduced to its names and ids."""
+    topic = F.col("primary_topic")
+    return works.select(
+        "id", "display_name", "doi", "publication_date",
+        F.when(topic.isNotNull(), F.struct(
+            topic["id"].alias("id"), topic["display_name"].alias("display_name"),
+            topic["subfield"].alias("subfield"), topic["field"].alias("field"),
+            topic["domain"].alias("domain"))).alias("primary_topic"),
+        "referenced_works", "fwci")

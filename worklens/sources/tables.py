@@ -29,3 +29,8 @@ def read_bot_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_facet_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "facet_responses")
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
+    """Scan a table of an external relational store."""
+    return spark.read.jdbc(url, table, properties=properties or {})
