@@ -53,3 +53,11 @@ def test_exports_refuse_existing_targets(spark, scratch):
     with pytest.raises(Exception):
         sinks.write_parquet(df.withColumn("n", F.lit(2)), pq)
     assert spark.read.parquet(pq).first().n == 1
+
+
+def test_null_keys_are_written_once(spark, scratch):
+    path = os.path.join(scratch, "nullkeys")
+    rows = spark.createDataFrame([(D1, None, 1), (D1, "f", 2)], "execution_date date, field string, count bigint")
+    sinks.insert_if_absent(spark, rows, path, ["execution_date", "field"])
+    sinks.insert_if_absent(spark, rows, path, ["execution_date", "field"])
+    assert spark.read.parquet(path).count() == 2

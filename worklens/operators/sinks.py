@@ -66,8 +66,9 @@ def insert_if_absent(spark: SparkSession, df: DataFrame, path: str, keys: list[s
     """
     fresh = first_per_key(df, keys)
     if path_exists(spark, path):
-        existing = read_stored(spark, path, df.schema).select(*keys)
-        fresh = fresh.join(existing, keys, "left_anti")
+        existing = read_stored(spark, path, df.schema).select(*[F.col(k).alias(f"_old_{k}") for k in keys])
+        same_key = [fresh[k].eqNullSafe(existing[f"_old_{k}"]) for k in keys]
+        fresh = fresh.join(existing, same_key, "left_anti")
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

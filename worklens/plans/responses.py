@@ -58,7 +58,7 @@ def meta_type(parsed: DataFrame) -> DataFrame:
 def meta_field(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Field counts per run date from the whole-corpus field response, with domains."""
     rows = parsed.where((F.col("group_by") == FIELD_FACET) & F.col("filter").isNull()
-                        & F.col("key_display_name").isNotNull())
+                        & F.col("count").isNotNull())
     counts = rows.select(F.col("run_date").alias("execution_date"),
                          F.col("key_display_name").alias("raw_field"),
                          safe_name("key_display_name").alias("field"), "count")
@@ -69,7 +69,7 @@ def meta_field(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
 def meta_recent_field(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Field counts per run date from field responses filtered to a publication range."""
     rows = parsed.where((F.col("group_by") == FIELD_FACET) & F.col("filter").rlike(_RANGE_FILTER)
-                        & F.col("key_display_name").isNotNull())
+                        & F.col("count").isNotNull())
     counts = rows.select(
         F.col("run_date").alias("execution_date"),
         F.try_to_date(F.regexp_extract("filter", _RANGE_FILTER, 1)).alias("start_date"),
