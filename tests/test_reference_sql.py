@@ -61,6 +61,8 @@ CASES = [
     ("stream_current_works", "stream_current_works", {}),
     ("stream_batch_reference_counts", "stream_batch_reference_counts", {}),
     ("upsert_work_versions", "upsert_work_versions", {"cutoff_us": jobs.cutoff_micros()}),
+    ("serving_refresh_run", "summary_mart", RUN),
+    ("daily_run_all", "summary_mart", dict(ds=jobs.RUN_DATE, date_from=jobs.RUN_DATE, date_to=jobs.RUN_DATE)),
     ("landing_lateness", "landing_lateness", {}),
     ("field_trends", "field_trends", RUN),
 ]
