@@ -576,3 +576,10 @@ def field_trends(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE,
     """Works per field on every run date of a range, with the change since the previous one."""
     rows = statistics.field_history(_works(spark, tables_dir), _lookup(spark, tables_dir), date_from, date_to)
     return serving.field_trends(rows)
+
+
+def paged_extraction(spark: SparkSession, ds=RUN_DATE, warehouse: str | None = None,
+                     **transport_options) -> DataFrame:
+    """Pull the week's works of run ``ds`` from the paged works service into the landing
+    folder (``transport="http", base_url=...`` or ``transport="recorded", pages_dir=...``)."""
+    return runs.paged_extraction(_warehouse(spark, warehouse), ds, **transport_options)
