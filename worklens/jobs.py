@@ -249,7 +249,7 @@ def fit_title_language_model(spark: SparkSession, tables_dir: str,
         "id", "updated_date", "display_name", "language"))
     labelled = current.where(F.col("display_name").isNotNull() & F.col("language").isNotNull())
     return (labelled.groupBy("language").agg(F.count("*").alias("titles"))
-            .withColumn("model_path", F.lit(wh.path("models/title_language"))))
+            .withColumn("model_path", F.lit(runs.title_model_path(spark, _works(spark, tables_dir)))))
 
 
 def title_language_confidence(spark: SparkSession, tables_dir: str,

@@ -141,10 +141,34 @@ def extract_recent_works(wh: Warehouse, works: DataFrame, ds, days: int = 7) ->
     return rows.select(date_literal(ds).alias("run_date"), *rows.columns)
 
 
+def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
+    """Digest of the files a scan reads (path, size and modification time of each)."""
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
+
+
+def title_model_path(spark: SparkSession, works: DataFrame) -> str:
+    """Where the title model fitted on this corpus export is stored (shared folder)."""
+    from worklens.session import shared_dir
+    return f"{shared_dir(spark)}/models/title_language-{input_fingerprint(spark, works)}"
+
+
 def title_model(wh: Warehouse, works: DataFrame, refit: bool = False):
-    """The stored title language model, fitted on labelled current titles when missing."""
-    path = wh.path("models/title_language")
-    if not refit and wh.has("models/title_language"):
+    """The title language model for this corpus export.
+
+    A model fitted on the same export (same files, sizes and times) is stored once in the
+    shared folder and reused by later runs; ``refit`` fits and stores a new one.
+    """
+    spark = wh.spark
+    path = title_model_path(spark, works)
+    if not refit and sinks.path_exists(spark, path):
         return language.load_model(path)
     current = versions.current_works(works.select("id", "updated_date", "display_name", "language"))
     model = language.fit_language_model(current.select(F.col("display_name").alias("text"), "language"))
