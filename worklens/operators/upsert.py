@@ -24,35 +24,43 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, order: str,
-                 buckets: int = 64) -> int:
+                 buckets: int = 64, partition_cols: tuple[str, ...] = ()) -> int:
     """Merge ``batch`` into the table at ``path`` keeping the newest row per ``key``;
-    returns the number of buckets rewritten.
+    returns the number of partitions rewritten.
 
-    The merge is shuffled once, by bucket; the newest-row window is keyed by (bucket, key),
-    which that partitioning already satisfies, and every bucket is written by one task.
+    ``partition_cols`` are columns fixed for a key (for example a landing file's run
+    date); the table is partitioned by them and the key's hash bucket, and a merge reads
+    and rewrites only the partitions its batch touches. The merge is shuffled once, by
+    partition; the newest-row window is keyed by (partition, key), which that partitioning
+    already satisfies, and every partition is written by one task.
     """
     from pyspark import StorageLevel
 
     from worklens.session import shared_dir
     shared_dir(spark)
+    parts = [*partition_cols, BUCKET]
     newest = with_bucket(latest_per_id(batch, key, order), key, buckets).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = [r[0] for r in newest.select(BUCKET).distinct().collect()]
+        touched = newest.select(*parts).distinct().collect()
         if not touched:
             return 0
         rows = newest
         if sinks.path_exists(spark, path):
-            stored = (spark.read.schema(newest.schema).parquet(path)
-                      .where(F.col(BUCKET).isin(touched)).select(*newest.columns))
-            rows = stored.unionByName(newest)
-        by_bucket = rows.repartition(min(len(touched), buckets), F.col(BUCKET))
-        newest_first = Window.partitionBy(BUCKET, key).orderBy(F.col(order).desc())
-        merged = (by_bucket.withColumn("_v", F.row_number().over(newest_first))
+            stored = spark.read.schema(newest.schema).parquet(path)
+            for col in parts:
+                values = sorted({r[col] for r in touched}, key=repr)
+                stored = stored.where(F.col(col).isin(values))
+            wanted = newest.select(*[F.col(c).alias(f"_w{c}") for c in parts]).distinct()
+            stored = stored.join(wanted, [stored[c].eqNullSafe(wanted[f"_w{c}"]) for c in parts], "left_semi")
+            rows = stored.select(*newest.columns).unionByName(newest)
+        by_part = rows.repartition(min(len(touched), 4 * buckets), *[F.col(c) for c in parts])
+        newest_first = Window.partitionBy(*parts, key).orderBy(F.col(order).desc())
+        merged = (by_part.withColumn("_v", F.row_number().over(newest_first))
                   .where(F.col("_v") == 1).drop("_v"))
         # Materialised in the shared folder, since the write replaces what it reads.
         merged = merged.checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+         .partitionBy(*parts).parquet(path))
         return len(touched)
     finally:
         newest.unpersist()

@@ -90,7 +90,9 @@ def stream_batch_reference_counts(stream: DataFrame, files_table: str, counts_ta
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         per_file = file_reference_counts(batch)
-        upsert.merge_latest(spark, per_file, files_table, "path", "modified_at", buckets)
+        # A path's run date is fixed by its folder, so it partitions the per-file table.
+        upsert.merge_latest(spark, per_file, files_table, "path", "modified_at", buckets,
+                            partition_cols=("run_date",))
         runs = [r[0] for r in per_file.select("run_date").distinct().collect() if r[0] is not None]
         if not runs:
             return
