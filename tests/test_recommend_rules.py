@@ -82,3 +82,28 @@ def test_digest_is_exact_given_stored_feed(spark, tables_dir, scratch):
     con.sql(f"CREATE VIEW feed AS SELECT * FROM read_parquet('{scratch}/recommendations/*/*.parquet', "
             "hive_partitioning = true)")
     assert_same(digest, con.sql(render("recommendation_digest")))
+
+
+def test_recommend_run_from_landed_works(spark, tables_dir, con, scratch):
+    """The run lands the week's works from the corpus; its highlight and cited rows equal
+    those computed over the extracted rows."""
+    feed = jobs.recommend_works_run(spark, tables_dir, warehouse=scratch)
+    rows = {(r.type, r.title, r.url) for r in feed.collect()}
+    extracted = render("extract_recent_works", **RUN)
+    hl = con.sql(f"""
+        SELECT display_name, id FROM (
+          SELECT *, CASE WHEN primary_topic IS NULL THEN 'None'
+                         ELSE regexp_extract(primary_topic.domain.id, '[^/]*$', 0) END AS d_id,
+                    CASE WHEN primary_topic IS NULL THEN '' ELSE primary_topic.domain.display_name END AS d_name,
+                    regexp_extract(id, '[^/]*$', 0) AS w_id
+          FROM ({extracted}))
+        QUALIFY row_number() OVER (PARTITION BY d_id, d_name
+                                   ORDER BY fwci DESC NULLS LAST, publication_date ASC NULLS LAST, w_id) = 1
+          AND fwci > 0""").fetchall()
+    ct = con.sql(f"""
+        WITH r AS (SELECT unnest(referenced_works) AS id FROM ({extracted})),
+        t AS (SELECT id, count(*) AS n FROM r WHERE id IS NOT NULL GROUP BY id ORDER BY n DESC, id LIMIT 10),
+        c AS ({render('current')})
+        SELECT c.display_name, c.doi FROM t JOIN c ON c.id = t.id ORDER BY t.n DESC, t.id LIMIT 3""").fetchall()
+    assert {(t, u) for k, t, u in rows if k == "highlight"} == set(hl)
+    assert {(t, u) for k, t, u in rows if k == "cited"} == set(ct)
