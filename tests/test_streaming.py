@@ -85,7 +85,8 @@ def test_selection_counts_include_late_deliveries(spark, scratch):
     run()
     write_file(spark, BATCH_2, BOT_SCHEMA, src, "b.parquet")
     run()
-    got = sorted((r.click_date.isoformat(), r.answer, r.selections, r.users) for r in spark.read.parquet(table).collect())
+    got = sorted((r.click_date.isoformat(), r.answer, r.selections, r.users)
+                 for r in streams.read_selection_counts(spark, table).collect())
     click_day = dt.datetime.fromtimestamp(1796084688, dt.timezone.utc).date().isoformat()
     assert got == sorted([(click_day, "type", 2, 1), (click_day, "", 1, 1), ("2026-12-03", "RANDOM", 1, 1)])
 

@@ -514,7 +514,7 @@ def selection_counts_by_day(spark: SparkSession, tables_dir: str, warehouse: str
     source = streams.file_stream(spark, tables_dir, "bot_actions.parquet",
                                  tables.read_bot_actions(spark, tables_dir).schema)
     streams.selection_counts_by_day(source, table, checkpoint)
-    return spark.read.parquet(table).select("click_date", "answer", "selections", "users")
+    return streams.read_selection_counts(spark, table)
 
 
 def stream_current_works(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:

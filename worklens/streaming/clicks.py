@@ -66,7 +66,23 @@ def quarantined(clicks: DataFrame) -> DataFrame:
         "delivery_id", "received_at", "payload", "problem")
 
 
+def with_click_date(sel: DataFrame) -> DataFrame:
+    return sel.withColumn("click_date", click_date("action_ts", "received_at"))
+
+
+def deliveries_by_day(sel: DataFrame) -> DataFrame:
+    """Qualifying deliveries per (click day, answer)."""
+    return with_click_date(sel).groupBy("click_date", "answer").agg(F.count("*").alias("selections"))
+
+
+def users_by_day(sel: DataFrame) -> DataFrame:
+    """Distinct users per (click day, answer): one row per (day, answer, user) is kept
+    (state spread over those keys), then counted."""
+    dated = with_click_date(sel).dropDuplicates(["click_date", "answer", "user_id"])
+    return dated.groupBy("click_date", "answer").agg(F.count("*").alias("users"))
+
+
 def counts_by_day(sel: DataFrame) -> DataFrame:
-    """Selections and distinct users per (click day, answer)."""
-    return (sel.groupBy(click_date("action_ts", "received_at").alias("click_date"), "answer")
-            .agg(F.count("*").alias("selections"), F.size(F.collect_set("user_id")).cast("long").alias("users")))
+    """Selections and distinct users per (click day, answer), for batch input."""
+    return deliveries_by_day(sel).join(users_by_day(sel), ["click_date", "answer"]).select(
+        "click_date", "answer", F.col("selections").cast("long"), F.col("users").cast("long"))

@@ -43,15 +43,32 @@ def log_button_selections(stream: DataFrame, table: str, quarantine: str, checkp
 
 
 def selection_counts_by_day(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Keep ``(click_date, answer, selections, users)`` current. No watermark: every
-    delivery counts however late it arrives; each trigger replaces the small result table."""
-    counts = clicks.counts_by_day(clicks.selections(clicks.parse_clicks(stream)))
+    """Keep selections and distinct users per (click day, answer) current. No watermark:
+    every delivery counts however late it arrives. Two queries keep the two counts (the
+    distinct users through a de-duplication per (day, answer, user)); each trigger replaces
+    its small count table, and ``read_selection_counts`` joins them."""
+    sel = clicks.selections(clicks.parse_clicks(stream))
+
+    def replace(path: str):
+        def write(batch: DataFrame, _batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(path)
+        return write
+
+    q1 = _run(clicks.deliveries_by_day(sel).writeStream.outputMode("complete")
+              .foreachBatch(replace(f"{table}/deliveries"))
+              .option("checkpointLocation", f"{checkpoint}/deliveries"), available_now)
+    q2 = _run(clicks.users_by_day(sel).writeStream.outputMode("complete")
+              .foreachBatch(replace(f"{table}/users"))
+              .option("checkpointLocation", f"{checkpoint}/users"), available_now)
+    return q1, q2
 
-    def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(replace)
-                .option("checkpointLocation", checkpoint), available_now)
+def read_selection_counts(spark: SparkSession, table: str) -> DataFrame:
+    """``(click_date, answer, selections, users)`` from the two count tables."""
+    deliveries = spark.read.parquet(f"{table}/deliveries")
+    users = spark.read.parquet(f"{table}/users")
+    return deliveries.join(users, ["click_date", "answer"]).select(
+        "click_date", "answer", F.col("selections").cast("long"), F.col("users").cast("long"))
 
 
 def stream_current_works(stream: DataFrame, table: str, checkpoint: str, buckets: int = 64,
