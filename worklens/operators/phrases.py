@@ -19,12 +19,12 @@ from worklens.functions.text import normalize_title, title_tokens, word_ngrams
 
 # Generic academic words; a phrase holding any of them is not reported as trending.
 ACADEMIC_WORDS = [
-    "algorithm", "analysis", "application", "approach", "base", "based", "case", "cross",
-    "data", "development", "education", "effect", "effects", "evaluation", "experiment",
-    "framework", "high", "impact", "investigation", "learning", "management", "method",
-    "model", "models", "novel", "optimization", "paper", "performance", "research",
-    "result", "review", "role", "sectional", "study", "sub", "system", "systems", "theory",
-    "time", "using",
+    "base", "study", "analysis", "model", "models", "method", "approach", "framework", "review",
+    "investigation", "evaluation", "experiment", "result", "effect", "impact",
+    "application", "research", "performance", "system", "systems", "based", "data", "algorithm",
+    "novel", "paper", "case", "theory", "optimization",
+    "learning", "using", "management", "effects", "education", "role", "high",
+    "development", "time", "sub", "sectional", "cross",
 ]
 
 
