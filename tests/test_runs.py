@@ -41,3 +41,24 @@ def test_history_backfill_resumes(spark, tables_dir, scratch):
     jobs.corpus_history(spark, tables_dir, "2026-12-01", "2026-12-05", warehouse=scratch)
     rows = jobs.corpus_history(spark, tables_dir, "2026-12-01", "2026-12-10", warehouse=scratch).collect()
     assert len(rows) == 10 and len({r.execution_date for r in rows}) == 10
+
+
+def test_serving_waits_then_fails(spark, scratch):
+    import pytest
+
+    from worklens.plans import runs
+    with pytest.raises(runs.UpstreamNotReady):
+        runs.wait_for_upstream(Warehouse(spark, scratch), "2026-12-28", timeout_s=0.2, poll_s=0.1)
+
+
+def test_strict_check_fails_on_unusable_files(spark, tables_dir, scratch):
+    import pytest
+
+    from worklens.sources.landing import BatchCheckError
+    bad_run = sorted({r.run_date for r in jobs.quarantine_bad_files(spark, tables_dir, warehouse=scratch).collect()})[0]
+    report = jobs.check_batch_files(spark, tables_dir, ds=bad_run, warehouse=scratch).collect()
+    assert any(r.status in ("empty", "malformed") for r in report) and len(report) == 7
+    with pytest.raises(BatchCheckError):
+        jobs.check_batch_files(spark, tables_dir, ds=bad_run, strict=True, allow_missing=True, warehouse=scratch)
+    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    assert quarantined.where(quarantined.run_date == bad_run).count() >= 1
