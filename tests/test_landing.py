@@ -82,3 +82,15 @@ def test_json_array_writer_round_trip(spark, scratch):
     listed = landing.list_landed_files(spark, folder)
     report = landing.check_run_files(listed.withColumn("path", listed.path), RUN).collect()
     assert {r.status for r in report if r.files} == {"ok"}
+
+
+def test_quarantine_copies_live_versions_only(spark, scratch):
+    from worklens.plans import checks
+    from worklens.plans.runs import Warehouse
+    good = json.dumps([work(1)])
+    rows = [(path("2026-12-08"), 1, good), (path("2026-12-08"), 2, good[:20]),   # live version cut short
+            (path("2026-12-09"), 1, ""), (path("2026-12-09"), 3, good)]           # repaired later
+    wh = Warehouse(spark, scratch)
+    checks.quarantine(wh, listing(spark, rows))
+    got = [(r.path, r.length, r.reason) for r in spark.read.parquet(wh.path("quarantine")).collect()]
+    assert got == [(path("2026-12-08"), 20, "malformed")]

@@ -384,8 +384,7 @@ def check_batch_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE, strict:
     listing = tables.read_batch_files(spark, tables_dir)
     report = landing.check_run_files(listing, ds)
     wh = _warehouse(spark, warehouse)
-    checks.quarantine(wh, landing.bad_live_files(listing.where(
-        F.col("path").contains(f"/works/{to_date_value(ds).isoformat()}/"))), listing)
+    checks.quarantine(wh, listing.where(F.col("path").contains(f"/works/{to_date_value(ds).isoformat()}/")))
     if strict:
         landing.require_usable(report.collect(), allow_missing=allow_missing)
     return report
@@ -395,9 +394,8 @@ def quarantine_bad_files(spark: SparkSession, tables_dir: str, warehouse: str |
     """Live landing files that cannot be read, with the reason; copies them aside."""
     wh = _warehouse(spark, warehouse)
     listing = tables.read_batch_files(spark, tables_dir)
-    bad = landing.bad_live_files(listing)
-    checks.quarantine(wh, bad, listing)
-    return bad
+    checks.quarantine(wh, listing)
+    return landing.bad_live_files(listing)
 
 
 def corpus_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def quarantine(wh, bad: DataFrame, listing: DataFrame) -> None:
-    """Copy the content of bad live files aside, by path, for inspection.
+def quarantine(wh, listing: DataFrame) -> None:
+    """Copy the content of the unreadable live files of ``listing`` aside, by path, for
+    inspection (older versions of a path are not copied).
 
     The copies go to the warehouse's quarantine table, one partition per run date, which
     a re-check of the same run replaces.
     """
-    newest = listing.select("path", "modified_at", "content")
-    rows = bad.join(newest, "path").select("run_date", "publication_date", "path", "modified_at",
-                                           "length", "reason", "content")
+    from worklens.sources import landing
+    files = landing.with_file_check(landing.with_file_dates(landing.live_files(listing)))
+    rows = files.where(F.col("reason").isNotNull()).select(
+        "run_date", "publication_date", "path", "modified_at", "length", "reason", "content")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(wh.path("quarantine")))
 
