@@ -205,6 +205,9 @@ def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | No
     sinks.replace_run(spark, kw, wh.path("title_keyword"), ds)
     cited = recommend.most_referenced(objects, works, ds)
     sinks.replace_run(spark, cited, wh.path("ref_work"), ds)
+    # Completion mark: the run's tables may legitimately hold no rows of ds.
+    marks = spark.createDataFrame([(to_date_value(ds),)], "execution_date date")
+    sinks.insert_if_absent(spark, marks, wh.path("progress/recommend"), ["execution_date"])
     return stored_feed(wh, ds)
 
 
@@ -233,9 +236,10 @@ def _has_run(wh: Warehouse, name: str, ds) -> bool:
 
 
 def wait_for_upstream(wh: Warehouse, ds, timeout_s: float = 7200.0, poll_s: float = 60.0) -> None:
-    """Wait until the main history and the recommendation tables hold rows of ``ds``."""
+    """Wait until the main history holds ``ds`` and the recommendation run of ``ds`` has
+    finished (its completion mark)."""
     deadline = time.monotonic() + timeout_s
-    needed = ["meta_main", "highlight"]
+    needed = ["meta_main", "progress/recommend"]
     while True:
         missing = [n for n in needed if not _has_run(wh, n, ds)]
         if not missing:
