@@ -199,7 +199,8 @@ def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | No
     sinks.replace_run(spark, hl, wh.path("highlight"), ds)
     model = title_model(wh, works)
     titles = recommend.english_titles(objects, model)
-    ranked = recommend.trending_phrases(titles, ds, stop)
+    # At most five rows, read by the phrase pick and the search: materialise them once.
+    ranked = recommend.trending_phrases(titles, ds, stop).checkpoint()
     current = versions.current_works(works)
     kw = recommend.keyword_recommendation(ranked, current, ds)
     sinks.replace_run(spark, kw, wh.path("title_keyword"), ds)
