@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from worklens.operators import language, versions
@@ -45,3 +47,17 @@ def test_null_titles_never_pass(spark):
         "path string, _pos int, id string, display_name string")
     kept = recommend.english_titles(objects, model)
     assert [r.id for r in kept.collect()] == ["W2"]
+
+
+def test_stored_model_is_reused(spark, tables_dir, scratch):
+    from worklens.plans import runs
+    works = tables.read_works(spark, tables_dir)
+    first = runs.title_model(runs.Warehouse(spark, scratch), works)
+    path = runs.title_model_path(spark, works)
+    stamp = sorted(os.listdir(path.replace("file:", "")))
+    second = runs.title_model(runs.Warehouse(spark, scratch + "-2"), works)
+    assert sorted(os.listdir(path.replace("file:", ""))) == stamp
+    probe = spark.createDataFrame([(1, "Une analyse des villes"), (2, "Growth of river cities")], "id int, t string")
+    a = [r.language for r in language.language_confidence(first, probe, "t").orderBy("id").collect()]
+    b = [r.language for r in language.language_confidence(second, probe, "t").orderBy("id").collect()]
+    assert a == b
