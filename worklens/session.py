@@ -26,6 +26,9 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.showConsoleProgress", "false")
+               # One machine and small inputs: keep CPU-heavy stages spread over the cores
+               # instead of merging their partitions up to the default 1 MB minimum.
+               .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
                .config("spark.driver.memory", "8g"))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
