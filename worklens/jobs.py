@@ -581,3 +581,14 @@ def paged_extraction(spark: SparkSession, ds=RUN_DATE, warehouse: str | None = N
     """Pull the week's works of run ``ds`` from the paged works service into the landing
     folder (``transport="http", base_url=...`` or ``transport="recorded", pages_dir=...``)."""
     return runs.paged_extraction(_warehouse(spark, warehouse), ds, **transport_options)
+
+
+def statistics_backfill(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE, date_to=RUN_DATE,
+                        warehouse: str | None = None) -> DataFrame:
+    """Fill the five history tables for every run date of a range from one pass over the
+    record versions (dates already stored keep their rows); returns the main history."""
+    wh = _warehouse(spark, warehouse)
+    return runs.statistics_backfill(wh, _works(spark, tables_dir), _lookup(spark, tables_dir),
+                                    date_from, date_to).select(
+        "execution_date", "total", "physical_sciences", "life_sciences", "health_sciences",
+        "social_sciences", "unknown", "oa_true")
