@@ -6,4 +6,12 @@ payloads into dated statistics, recommendations, serving tables and digests.
 Every job is a DataFrame plan; I/O lives in ``sources`` and ``operators.sinks``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Send the package's own functions to Python workers as code, so that workers need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
