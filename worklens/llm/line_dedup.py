@@ -19,6 +19,8 @@ from worklens.llm.common import HOT_SHARE, SPACES, ascii_lower, keep
 LAST_ID = 2**63 - 1
 SAMPLE_ROWS = 1_000_000
 WORD = 64
+# Columns that drop_repeated_lines adds, in place of any that ``docs`` has by these names.
+OWN_COLUMNS = ["_n_lines", "_n_dropped", "_doc", "_version", "_kept"]
 
 
 def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -94,6 +96,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         min_chars: int = 10) -> DataFrame:
     """``docs`` with the lines that ``keep_bitmaps`` marks removed from the text, and the
     columns ``_n_lines`` (before) and ``_n_dropped``. Null text becomes empty."""
+    docs = docs.drop(*OWN_COLUMNS)
     marks = keep_bitmaps(docs, id_col, text_col, min_chars).select(
         F.col("doc").alias("_doc"), F.col("version").alias("_version"),
         F.col("n_dropped").alias("_n_dropped"), F.col("kept").alias("_kept"))

@@ -21,6 +21,8 @@ from worklens.llm.common import keep, lookup
 
 # Up to so many sources, their rates are sent to every task; beyond, they are joined.
 BROADCAST_SOURCES = 10_000
+# Columns that mix_sources adds, in place of any that ``docs`` has by these names.
+OWN_COLUMNS = ["_copy", "_copies", "_rate", "_source", "_u", "_steps", "_order"]
 
 
 def poisson_steps(rate: float) -> list[float]:
@@ -63,6 +65,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, smooth
     """``docs`` repeated to the target weights, in random order, with the columns
     ``_copy`` (from 0), ``_copies`` and ``_rate``. The mixture is about ``epochs`` times
     as large as ``docs``."""
+    docs = docs.drop(*OWN_COLUMNS)
     rates = source_rates(docs, weights, smoothing, epochs, source_col, text_col)
     rates = keep(rates.withColumn("_steps", F.udf(poisson_steps, "array<double>")("rate"))
                  .withColumnsRenamed({"source": "_source", "rate": "_rate", "n_docs": "_n_docs"}))
