@@ -44,8 +44,8 @@ class Words:
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """(windows, texts): overlapping windows of word numbers, -1 where a text is over,
-        and the text of each. Together they hold every word; a text without words has one
-        empty window."""
+        and the text of each. Together they hold every word. An empty text has one
+        window with an empty word."""
         lengths = np.diff(self.ends)
         each = np.maximum(1, -(-(lengths - WINDOW) // STRIDE) + 1)
         texts = np.repeat(np.arange(len(lengths)), each)

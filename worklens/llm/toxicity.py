@@ -4,7 +4,7 @@ A document is as toxic as its most toxic window. The network is trained on a bou
 of labelled documents, of which only the label is known, not the place: in each pass it
 learns from the window of each document that it finds most toxic so far.
 
-Defined cases: null and empty texts have one empty window and get a score like any other.
+Defined cases: null and empty texts have one window and get a score like any other.
 Whole texts are scored, of any length. Labels without a document, null labels and labels
 of repeated ids other than the highest are left out. If the sample lacks toxic or clean
 documents, every score is 0.
