@@ -61,3 +61,10 @@ def test_null_keys_are_written_once(spark, scratch):
     sinks.insert_if_absent(spark, rows, path, ["execution_date", "field"])
     sinks.insert_if_absent(spark, rows, path, ["execution_date", "field"])
     assert spark.read.parquet(path).count() == 2
+
+
+def test_csv_keeps_spaces_and_empty_text(spark, scratch):
+    rows = [(" padded ", 1), ("", 2), (None, 3), ('a "b", c\nd', 4)]
+    df = spark.createDataFrame(rows, "text string, n int")
+    sinks.write_csv(df, f"{scratch}/out.csv")
+    assert sorted(map(tuple, sinks.read_csv(spark, f"{scratch}/out.csv", df.schema).collect()), key=lambda r: r[1]) == rows

@@ -57,7 +57,7 @@ def test_click_log_restarts_without_loss_or_duplicates(spark, scratch):
     table, bad, ck = (os.path.join(scratch, n) for n in ("sel", "bad", "ck"))
 
     def run():
-        stream = streams.file_stream(spark, src, "*.parquet", spark.createDataFrame([], BOT_SCHEMA).schema,
+        stream = streams.file_stream(spark, src, spark.createDataFrame([], BOT_SCHEMA).schema,
                                      max_files=1)
         streams.log_button_selections(stream, table, bad, ck)
 
@@ -78,7 +78,7 @@ def test_selection_counts_include_late_deliveries(spark, scratch):
     table, ck = os.path.join(scratch, "counts"), os.path.join(scratch, "ck")
 
     def run():
-        stream = streams.file_stream(spark, src, "*.parquet", spark.createDataFrame([], BOT_SCHEMA).schema,
+        stream = streams.file_stream(spark, src, spark.createDataFrame([], BOT_SCHEMA).schema,
                                      max_files=1)
         streams.selection_counts_by_day(stream, table, ck)
 
@@ -100,9 +100,9 @@ def test_current_works_ignores_older_late_versions(spark, scratch):
     write_file(spark, [("W1", at(5), 2.0), ("W2", at(1), 1.0), ("W2", at(1), 1.0)], WORK_SCHEMA, src, "a.parquet")
     write_file(spark, [("W1", at(3), 9.0), ("W2", at(2), 3.0), ("W3", at(1), None)], WORK_SCHEMA, src, "b.parquet")
     table, ck = os.path.join(scratch, "cur"), os.path.join(scratch, "ck")
-    stream = streams.file_stream(spark, src, "*.parquet", spark.createDataFrame([], WORK_SCHEMA).schema, max_files=1)
-    streams.stream_current_works(stream, table, ck, buckets=4)
-    got = sorted((r.id, r.fwci) for r in upsert.read_merged(spark, table).collect())
+    stream = streams.file_stream(spark, src, spark.createDataFrame([], WORK_SCHEMA).schema, max_files=1)
+    streams.stream_current_works(stream, table, ck)
+    got = sorted((r.id, r.fwci) for r in upsert.read_merged(spark, table, "id", "updated_date").collect())
     assert got == [("W1", 2.0), ("W2", 3.0), ("W3", None)]
 
 
@@ -127,8 +127,8 @@ def test_reference_counts_retract_replaced_files(spark, scratch):
                        landing_row(run, "2026-12-08", 1, [["Z"]]),
                        landing_row(run, "2026-12-07", 5, None)], LISTING, src, "b.parquet")
     files, counts, ck = (os.path.join(scratch, n) for n in ("files", "counts", "ck"))
-    stream = streams.file_stream(spark, src, "*.parquet", spark.createDataFrame([], LISTING).schema, max_files=1)
-    streams.stream_batch_reference_counts(stream, files, counts, ck, buckets=4)
+    stream = streams.file_stream(spark, src, spark.createDataFrame([], LISTING).schema, max_files=1)
+    streams.stream_batch_reference_counts(stream, files, counts, ck)
     got = sorted((r.run_date.isoformat(), r.cited_id, r.refs) for r in spark.read.parquet(counts).collect())
     assert got == [(run, "B", 2), (run, "C", 2)]
 
@@ -140,10 +140,37 @@ def test_increments_converge(spark, scratch):
     cutoff = int(at(8).timestamp() * 1_000_000)
     day = 86_400_000_000
     table, progress = os.path.join(scratch, "t"), os.path.join(scratch, "p")
-    assert upsert.merge_increments(spark, versions, table, progress, cutoff - 3 * day, day, buckets=4) >= 1
-    upsert.merge_increments(spark, versions, table, progress, cutoff, day, buckets=4)
-    upsert.merge_increments(spark, versions, table, progress, cutoff, day, buckets=4)
-    upsert.merge_latest(spark, versions.where(F.col("id") == "W1").where(F.col("updated_date") <= at(3)),
-                        table, "id", "updated_date", 4)
-    got = sorted((r.id, r.fwci) for r in upsert.read_merged(spark, table).collect())
+    assert upsert.merge_increments(spark, versions, table, progress, cutoff - 3 * day, day) >= 1
+    upsert.merge_increments(spark, versions, table, progress, cutoff, day)
+    upsert.merge_increments(spark, versions, table, progress, cutoff, day)
+    upsert.merge_latest(versions.where(F.col("id") == "W1").where(F.col("updated_date") <= at(3)),
+                        table, "id", "updated_date")
+    got = sorted((r.id, r.fwci) for r in upsert.read_merged(spark, table, "id", "updated_date").collect())
     assert got == [("W1", 2.0), ("W2", 1.0), ("W3", 4.0)]
+
+
+def test_versions_that_arrive_after_a_later_cutoff_are_merged(spark, scratch):
+    table, progress = os.path.join(scratch, "t"), os.path.join(scratch, "p")
+    cutoff = int(at(20).timestamp() * 1_000_000)
+    early = [("W1", at(1), 1.0)]
+    upsert.merge_increments(spark, spark.createDataFrame(early, WORK_SCHEMA), table, progress, cutoff)
+    upsert.merge_increments(spark, spark.createDataFrame(early + [("W2", at(5), 2.0)], WORK_SCHEMA), table, progress, cutoff)
+    upsert.compact(spark, table, f"{table}-compact", "id", "updated_date")
+    for path in (table, f"{table}-compact"):
+        assert {r.id for r in upsert.read_merged(spark, path, "id", "updated_date").collect()} == {"W1", "W2"}
+
+
+def test_streams_read_tables_of_one_file_and_of_many(spark, tables_dir, scratch):
+    from worklens import jobs
+    for table in ("bot_actions", "batch_files"):
+        spark.read.parquet(f"{tables_dir}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (jobs.selection_counts_by_day, jobs.stream_batch_reference_counts):
+        one, many = (sorted(map(tuple, job(spark, folder).collect()), key=str) for folder in (tables_dir, scratch))
+        assert one and one == many
+
+
+def test_click_times_in_other_units_fall_back_to_the_receipt(spark):
+    from worklens.streaming import clicks
+    rows = spark.createDataFrame([("1796083200.5", at(3)), ("1796083200500000", at(3)), ("x", at(3))], "ts string, at timestamp")
+    days = [str(r[0]) for r in rows.select(clicks.click_date("ts", "at")).collect()]
+    assert days[0] == "2026-12-01" and days[1] == days[2] == str(at(3).date())

@@ -229,10 +229,13 @@ def highlights(spark: SparkSession, tables_dir: str, ds=RUN_DATE, warehouse: str
 
 
 def highlights_backfill(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE,
-                        date_to=RUN_DATE, warehouse: str | None = None) -> DataFrame:
-    """Recompute and store the highlights of every run date in a range (resumable)."""
+                        date_to=RUN_DATE, warehouse: str | None = None,
+                        recompute: bool = False) -> DataFrame:
+    """Compute and store the highlights of every run date in a range (resumable);
+    ``recompute`` does finished runs again."""
     wh = _warehouse(spark, warehouse)
-    return runs.highlights_backfill(wh, tables.read_batch_files(spark, tables_dir), date_from, date_to)
+    return runs.highlights_backfill(wh, tables.read_batch_files(spark, tables_dir), date_from, date_to,
+                                    recompute)
 
 
 def _title_model(spark, tables_dir, wh):
@@ -372,7 +375,8 @@ def load_batch_works(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
     day = to_date_value(ds).isoformat()
     (rows.drop("run_date").write.mode("overwrite").partitionBy("publication_date")
      .parquet(f"{wh.path('batch_works')}/run_date={day}"))
-    stored = spark.read.option("basePath", wh.path("batch_works")).parquet(
+    # With the declared types, since a run without readable works has no files to read them from.
+    stored = spark.read.schema(rows.schema).option("basePath", wh.path("batch_works")).parquet(
         f"{wh.path('batch_works')}/run_date={day}")
     return stored.select(*landing.TYPED_COLUMNS)
 
@@ -380,11 +384,12 @@ def load_batch_works(spark: SparkSession, tables_dir: str, ds=RUN_DATE,
 def check_batch_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE, strict: bool = False,
                       allow_missing: bool = False, warehouse: str | None = None) -> DataFrame:
     """Status of every expected publication day of run ``ds``. Bad files are copied aside
-    for inspection; with ``strict`` the job fails on unusable days."""
+    for inspection and the report is stored; then, with ``strict``, unusable days fail the job."""
     listing = tables.read_batch_files(spark, tables_dir)
     report = landing.check_run_files(listing, ds)
     wh = _warehouse(spark, warehouse)
     checks.quarantine(wh, listing.where(F.col("path").contains(f"/works/{to_date_value(ds).isoformat()}/")))
+    sinks.replace_run(spark, report, wh.path("batch_checks"), ds, date_col="run_date")
     if strict:
         landing.require_usable(report.collect(), allow_missing=allow_missing)
     return report
@@ -498,7 +503,7 @@ def log_button_selections(spark: SparkSession, tables_dir: str, warehouse: str |
     from worklens.streaming import jobs as streams
     wh = _warehouse(spark, warehouse)
     table, checkpoint = _stream_paths(wh, "user_select")
-    source = streams.file_stream(spark, tables_dir, "bot_actions.parquet",
+    source = streams.file_stream(spark, tables.table_path(tables_dir, "bot_actions"),
                                  tables.read_bot_actions(spark, tables_dir).schema)
     streams.log_button_selections(source, table, wh.path("user_select_quarantine"), checkpoint)
     return spark.read.parquet(table).select("delivery_id", "received_at", "user_id", "answer")
@@ -509,7 +514,7 @@ def selection_counts_by_day(spark: SparkSession, tables_dir: str, warehouse: str
     from worklens.streaming import jobs as streams
     wh = _warehouse(spark, warehouse)
     table, checkpoint = _stream_paths(wh, "selection_counts")
-    source = streams.file_stream(spark, tables_dir, "bot_actions.parquet",
+    source = streams.file_stream(spark, tables.table_path(tables_dir, "bot_actions"),
                                  tables.read_bot_actions(spark, tables_dir).schema)
     streams.selection_counts_by_day(source, table, checkpoint)
     return streams.read_selection_counts(spark, table)
@@ -521,9 +526,9 @@ def stream_current_works(spark: SparkSession, tables_dir: str, warehouse: str |
     from worklens.streaming import jobs as streams
     wh = _warehouse(spark, warehouse)
     table, checkpoint = _stream_paths(wh, "current_works_stream")
-    source = streams.file_stream(spark, tables_dir, "works.parquet", _works(spark, tables_dir).schema)
+    source = streams.file_stream(spark, tables.table_path(tables_dir, "works"), _works(spark, tables_dir).schema)
     streams.stream_current_works(source, table, checkpoint)
-    return upsert.read_merged(spark, table).select("id", "updated_date", "fwci", "cited_by_count")
+    return upsert.read_merged(spark, table, "id", "updated_date").select("id", "updated_date", "fwci", "cited_by_count")
 
 
 def stream_batch_reference_counts(spark: SparkSession, tables_dir: str,
@@ -532,7 +537,7 @@ def stream_batch_reference_counts(spark: SparkSession, tables_dir: str,
     from worklens.streaming import jobs as streams
     wh = _warehouse(spark, warehouse)
     counts, checkpoint = _stream_paths(wh, "run_reference_counts")
-    source = streams.file_stream(spark, tables_dir, "batch_files.parquet",
+    source = streams.file_stream(spark, tables.table_path(tables_dir, "batch_files"),
                                  tables.read_batch_files(spark, tables_dir).schema)
     streams.stream_batch_reference_counts(source, wh.path("landing_file_refs"), counts, checkpoint)
     return spark.read.parquet(counts).select("run_date", "cited_id", "refs")
@@ -558,7 +563,7 @@ def upsert_work_versions(spark: SparkSession, tables_dir: str, cutoff=CUTOFF, st
     step_us = None if step_days is None else int(step_days * 86_400_000_000)
     upsert.merge_increments(spark, _works(spark, tables_dir), wh.path("work_versions"),
                             wh.path("progress/work_versions"), cutoff_us, step_us)
-    return upsert.read_merged(spark, wh.path("work_versions")).select(
+    return upsert.read_merged(spark, wh.path("work_versions"), "id", "updated_date").select(
         "id", "updated_date", "fwci", "cited_by_count", "display_name")
 
 
@@ -573,7 +578,7 @@ def field_trends(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE,
                  date_to=RUN_DATE) -> DataFrame:
     """Works per field on every run date of a range, with the change since the previous one."""
     rows = statistics.field_history(_works(spark, tables_dir), _lookup(spark, tables_dir), date_from, date_to)
-    return serving.field_trends(rows)
+    return serving.field_trends(rows, date_from, date_to)
 
 
 def paged_extraction(spark: SparkSession, ds=RUN_DATE, warehouse: str | None = None,

@@ -31,6 +31,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isFile()
+
+
 def ensure_table(spark: SparkSession, path: str, schema: StructType,
                  partition_by: list[str] | None = None) -> None:
     """Create an empty Parquet table with ``schema`` if ``path`` does not exist."""
@@ -110,7 +115,7 @@ def write_parquet(df: DataFrame, path: str, replace: bool = False) -> None:
 
 
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
-               "nullValue": "", "emptyValue": '""'}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
@@ -120,11 +125,14 @@ def write_csv(df: DataFrame, path: str, replace: bool = False) -> None:
     A single file needs a single writer task: use it for report-sized frames only.
     """
     (df.coalesce(1).write.mode("overwrite" if replace else "errorifexists")
-     .options(**CSV_OPTIONS).csv(path))
+     .options(**CSV_OPTIONS, nullValue="", emptyValue='""').csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+    """Read such a file back. What stands for null here appears in no text, so that an empty
+    field stays null and a quoted empty one stays empty."""
+    return (spark.read.schema(schema)
+            .options(**CSV_OPTIONS, nullValue="\x00null", emptyValue="", multiLine="true").csv(path))
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
@@ -145,10 +153,9 @@ def write_json_arrays(df: DataFrame, folder: str, file_col: str, order_col: str)
     fields = [c for c in df.columns if c not in (file_col,)]
     obj = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
     by_file = Window.partitionBy(file_col).orderBy(order_col)
-    last = Window.partitionBy(file_col)
     pos = F.row_number().over(by_file)
     line = F.concat(F.when(pos == 1, F.lit("[")).otherwise(F.lit(",")), obj,
-                    F.when(pos == F.count("*").over(last), F.lit("]")).otherwise(F.lit("")))
+                    F.when(F.lead(F.lit(1)).over(by_file).isNull(), F.lit("]")).otherwise(F.lit("")))
     staged = f"{folder.rstrip('/')}/_staging-{_unique()}"
     (df.repartition(file_col).select(file_col, order_col, line.alias("value"))
      .sortWithinPartitions(file_col, order_col).drop(order_col)

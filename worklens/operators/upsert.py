@@ -1,97 +1,68 @@
 """Keyed upserts into Parquet tables without a transactional table format.
 
-The table is hash-partitioned into ``buckets`` folders by key. Merging a batch rewrites
-only the buckets the batch touches: stored rows of those buckets and the batch are
-reduced to the newest row per key, materialised once (checkpoint in the shared folder),
-and written back with a dynamic partition overwrite. Keeping the newest row is
-idempotent and order-free, so re-applying a batch or applying batches out of order gives
-the same table.
+A table keeps versions of its rows. Merging a batch appends the newest row of each of the
+batch's keys, and reading keeps the newest row of each key. Nothing stored is rewritten, so
+a crash during a merge loses no rows, a merge costs as much as its batch however large the
+table is, and applying a batch twice or out of order gives the same table. ``compact``
+writes the current rows to a new folder once old versions outweigh them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.operators import sinks
 from worklens.operators.versions import latest_per_id
 
-BUCKET = "_bucket"
 
+def merge_latest(batch: DataFrame, path: str, key: str, order: str,
+                 partition_cols: tuple[str, ...] = ()) -> None:
+    """Merge ``batch`` into the table at ``path``, of which the newest row per ``key`` by
+    ``order`` counts. ``partition_cols`` are columns fixed for a key, such as a landing
+    file's run date; readers that filter on them skip the other folders."""
+    latest_per_id(batch, key, order).write.mode("append").partitionBy(*partition_cols).parquet(path)
 
-def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
+def read_merged(spark: SparkSession, path: str, key: str, order: str, where: Column | None = None) -> DataFrame:
+    """The current row of each key. ``where`` may use the key and the partition columns."""
+    stored = spark.read.parquet(path)
+    return latest_per_id(stored if where is None else stored.where(where), key, order)
 
-def merge_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, order: str,
-                 buckets: int = 64, partition_cols: tuple[str, ...] = ()) -> int:
-    """Merge ``batch`` into the table at ``path`` keeping the newest row per ``key``;
-    returns the number of partitions rewritten.
 
-    ``partition_cols`` are columns fixed for a key (for example a landing file's run
-    date); the table is partitioned by them and the key's hash bucket, and a merge reads
-    and rewrites only the partitions its batch touches. The merge is shuffled once, by
-    partition; the newest-row window is keyed by (partition, key), which that partitioning
-    already satisfies, and every partition is written by one task.
-    """
-    from pyspark import StorageLevel
-
-    from worklens.session import shared_dir
-    shared_dir(spark)
-    parts = [*partition_cols, BUCKET]
-    newest = with_bucket(latest_per_id(batch, key, order), key, buckets).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = newest.select(*parts).distinct().collect()
-        if not touched:
-            return 0
-        rows = newest
-        if sinks.path_exists(spark, path):
-            stored = spark.read.schema(newest.schema).parquet(path)
-            for col in parts:
-                values = sorted({r[col] for r in touched}, key=repr)
-                stored = stored.where(F.col(col).isin(values))
-            wanted = newest.select(*[F.col(c).alias(f"_w{c}") for c in parts]).distinct()
-            stored = stored.join(wanted, [stored[c].eqNullSafe(wanted[f"_w{c}"]) for c in parts], "left_semi")
-            rows = stored.select(*newest.columns).unionByName(newest)
-        by_part = rows.repartition(min(len(touched), 4 * buckets), *[F.col(c) for c in parts])
-        newest_first = Window.partitionBy(*parts, key).orderBy(F.col(order).desc())
-        merged = (by_part.withColumn("_v", F.row_number().over(newest_first))
-                  .where(F.col("_v") == 1).drop("_v"))
-        # Materialised in the shared folder, since the write replaces what it reads.
-        merged = merged.checkpoint()
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(path))
-        return len(touched)
-    finally:
-        newest.unpersist()
-
-
-def read_merged(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+def compact(spark: SparkSession, path: str, target: str, key: str, order: str,
+            partition_cols: tuple[str, ...] = ()) -> None:
+    """Write the current rows of the table at ``path`` to the new folder ``target``."""
+    (read_merged(spark, path, key, order).write.mode("errorifexists").partitionBy(*partition_cols)
+     .parquet(target))
 
 
 def merge_increments(spark: SparkSession, versions: DataFrame, path: str, progress_path: str,
                      cutoff_us: int, step_us: int | None = None, key: str = "id",
-                     order: str = "updated_date", buckets: int = 64) -> int:
+                     order: str = "updated_date") -> int:
     """Merge the versions whose ``order`` timestamp is at most ``cutoff_us`` (microseconds
-    since 1970, UTC) in successive ranges of ``step_us`` (one range when ``None``),
-    recording the highest merged value after each range so a stopped run resumes after
-    it. Returns the number of ranges merged."""
-    micros = F.unix_micros(F.col(order))
+    since 1970, UTC) in successive ranges of ``step_us`` (one range when ``None``).
+
+    After each range, the newest timestamp merged is recorded, and the next run goes on
+    from there: versions that arrive later are merged even if an earlier run's cutoff lay
+    past them. Returns the number of ranges merged."""
+    at = lambda us: F.timestamp_micros(F.lit(us))  # a constant, so the filter reaches the scan
     high = None
     if sinks.path_exists(spark, progress_path):
         high = spark.read.schema("high_us bigint").parquet(progress_path).agg(F.max("high_us")).first()[0]
     if high is None:
-        first = versions.agg(F.min(micros)).first()[0]
+        first = versions.agg(F.min(F.unix_micros(order))).first()[0]
         if first is None:
             return 0
         high = first - 1
     merged = 0
     while high < cutoff_us:
         upper = cutoff_us if step_us is None else min(cutoff_us, high + step_us)
-        part = versions.where((micros > F.lit(high)) & (micros <= F.lit(upper)))
-        merge_latest(spark, part, path, key, order, buckets)
-        spark.createDataFrame([(upper,)], "high_us bigint").write.mode("append").parquet(progress_path)
+        part = versions.where((F.col(order) > at(high)) & (F.col(order) <= at(upper)))
+        newest = part.agg(F.max(F.unix_micros(order))).first()[0]
+        if newest is not None:
+            merge_latest(part, path, key, order)
+            spark.createDataFrame([(newest,)], "high_us bigint").write.mode("append").parquet(progress_path)
         high = upper
         merged += 1
     return merged

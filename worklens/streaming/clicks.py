@@ -47,7 +47,9 @@ def click_date(action_ts, received_at) -> F.Column:
     """UTC day of the click: the action time (decimal seconds since 1970) when it parses,
     else the receipt time."""
     secs = F.col(action_ts).try_cast("decimal(24,6)")
-    from_action = F.date_from_unix_date(F.floor(secs / F.lit(86400)).cast("int"))
+    days = F.floor(secs / F.lit(86400))
+    # Other units than seconds give days past the year 9999: such a time does not parse.
+    from_action = F.date_from_unix_date(F.when(F.abs(days) <= 2_932_896, days).try_cast("int"))
     from_receipt = F.date_from_unix_date(
         F.floor(F.unix_micros(F.col(received_at)) / F.lit(_MICROS_PER_DAY)).cast("int"))
     return F.coalesce(from_action, from_receipt)

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from worklens.operators import upsert
+from worklens.operators import sinks, upsert
 from worklens.sources import landing
 from worklens.streaming import clicks
 
 
-def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: StructType,
-                max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A Parquet table as a stream, whether it is one file or a folder of them."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if sinks.is_file(spark, path):  # a stream reads folders only
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _run(writer, available_now: bool = True):
@@ -64,19 +67,20 @@ def selection_counts_by_day(stream: DataFrame, table: str, checkpoint: str, avai
 
 
 def read_selection_counts(spark: SparkSession, table: str) -> DataFrame:
-    """``(click_date, answer, selections, users)`` from the two count tables."""
+    """``(click_date, answer, selections, users)`` from the two count tables. While one of
+    them is ahead of the other, its new days show a zero for the other's count."""
     deliveries = spark.read.parquet(f"{table}/deliveries")
     users = spark.read.parquet(f"{table}/users")
-    return deliveries.join(users, ["click_date", "answer"]).select(
-        "click_date", "answer", F.col("selections").cast("long"), F.col("users").cast("long"))
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+    return deliveries.join(users, ["click_date", "answer"], "full").select(
+        "click_date", "answer", count("selections"), count("users"))
 
 
-def stream_current_works(stream: DataFrame, table: str, checkpoint: str, buckets: int = 64,
-                         available_now: bool = True):
+def stream_current_works(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Upsert arriving record versions into the current-works table by id; an older version
     arriving late never replaces a newer one."""
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert.merge_latest(batch.sparkSession, batch, table, "id", "updated_date", buckets)
+        upsert.merge_latest(batch, table, "id", "updated_date")
 
     return _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint),
                 available_now)
@@ -99,7 +103,7 @@ def file_reference_counts(files: DataFrame) -> DataFrame:
 
 
 def stream_batch_reference_counts(stream: DataFrame, files_table: str, counts_table: str,
-                                  checkpoint: str, buckets: int = 64, available_now: bool = True):
+                                  checkpoint: str, available_now: bool = True):
     """Keep per-run reference counts over the live landing files. Each micro-batch upserts
     the newest version of its paths into a per-file table (retracting a replaced version's
     counts) and recomputes only the run dates it touched."""
@@ -108,18 +112,16 @@ def stream_batch_reference_counts(stream: DataFrame, files_table: str, counts_ta
     def apply(batch: DataFrame, _batch_id: int) -> None:
         per_file = file_reference_counts(batch)
         # A path's run date is fixed by its folder, so it partitions the per-file table.
-        upsert.merge_latest(spark, per_file, files_table, "path", "modified_at", buckets,
-                            partition_cols=("run_date",))
+        upsert.merge_latest(per_file, files_table, "path", "modified_at", partition_cols=("run_date",))
         runs = [r[0] for r in per_file.select("run_date").distinct().collect() if r[0] is not None]
         if not runs:
             return
-        live = upsert.read_merged(spark, files_table).where(F.col("run_date").isin(runs))
+        live = upsert.read_merged(spark, files_table, "path", "modified_at", F.col("run_date").isin(runs))
         counts = (live.select("run_date", F.inline("counts"))
-                  .groupBy("run_date", "cited_id").agg(F.sum("refs").cast("long").alias("refs"))
-                  .checkpoint())
+                  .groupBy("run_date", "cited_id").agg(F.sum("refs").cast("long").alias("refs")))
         (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_date").parquet(counts_table))
-        present = {r[0] for r in counts.select("run_date").distinct().collect()}
+        present = {r[0] for r in live.where(F.size("counts") > 0).select("run_date").distinct().collect()}
         for run in runs:
             if run not in present:
                 # Every live file of this run is now unreadable or holds no references.
