@@ -39,9 +39,10 @@ def english_stop_words_from_jar() -> list[str]:
     import zipfile
 
     import pyspark
-    jars = sorted(glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar")))
+    homes = [os.path.dirname(pyspark.__file__), os.environ.get("SPARK_HOME", "")]
+    jars = sorted(j for home in homes if home for j in glob.glob(os.path.join(home, "jars", "spark-mllib_*.jar")))
     if not jars:
-        raise FileNotFoundError("Spark ML jar not found next to the pyspark package")
+        raise FileNotFoundError("Spark ML jar found neither next to the pyspark package nor in SPARK_HOME")
     with zipfile.ZipFile(jars[0]) as jar:
         text = jar.read(_STOP_WORDS_RESOURCE).decode("utf-8")
     return [w.strip().lower() for w in text.splitlines() if w.strip()]
