@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
 from worklens.operators import sinks
 from worklens.sources import landing
 
@@ -94,3 +95,21 @@ def test_quarantine_copies_live_versions_only(spark, scratch):
     checks.quarantine(wh, listing(spark, rows))
     got = [(r.path, r.length, r.reason) for r in spark.read.parquet(wh.path("quarantine")).collect()]
     assert got == [(path("2026-12-08"), 20, "malformed")]
+
+
+def test_a_file_is_one_array_and_its_objects_are_works(spark):
+    run = "s3://landing.example/works/2026-12-28/work_2026-12-28_2026-12-28_000-"
+    work = '{"id": "W%d", "fwci": 1.5, "publication_date": "2026-12-28"}'
+    contents = [f"[{work % 1}, 5, null, [1], {work % 2}]", f"[{work % 3}][{work % 4}]", f"[{work % 5}", "[]", " [ ]\n", "5", "{}"]
+    files = spark.createDataFrame([(f"{run}{i:04}.json", c, len(c)) for i, c in enumerate(contents)],
+                                  "path string, content string, length long").withColumn("modified_at", F.current_timestamp())
+    checked = landing.with_file_check(files).orderBy("path").collect()
+    assert [(r["reason"], r["n_works"]) for r in checked] == [
+        (None, 2), ("malformed", None), ("malformed", None), (None, 0), (None, 0), ("malformed", None), ("malformed", None)]
+    assert sorted((r["id"], r["fwci"]) for r in landing.run_works(files, "2026-12-28").collect()) == [("W1", 1.5), ("W2", 1.5)]
+
+
+def test_runs_without_readable_works_have_no_rows(spark, tables_dir):
+    from worklens import jobs
+    assert jobs.load_batch_works(spark, tables_dir, ds="2020-01-01").isEmpty()
+    assert jobs.highlights_backfill(spark, tables_dir, "2020-01-01", "2020-01-02").isEmpty()

@@ -24,7 +24,8 @@ ENGLISH = "en"
 # Characters of " " + lower(trim(title)) + " "; 2- and 3-grams come from Spark ML's NGram.
 # The text is coalesced so the model never sees a null, whatever order the optimizer gives
 # a null-title filter and a filter on the model's output.
-_CHARS_SQL = "SELECT *, split(concat(' ', lower(trim(coalesce(text, ''))), ' '), '') AS _chars FROM __THIS__"
+_CHARS_SQL = (r"SELECT *, split(concat(' ', lower(regexp_replace(coalesce(text, ''), r'^[\s\p{Z}]+|[\s\p{Z}]+$', '')), ' '), '')"
+              " AS _chars FROM __THIS__")
 _GRAMS_SQL = "SELECT *, concat(_chars, _bigrams, _trigrams) AS _grams FROM __THIS__"
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,7 +47,8 @@ def field_lookup_gaps(current: DataFrame, lookup_rows: DataFrame) -> DataFrame:
 
 def landing_lateness(listing: DataFrame) -> DataFrame:
     """Per run date: works landed for the first time in that run, and how many of them
-    were indexed late (first landed one or more days after their publication day).
+    were indexed late (first landed one or more days after their publication day). The
+    first run is left out: what earlier runs had landed before it is not known.
 
     Every live readable file of every run is parsed; each work's first landing is the
     smallest (run date, publication date) it appears with, found by a map-side combined
@@ -59,7 +60,9 @@ def landing_lateness(listing: DataFrame) -> DataFrame:
     objects = landing.parse_works(files.select("_run", "content"), "_run").where(F.col("id").isNotNull())
     first = objects.groupBy("id").agg(F.min(F.struct("_run", "publication_date")).alias("f"))
     lag = F.datediff(F.col("f._run"), F.col("f.publication_date"))
-    return (first.groupBy(F.col("f._run").alias("run_date"))
+    runs = (first.groupBy(F.col("f._run").alias("run_date"))
             .agg(F.count("*").alias("new_works"), F.count_if(lag >= 1).alias("late_works"),
-                 F.max(lag).alias("max_lag_days"))
-            .select("run_date", "new_works", "late_works", F.col("max_lag_days").cast("int")))
+                 F.max(lag).cast("int").alias("max_lag_days")))
+    # One row per run date by now.
+    number = F.row_number().over(Window.orderBy("run_date"))
+    return runs.withColumn("_number", number).where("_number > 1").drop("_number")

@@ -122,7 +122,8 @@ def statistics_backfill(wh: Warehouse, works: DataFrame, lookup: DataFrame, date
 def corpus_history_run(wh: Warehouse, works: DataFrame, date_from, date_to) -> DataFrame:
     """Backfill the main history for ``date_from..date_to``; stored dates are kept."""
     store_histories(wh, {"meta_main": statistics.corpus_history(works, date_from, date_to)})
-    return wh.read("meta_main")
+    return wh.read("meta_main").where(
+        F.col("execution_date").between(date_literal(date_from), date_literal(date_to)))
 
 
 # ---- recommendations -----------------------------------------------------------------
@@ -189,7 +190,7 @@ def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | No
     spark = wh.spark
     if listing is None:
         extract_recent_works(wh, works, ds)
-        listing = landing.list_landed_files(spark, wh.landing())
+        listing = landing.list_landed_files(spark, f"{wh.landing()}/{to_date_value(ds).isoformat()}")
     report = landing.check_run_files(listing, ds).collect()
     landing.require_usable(report, allow_missing=allow_missing)
     objects = landing.run_works(listing, ds).checkpoint()
@@ -237,12 +238,16 @@ def _has_run(wh: Warehouse, name: str, ds) -> bool:
 
 
 def wait_for_upstream(wh: Warehouse, ds, timeout_s: float = 7200.0, poll_s: float = 60.0) -> None:
-    """Wait until the main history holds ``ds`` and the recommendation run of ``ds`` has
-    finished (its completion mark)."""
+    """Wait until the statistics and the recommendations of ``ds`` are stored.
+
+    The statistics are once the last of their tables has rows. The recommendations are once
+    their run has left its completion mark, or when jobs for single branches have stored
+    rows in all three tables."""
     deadline = time.monotonic() + timeout_s
-    needed = ["meta_main", "progress/recommend"]
     while True:
-        missing = [n for n in needed if not _has_run(wh, n, ds)]
+        missing = [n for n in ("meta_main", list(HISTORY_KEYS)[-1]) if not _has_run(wh, n, ds)]
+        if not _has_run(wh, "progress/recommend", ds):
+            missing += [n for n in ("highlight", "title_keyword", "ref_work") if not _has_run(wh, n, ds)]
         if not missing:
             return
         if time.monotonic() >= deadline:
@@ -273,19 +278,26 @@ def daily_run_all(wh: Warehouse, works: DataFrame, lookup: DataFrame, listing: D
 
 # ---- highlight backfill --------------------------------------------------------------
 
-def highlights_backfill(wh: Warehouse, listing: DataFrame, date_from, date_to) -> DataFrame:
-    """Recompute the highlights of every run date ``date_from..date_to`` and replace each
-    run's stored rows. Finished runs are recorded, so a stopped backfill resumes with the
-    runs not yet written. Returns the stored rows of the range."""
+# Run dates that a backfill computes, writes and records at a time.
+BACKFILL_RUNS = 7
+
+
+def highlights_backfill(wh: Warehouse, listing: DataFrame, date_from, date_to,
+                        recompute: bool = False) -> DataFrame:
+    """Compute the highlights of every run date ``date_from..date_to`` and replace each
+    run's stored rows. Runs are recorded as they are written, a few at a time, so a stopped
+    backfill resumes with the others; ``recompute`` does recorded runs again, for instance
+    after their files were repaired. Returns the stored rows of the range."""
     spark = wh.spark
     lo, hi = to_date_value(date_from), to_date_value(date_to)
     done_path = wh.path("progress/highlight")
     done = set()
-    if wh.has("progress/highlight"):
+    if wh.has("progress/highlight") and not recompute:
         done = {r[0] for r in spark.read.parquet(done_path).collect()}
     todo = [lo + _dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     todo = [d for d in todo if d not in done]
-    if todo:
+    schema = None
+    for todo in [todo[i:i + BACKFILL_RUNS] for i in range(0, len(todo), BACKFILL_RUNS)]:
         run_date = landing.run_folder_date("path")
         files = landing.with_file_check(landing.live_files(
             listing.where(run_date.isin(todo)))).where(F.col("reason").isNull())
@@ -295,7 +307,8 @@ def highlights_backfill(wh: Warehouse, listing: DataFrame, date_from, date_to) -
         by_run = (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                   .partitionBy("execution_date"))
         by_run.parquet(wh.path("highlight"))
-        written = {r[0] for r in spark.read.parquet(wh.path("highlight"))
+        schema = best.schema
+        written = {r[0] for r in spark.read.schema(schema).parquet(wh.path("highlight"))
                    .where(F.col("execution_date").isin(todo)).select("execution_date").distinct().collect()}
         empty = best.limit(0)
         for d in todo:
@@ -303,7 +316,8 @@ def highlights_backfill(wh: Warehouse, listing: DataFrame, date_from, date_to) -
                 sinks.replace_run(spark, empty.withColumn("execution_date", F.lit(d)), wh.path("highlight"), d)
         marks = spark.createDataFrame([(d,) for d in todo], "execution_date date")
         sinks.append_rows(marks, done_path)
-    return (spark.read.parquet(wh.path("highlight"))
+    stored = spark.read.schema(schema) if schema else spark.read
+    return (stored.parquet(wh.path("highlight"))
             .where(F.col("execution_date").between(date_literal(lo), date_literal(hi)))
             .select(*recommend.HIGHLIGHT_COLUMNS))
 

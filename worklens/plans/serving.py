@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklens.functions.columns import link_text, percent_text, thousands
+from worklens.functions.columns import date_literal, link_text, percent_text, thousands
 from worklens.operators import facets
 
 SUMMARY_COLUMNS = ["execution_date", "total", "total_diff", *facets.DOMAIN_OUTPUT,
@@ -94,10 +94,16 @@ def recommendation_digest(feed: DataFrame, period_days: int = 7) -> DataFrame:
         "keyword", "title", "url", link_text("url", "title").alias("link"))
 
 
-def field_trends(field_rows: DataFrame) -> DataFrame:
-    """Per run date and field: the count and its change since the field's previous run
-    date in the rows (0 for its first). Rows are one per (run date, field), so the window
-    per field holds one row per run date."""
-    by_field = Window.partitionBy("field").orderBy("execution_date")
-    change = F.coalesce(F.col("count") - F.lag("count").over(by_field), F.lit(0)).cast("long")
-    return field_rows.select("execution_date", "domain", "field", "count", change.alias("change"))
+def field_trends(field_rows: DataFrame, date_from, date_to) -> DataFrame:
+    """Per run date and field: the count and its change since the day before, from the
+    field's first works on. A field's first works are all new, except on ``date_from``,
+    before which nothing is known; a day without works of the field counts zero."""
+    spine = field_rows.groupBy("domain", "field").agg(F.min("execution_date").alias("_first")).select(
+        "domain", "field", F.explode(F.sequence("_first", date_literal(date_to))).alias("execution_date"))
+    counted = field_rows.select(F.col("field").alias("_field"), F.col("execution_date").alias("_date"), "count")
+    count = F.coalesce(F.col("count"), F.lit(0)).cast("long")
+    full = spine.join(counted, F.col("field").eqNullSafe(F.col("_field"))
+                      & (F.col("execution_date") == F.col("_date")), "left").withColumn("count", count)
+    before = F.coalesce(F.lag("count").over(Window.partitionBy("field").orderBy("execution_date")),
+                        F.when(F.col("execution_date") == date_literal(date_from), F.col("count")), F.lit(0))
+    return full.select("execution_date", "domain", "field", "count", (F.col("count") - before).alias("change"))

@@ -5,4 +5,4 @@ f AS (SELECT w.id AS id, min({'r': run_folder, 'p': w.publication_date}) AS f FR
 SELECT f.r AS run_date, count(*)::BIGINT AS new_works,
        count(*) FILTER (WHERE date_diff('day', f.p, f.r) >= 1)::BIGINT AS late_works,
        CAST(max(date_diff('day', f.p, f.r)) AS INTEGER) AS max_lag_days
-FROM f GROUP BY f.r
+FROM f WHERE f.r > (SELECT min(run_folder) FROM o) GROUP BY f.r

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DateType, DoubleType, StringType, StructField,
                                StructType)
@@ -39,7 +39,7 @@ RAW_WORK_SCHEMA = StructType([
 
 _FILE_NAME = r"work_(\d{4}-\d{2}-\d{2})_(\d{4}-\d{2}-\d{2})_[^/]*\.json$"
 _RUN_FOLDER = r"/works/(\d{4}-\d{2}-\d{2})/"
-# A complete JSON array: starts with '[' and ends with ']' (whitespace around allowed).
+# A JSON array has these around it (white space aside).
 _ARRAY_TEXT = r"^\s*\[[\s\S]*\]\s*$"
 
 
@@ -67,13 +67,27 @@ def live_files(batch_files: DataFrame) -> DataFrame:
             .where(F.col("_v") == 1).drop("_v"))
 
 
+def array_elements(content: Column) -> Column:
+    """The elements of a JSON array as texts; null unless ``content`` is exactly one
+    complete array. As the value of a field, a second array or a cut end is an error."""
+    parsed = F.from_json(F.concat(F.lit('{"elements":'), content, F.lit("}")),
+                         "elements array<string>, damaged string", {"columnNameOfCorruptRecord": "damaged"})
+    return F.when(content.rlike(_ARRAY_TEXT) & parsed["damaged"].isNull(), parsed["elements"])
+
+
+def is_object(element: Column) -> Column:
+    return element.startswith("{")
+
+
 def with_file_check(files: DataFrame) -> DataFrame:
     """Add ``reason`` ('empty', 'malformed' or null for a readable file) and ``n_works``.
 
-    A readable file is one complete JSON array; ``[]`` is readable and holds no works.
+    A readable file is one complete JSON array; ``[]`` is readable and holds no works. Only
+    its objects are works.
     """
-    n = F.json_array_length("content")
-    complete = n.isNotNull() & F.col("content").rlike(_ARRAY_TEXT)
+    elements = array_elements(F.col("content"))
+    n = F.when(elements.isNotNull(), F.size(F.filter(elements, is_object)))
+    complete = n.isNotNull()
     reason = (F.when(F.col("length") == 0, F.lit("empty"))
               .when(~F.coalesce(complete, F.lit(False)), F.lit("malformed")))
     return (files.withColumn("reason", reason)
@@ -90,8 +104,9 @@ def files_of_run(batch_files: DataFrame, ds) -> DataFrame:
 def parse_works(valid_files: DataFrame, *keep: str) -> DataFrame:
     """One row per JSON object of readable files (repeats kept), typed by ``RAW_WORK_SCHEMA``,
     with ``_pos``, the object's position in its file."""
-    parsed = F.from_json("content", ArrayType(RAW_WORK_SCHEMA))
-    return (valid_files.select(*keep, F.posexplode(parsed).alias("_pos", "w"))
+    return (valid_files.select(*keep, F.posexplode(array_elements(F.col("content"))).alias("_pos", "_text"))
+            .where(is_object(F.col("_text")))
+            .select(*keep, "_pos", F.from_json("_text", RAW_WORK_SCHEMA).alias("w"))
             .select(*keep, "_pos", "w.*"))
 
 
