@@ -37,7 +37,7 @@ RULES: dict[str, tuple[float | None, float | None]] = {
     "symbols_per_word": (None, 0.10),
     "stop_words_per_word": (0.04, None),
     "shouted_words_per_word": (None, 0.30),
-    "repeated_lines_per_line": (None, 0.30),
+    "repeated_lines_per_line": (None, 0.50),
     "bullet_lines_per_line": (None, 0.90),
     "cut_lines_per_line": (None, 0.30),
 }
