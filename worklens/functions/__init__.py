@@ -1,29 +1 @@
-"""Column expressions shared by the jobs (all JVM-side, no Python UDFs)."""
-
-from worklens.functions.columns import (
-    date_literal,
-    date_spine,
-    end_of_day_utc,
-    first_author,
-    join_keywords,
-    link_text,
-    percent_text,
-    safe_bool,
-    safe_float,
-    safe_int,
-    safe_name,
-    safe_str,
-    short_id,
-    sum_citations,
-    thousands,
-    truncate_title,
-    utc_date,
-)
-from worklens.functions.text import normalize_title, title_tokens, word_ngrams
-
-__all__ = [
-    "date_literal", "date_spine", "end_of_day_utc", "first_author", "join_keywords",
-    "link_text", "percent_text", "safe_bool", "safe_float", "safe_int", "safe_name",
-    "safe_str", "short_id", "sum_citations", "thousands", "truncate_title", "utc_date",
-    "normalize_title", "title_tokens", "word_ngrams",
-]
+"""Column expressions shared by the jobs."""
