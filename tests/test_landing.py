@@ -113,3 +113,17 @@ def test_runs_without_readable_works_have_no_rows(spark, tables_dir):
     from worklens import jobs
     assert jobs.load_batch_works(spark, tables_dir, ds="2020-01-01").isEmpty()
     assert jobs.highlights_backfill(spark, tables_dir, "2020-01-01", "2020-01-02").isEmpty()
+
+
+def test_versions_of_a_landed_record(spark):
+    from worklens.plans import landed
+    run = lambda day, page, *works: (f"s3://landing.example/works/2026-12-{day}/work_2026-12-{day}_2026-12-01_000-{page:04}.json",
+                                     "[" + ",".join(works) + "]")
+    work = lambda fwci, refs="null": f'{{"id": "W1", "fwci": {fwci}, "referenced_works": {refs}}}'
+    rows = [run("02", 0, work("1.5")), run("03", 0, work('"1.5"', "[]"), '{"id": 5}'), run("05", 0, work("9")),
+            run("05", 1, work("8"), work("2")), run("06", 0, work('"high"'))]
+    files = spark.createDataFrame([(*r, len(r[1])) for r in rows], "path string, content string, length long").withColumn(
+        "modified_at", F.lit("2026-12-28").cast("timestamp"))
+    got = landed.record_history(landed.landed_records(files)).orderBy("version").collect()
+    assert [(r["id"], r["version"], r["first_run"].day, r["last_run"].day, r["fwci"]) for r in got] == [
+        ("W1", 1, 2, 3, 1.5), ("W1", 2, 5, 5, 2.0), ("W1", 3, 6, 6, None)]

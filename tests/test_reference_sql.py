@@ -65,6 +65,7 @@ CASES = [
     ("daily_run_all", "summary_mart", dict(ds=jobs.RUN_DATE, date_from=jobs.RUN_DATE, date_to=jobs.RUN_DATE)),
     ("landing_lateness", "landing_lateness", {}),
     ("field_trends", "field_trends", RUN),
+    ("landed_record_history", "landed_record_history", {}),
     ("statistics_backfill", "corpus_history", RUN),
 ]
 

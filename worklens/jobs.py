@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from worklens.functions.columns import date_literal, to_date_value
 from worklens.operators import language, references, sinks, versions
 from worklens.operators import phrases as ph
-from worklens.plans import checks, recommend, responses, runs, serving, statistics
+from worklens.plans import checks, landed, recommend, responses, runs, serving, statistics
 from worklens.plans.cards import CARD_COLUMNS, random_work, work_card, work_details
 from worklens.session import fresh_dir
 from worklens.sources import facets as facet_source
@@ -574,6 +574,11 @@ def landing_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.landing_lateness(tables.read_batch_files(spark, tables_dir))
 
 
+def landed_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dated versions of every landed work: how its score and record changed between runs."""
+    return landed.record_history(landed.landed_records(tables.read_batch_files(spark, tables_dir)))
+
+
 def field_trends(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE,
                  date_to=RUN_DATE) -> DataFrame:
     """Works per field on every run date of a range, with the change since the previous one."""
