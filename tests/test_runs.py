@@ -15,7 +15,7 @@ def table_rows(spark, root, name):
 def test_daily_run_twice_changes_nothing(spark, tables_dir, scratch):
     first = sorted(map(repr, map(tuple, jobs.daily_run_all(spark, tables_dir, warehouse=scratch).collect())))
     tables = ["meta_main", "meta_daily", "meta_type", "meta_field", "meta_3days_field", "highlight",
-              "title_keyword", "ref_work", "recommendations", "summary", "type_summary"]
+              "title_keyword", "ref_work", "recommendations", "main", "type"]
     before = {t: table_rows(spark, scratch, t) for t in tables}
     second = sorted(map(repr, map(tuple, jobs.daily_run_all(spark, tables_dir, warehouse=scratch).collect())))
     assert first == second
@@ -62,3 +62,16 @@ def test_strict_check_fails_on_unusable_files(spark, tables_dir, scratch):
         jobs.check_batch_files(spark, tables_dir, ds=bad_run, strict=True, allow_missing=True, warehouse=scratch)
     quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
     assert quarantined.where(quarantined.run_date == bad_run).count() >= 1
+
+
+def test_warehouse_setup_creates_only_what_is_missing(spark, scratch):
+    from worklens.operators import sinks
+    from worklens.plans import setup
+    typed = spark.createDataFrame([("a", "X"), (" b, c ", 'Y "z"'), ("a", "Z"), (None, "Q")], "field string, domain string")
+    sinks.write_csv(typed.coalesce(1), f"{scratch}/typed.csv")
+    wh = Warehouse(spark, f"{scratch}/wh")
+    first = setup.set_up_warehouse(wh, f"{scratch}/typed.csv").collect()
+    counts = {r["table_name"]: r["n_rows"] for r in first}
+    assert len(counts) == 13 and {n for n, c in counts.items() if c} == {"field_lookup"}
+    assert sorted(map(tuple, wh.read("field_lookup").collect())) == [(" b, c ", 'Y "z"'), ("a", "Z")]
+    assert sorted(setup.set_up_warehouse(wh, f"{scratch}/typed.csv").collect()) == sorted(first)

@@ -209,16 +209,16 @@ def summary_mart(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE,
                  warehouse: str | None = None) -> DataFrame:
     """Rebuild the bot's summary table for a range of run dates (full replacement)."""
     wh = _warehouse(spark, warehouse)
-    sinks.full_refresh(summary_mart_rows(spark, tables_dir, date_from, date_to), wh.path("summary"))
-    return wh.read("summary").select(*serving.SUMMARY_COLUMNS)
+    sinks.full_refresh(summary_mart_rows(spark, tables_dir, date_from, date_to), wh.path("main"))
+    return wh.read("main").select(*serving.SUMMARY_COLUMNS)
 
 
 def type_mart(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE, date_to=RUN_DATE,
               warehouse: str | None = None) -> DataFrame:
     """Rebuild the bot's type table for a range of run dates (full replacement)."""
     wh = _warehouse(spark, warehouse)
-    sinks.full_refresh(type_mart_rows(spark, tables_dir, date_from, date_to), wh.path("type_summary"))
-    return wh.read("type_summary").select(*serving.TYPE_MART_COLUMNS)
+    sinks.full_refresh(type_mart_rows(spark, tables_dir, date_from, date_to), wh.path("type"))
+    return wh.read("type").select(*serving.TYPE_MART_COLUMNS)
 
 
 def highlights(spark: SparkSession, tables_dir: str, ds=RUN_DATE, warehouse: str | None = None) -> DataFrame:
@@ -502,7 +502,7 @@ def log_button_selections(spark: SparkSession, tables_dir: str, warehouse: str |
     """Stream click payloads into the selections log (and the rest into quarantine)."""
     from worklens.streaming import jobs as streams
     wh = _warehouse(spark, warehouse)
-    table, checkpoint = _stream_paths(wh, "user_select")
+    table, checkpoint = _stream_paths(wh, "selections")
     source = streams.file_stream(spark, tables.table_path(tables_dir, "bot_actions"),
                                  tables.read_bot_actions(spark, tables_dir).schema)
     streams.log_button_selections(source, table, wh.path("user_select_quarantine"), checkpoint)

@@ -234,7 +234,9 @@ class UpstreamNotReady(TimeoutError):
 def _has_run(wh: Warehouse, name: str, ds) -> bool:
     if not wh.has(name):
         return False
-    return bool(wh.read(name).where(F.col("execution_date") == date_literal(ds)).limit(1).count())
+    # With the one column's type, since a declared table may have no rows to read it from.
+    dates = wh.spark.read.schema("execution_date date").parquet(wh.path(name))
+    return not dates.where(F.col("execution_date") == date_literal(ds)).isEmpty()
 
 
 def wait_for_upstream(wh: Warehouse, ds, timeout_s: float = 7200.0, poll_s: float = 60.0) -> None:
@@ -260,11 +262,11 @@ def serving_refresh_run(wh: Warehouse, ds, timeout_s: float = 7200.0, poll_s: fl
     wait_for_upstream(wh, ds, timeout_s, poll_s)
     spark = wh.spark
     summary = serving.summary_mart(wh.read("meta_main"), wh.read("meta_3days_field"))
-    sinks.full_refresh(summary, wh.path("summary"))
+    sinks.full_refresh(summary, wh.path("main"))
     types = serving.type_mart(wh.read("meta_type"))
-    sinks.full_refresh(types, wh.path("type_summary"))
+    sinks.full_refresh(types, wh.path("type"))
     sinks.replace_run(spark, stored_feed(wh, ds), wh.path("recommendations"), ds)
-    return wh.read("summary")
+    return wh.read("main")
 
 
 def daily_run_all(wh: Warehouse, works: DataFrame, lookup: DataFrame, listing: DataFrame | None, ds,

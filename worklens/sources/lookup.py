@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from worklens.operators.sinks import read_csv
 from worklens.sources.tables import table_path
 
 LOOKUP_SCHEMA = StructType([
@@ -33,7 +34,7 @@ def read_lookup_csv_rows(spark: SparkSession, path: str) -> DataFrame:
     The lookup is a small hand-typed file read as one split, so the generated id follows
     the file's row order.
     """
-    return (spark.read.csv(path, header=True, schema=LOOKUP_SCHEMA)
+    return (read_csv(spark, path, LOOKUP_SCHEMA)
             .select("field", "domain",
                     F.col("_metadata.file_path").alias("_file"),
                     F.monotonically_increasing_id().alias("_row")))
