@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import time
 
 import pytest
 import zstandard
@@ -69,6 +70,25 @@ def test_main_text_is_the_whole_article_alone(part):
     assert html_text.main_text(PAGE % part) == TEXT
 
 
+@pytest.mark.parametrize("html, text", [  # damaged on purpose
+    ("<p>One</p><![odd[ x ]]><p>Two</p>", "One\nTwo"),
+    ("<![ x", ""),
+    ("<![CDATA[a > b]]><p>One</p>", "One"),
+    ("<p>One</p><!-- never closed <p>Two</p>", "One"),
+    ("<p>1 < 2</p><a href='x>link</a><p>Two</p>", "1 < 2\nlink\nTwo"),
+    ("<p>One</p><p>Two <b", "One\nTwo"),
+])
+def test_damaged_markup(html, text):
+    assert html_text.main_text(html) == text
+
+
+@pytest.mark.parametrize("html", ["<div>text here ", "<font>text <br>", "<a ", "<!--", "<", "</x><div>"])
+def test_long_damaged_pages_take_linear_time(html):
+    started = time.monotonic()
+    html_text.main_text(html * 20_000)
+    assert time.monotonic() - started < 10
+
+
 def test_odd_pages(spark):
     texts = ["", "no markup at all", "<p>never closed", "<div></div>", "</p></div><<a <b>", "<nav>only a menu</nav>"]
     assert [html_text.main_text(t) for t in texts][:4] == ["", "no markup at all", "never closed", ""]

@@ -42,38 +42,70 @@ SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
 class Blocks(HTMLParser):
-    """Collects (path, text, tags) of each block; ``path`` has the elements around it."""
+    """Collects (element, text, tags) of each block, in page order. Elements are numbered as
+    they open, so those inside an element follow it without a gap."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
+        self.names, self.parents, self.articles = [""], [0], [0]  # by element; 0 is the page
         self.open: list[tuple[str, int]] = [("", 0)]
+        self.open_names: Counter[str] = Counter()
         self.hidden = 0  # the depth at which a hidden part began
-        self.count = 0
         self.parts: list[str] = []
         self.tags = 0
-        self.blocks: list[tuple[tuple[tuple[str, int], ...], str, int]] = []
+        self.blocks: list[tuple[int, str, int]] = []
+
+    def read_page(self, html: str) -> None:
+        """Parse a whole page. A tag whose quote is never closed ends at its next ``>``; any
+        other markup that the page breaks off in is left out."""
+        self.feed(html)
+        while self.rawdata.startswith("<") and len(self.rawdata) > 1:
+            is_tag = self.rawdata[1].isalpha() and not self.cdata_elem
+            rest = self.rawdata.partition(">")[2] if is_tag else ""
+            self.rawdata = ""
+            self.feed(rest)
+        self.close()
+        self.end_block()
+
+    def parse_html_declaration(self, i: int) -> int:
+        """Skip a declaration or marked section, of any kind."""
+        if self.rawdata.startswith("<![CDATA[", i) and (end := self.rawdata.find("]]>", i)) > 0:
+            return end + 3
+        return self.rawdata.find(">", i) + 1 or -1
 
     def end_block(self) -> None:
         if self.parts:
             if text := " ".join("".join(self.parts).split()):
-                self.blocks.append((tuple(e for e in self.open if e[0] not in INLINE), text, self.tags))
+                self.blocks.append((self.open[-1][1], text, self.tags))
                 self.tags = 0
             self.parts = []
 
     def is_beside(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
         if tag in HIDDEN:
             return True
-        if tag in ("html", "body") or tag in ARTICLE and not any(e[0] in ARTICLE for e in self.open):
+        in_article = self.articles[self.open[-1][1]] > 0
+        if tag in ("html", "body") or tag in ARTICLE and not in_article:
             return False
         if tag == "header":
-            return not any(e[0] in ARTICLE for e in self.open)
+            return not in_article
         return any(k == "hidden" or k in ("class", "id", "role") and v and BESIDE.search(v.lower())
                    for k, v in attributes)
 
+    def open_element(self, tag: str) -> None:
+        element = self.open[-1][1]
+        if tag not in INLINE and not self.hidden:
+            article = self.articles[element]
+            self.parents.append(element)
+            element = len(self.names)
+            self.names.append(tag)
+            self.articles.append(article or (element if tag in ARTICLE else 0))
+        self.open.append((tag, element))
+        self.open_names[tag] += 1
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self.hidden:
             if tag not in VOID:
-                self.open.append((tag, 0))
+                self.open_element(tag)
             return
         self.tags += 1
         if tag not in INLINE:
@@ -84,23 +116,21 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        self.count += 1
         if self.is_beside(tag, attributes):
             self.end_block()
             self.hidden = len(self.open)
-        self.open.append((tag, self.count))
+        self.open_element(tag)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
 
-    def close_page(self) -> None:
-        self.close()
-        self.end_block()
-
     def close_element(self, tag: str, until: tuple[str, ...] = ()) -> None:
+        if not self.open_names[tag]:
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             name = self.open[depth][0]
             if name == tag:
+                self.open_names.subtract(e[0] for e in self.open[depth:])
                 del self.open[depth:]
                 if self.hidden and depth <= self.hidden:
                     self.hidden = 0
@@ -119,6 +149,14 @@ class Blocks(HTMLParser):
         if not self.hidden:
             self.parts.append(data)
 
+    def ends(self) -> list[int]:
+        """The last element inside each element."""
+        last = list(range(len(self.names)))
+        for element in reversed(last[1:]):
+            parent = self.parents[element]
+            last[parent] = max(last[parent], last[element])
+        return last
+
 
 def dense(ratios: np.ndarray) -> np.ndarray:
     """Which blocks belong to the dense one of two clusters, after smoothing."""
@@ -136,28 +174,27 @@ def dense(ratios: np.ndarray) -> np.ndarray:
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in order, one a line."""
     parser = Blocks()
-    parser.feed(html)
-    parser.close_page()
+    parser.read_page(html)
     blocks = parser.blocks
     if not blocks:
         return ""
     chosen = dense(np.array([len(text) / (tags + 1) for _, text, tags in blocks]))
-    paths = [path for (path, _, _), is_dense in zip(blocks, chosen) if is_dense]
     # An article that holds most of the dense text is the main text. Else it is the
     # smallest part with all of it.
-    held: Counter[tuple] = Counter()
-    for (path, text, _), is_dense in zip(blocks, chosen):
+    held: Counter[int] = Counter()
+    for (element, text, _), is_dense in zip(blocks, chosen):
         if is_dense:
-            held[next((path[: i + 1] for i, e in enumerate(path) if e[0] in ARTICLE), ())] += len(text)
+            held[parser.articles[element]] += len(text)
+    last = parser.ends()
     around, size = held.most_common(1)[0]
     if not around or 2 * size < held.total():
-        depth = 0
-        while all(len(p) > depth and p[depth] == paths[0][depth] for p in paths):
-            depth += 1
-        around = paths[0][:depth]
-        if len(around) > 1 and around[-1][0] in SINGLE:
-            around = around[:-1]
-    return "\n".join(text for path, text, _ in blocks if path[: len(around)] == around)
+        elements = [element for (element, _, _), is_dense in zip(blocks, chosen) if is_dense]
+        around, end = min(elements), max(elements)
+        while last[around] < end:
+            around = parser.parents[around]
+        if parser.names[around] in SINGLE:
+            around = parser.parents[around]
+    return "\n".join(text for element, text, _ in blocks if around <= element <= last[around])
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:
