@@ -11,7 +11,7 @@ keeps its own lines. Empty tables give empty results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.llm.common import HOT_SHARE, SPACES, ascii_lower, keep
@@ -92,6 +92,17 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         F.map_from_entries(F.collect_list(F.struct("word", F.bitwise_not("dropped")))).alias("kept"))
 
 
+def dense_bitmap(kept: Column) -> Column:
+    """A bitmap's words in a row, up to the last one it holds: an array is read in one step
+    at any place, a map is searched from its start."""
+    words = F.array_sort(F.map_entries(kept))
+    before = F.concat(F.array(F.lit(-1).cast("long")), F.transform(words, lambda w: w["key"]))
+    full = lambda n: F.array_repeat(F.lit(-1).cast("long"), n.cast("int"))
+    filled = F.zip_with(words, F.slice(before, F.lit(1), F.size(words)), lambda w, last: F.concat(
+        full(w["key"] - last - 1), F.array(w["value"])))
+    return F.flatten(filled)
+
+
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         min_chars: int = 10) -> DataFrame:
     """``docs`` with the lines that ``keep_bitmaps`` marks removed from the text, and the
@@ -105,9 +116,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             .withColumn("_doc", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID)))
             .withColumn("_version", F.xxhash64(text_col)))
     # The bitmaps are a few bytes a document: they make the hash table, the texts stream.
-    joined = rows.join(marks.hint("shuffle_hash"), ["_doc", "_version"], "left")
+    joined = (rows.join(marks.hint("shuffle_hash"), ["_doc", "_version"], "left")
+              .withColumn("_kept", dense_bitmap(F.col("_kept"))))
     lines = F.split(text_col, "\n")
-    bits = lambda i: F.coalesce(F.col("_kept")[F.floor(i / WORD)], F.lit(-1).cast("long"))
+    bits = lambda i: F.coalesce(F.get("_kept", F.floor(i / WORD).cast("int")), F.lit(-1).cast("long"))
     kept = F.filter(lines, lambda line, i: F.getbit(bits(i), i % WORD) == 1)
     return (joined
             .withColumn("_n_lines", F.size(lines).cast("long"))
