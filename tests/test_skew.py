@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from worklens.operators import phrases as ph
 from worklens.plans import recommend, statistics
 
@@ -51,3 +53,14 @@ def test_phrase_in_a_third_of_titles(spark):
     df = spark.createDataFrame(titles, "title string").repartition(16)
     scores = {r.phrase: r.df for r in ph.phrase_scores(df, "title", []).collect()}
     assert scores["graph neural"] == 1000 and scores["graph neural networks"] == 1000
+
+
+def test_rows_of_a_hot_phrase_stay_in_many_tasks(spark):
+    rows = [(i, "neural networks") for i in range(4000)] + [(i, f"phrase {i % 900}") for i in range(4000)]
+    pairs = spark.createDataFrame(rows, "tid long, phrase string").repartition(8, "tid")
+    counted = ph.with_document_counts(pairs, pairs.groupBy("phrase").agg(F.count("*").alias("df")))
+    counted = counted.withColumn("task", F.spark_partition_id())
+    got = counted.groupBy("phrase").agg(F.count("*").alias("n"), F.min("df").alias("low"), F.max("df").alias("high"),
+                                        F.countDistinct("task").alias("tasks")).collect()
+    assert len(got) == 901 and all(r.n == r.low == r.high for r in got)
+    assert {r.phrase: r.tasks for r in got}["neural networks"] == 8

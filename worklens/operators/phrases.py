@@ -65,6 +65,26 @@ def with_phrases(titles: DataFrame, title_col: str, stop_words: Iterable[str]) -
             .withColumn("phrases", word_ngrams("_tokens")).drop("_tokens"))
 
 
+# Phrases that hold more than one (title, phrase) row in HOT_SHARE are hot; so there are fewer
+# than HOT_SHARE of them. Phrases in fewer than HOT_TITLES titles never are.
+HOT_SHARE = 1000
+HOT_TITLES = 500
+
+
+def with_document_counts(title_phrases: DataFrame, doc_freq: DataFrame) -> DataFrame:
+    """Add ``df`` from ``doc_freq`` to the (title, phrase) rows that it counts.
+
+    The rows of hot phrases stay where they are: their counts, fewer than ``HOT_SHARE``,
+    are sent to every task. The others are joined by phrase, so no task gets more than a
+    small share of all rows for one phrase.
+    """
+    total = doc_freq.select(F.coalesce(F.sum("df"), F.lit(0))).scalar()
+    is_hot = (F.col("df") * HOT_SHARE > total) & (F.col("df") >= HOT_TITLES)
+    hot = F.broadcast(doc_freq.where(is_hot))
+    rest = title_phrases.join(hot, "phrase", "left_anti").join(doc_freq.where(~is_hot), "phrase")
+    return title_phrases.join(hot, "phrase").unionByName(rest)
+
+
 def phrase_scores(titles: DataFrame, title_col: str, stop_words: Iterable[str],
                   min_df: int = 2, max_df: float = 0.5,
                   key_cols: tuple[str, ...] = ("path", "_pos")) -> DataFrame:
@@ -73,9 +93,8 @@ def phrase_scores(titles: DataFrame, title_col: str, stop_words: Iterable[str],
     Each title is one row; repeated titles count separately. Rows are identified by
     ``key_cols`` when ``titles`` has them (a deterministic key lets Spark reuse the shared
     part of the plan), else by a generated id. The plan is
-    explode -> per-title counts -> per-phrase document counts (map-side combined) -> join
-    back on phrase (adaptive skew handling splits a very common phrase) -> per-title norm
-    -> per-phrase sum.
+    explode -> per-title counts -> per-phrase document counts (map-side combined) -> document
+    counts back to the titles -> per-title norm -> per-phrase sum.
     """
     texts = titles.where(F.col(title_col).isNotNull())
     n_titles = texts.select(F.count("*").cast("double")).scalar()
@@ -86,10 +105,10 @@ def phrase_scores(titles: DataFrame, title_col: str, stop_words: Iterable[str],
     tagged = with_phrases(keyed, title_col, stop_words)
     tf = (tagged.select("tid", F.explode("phrases").alias("phrase"))
           .groupBy("tid", "phrase").agg(F.count("*").alias("tf")))
-    doc_freq = (tf.groupBy("phrase").agg(F.count("*").alias("df"))
-                .where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * n_titles)))
+    counted = with_document_counts(tf, tf.groupBy("phrase").agg(F.count("*").alias("df")))
+    kept = counted.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df) * n_titles))
     idf = F.log((F.lit(1.0) + n_titles) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    weighted = tf.join(doc_freq, "phrase").withColumn("w", F.col("tf") * idf)
+    weighted = kept.withColumn("w", F.col("tf") * idf)
     # A title's phrases are bounded by its length, so the per-title window stays small.
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("tid")))
     return (weighted.withColumn("unit", F.col("w") / norm)
