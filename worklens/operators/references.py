@@ -36,23 +36,27 @@ def resolves_flag(ids: DataFrame, works: DataFrame, id_col: str = "cited_id") ->
 # Frequent-items sketch size: its counts are within 3.5 / size of all references
 # (5.3e-5 for 65536), and at most 1 / support ids can reach the support.
 SKETCH_ITEMS = 65536
+MERGE_GROUPS = 256
 
 
 def heavy_hitters(works: DataFrame, support: float = 0.001, sketch_items: int = SKETCH_ITEMS) -> DataFrame:
     """Ids cited at least ``support`` of all references, with estimated counts, in one pass.
 
-    One global aggregation computes the total ``R`` and a frequent-items sketch of the cited
-    ids; tasks build partial sketches that merge in the final step, so the data is read
-    once and no per-id shuffle happens. With error ``e = 3.5 / sketch_items``, every id
-    with ``c >= support * R`` has an estimate of at least ``(support - e) * R`` and is kept;
-    a kept id has ``c >= (support - 2e) * R``.
+    Tasks build partial counts and frequent-items sketches of the cited ids. These merge in
+    ``MERGE_GROUPS`` groups first and then in one step, so the data is read once, no per-id
+    shuffle happens and no task merges the sketches of all others. With error
+    ``e = 3.5 / sketch_items``, every id with ``c >= support * R``, of ``R`` references, has an
+    estimate of at least ``(support - e) * R`` and is kept; a kept id has
+    ``c >= (support - 2e) * R``.
     """
     slack = 3.5 / sketch_items
     top = max(1, int(1.0 / support))
-    refs = cited_ids(works)
-    summary = refs.agg(F.count("*").alias("_total"),
-                       F.expr(f"approx_top_k(cited_id, {top}, {sketch_items})").alias("_top"))
-    items = summary.select("_total", F.inline("_top"))
+    groups = (cited_ids(works).groupBy(F.spark_partition_id() % MERGE_GROUPS)
+              .agg(F.count("*").alias("total"),
+                   F.expr(f"approx_top_k_accumulate(cited_id, {sketch_items})").alias("sketch")))
+    summary = groups.agg(F.sum("total").alias("_total"),
+                         F.expr(f"approx_top_k_combine(sketch, {sketch_items})").alias("_sketch"))
+    items = summary.select("_total", F.inline(F.expr(f"approx_top_k_estimate(_sketch, {top})")))
     return items.where(F.col("count") >= F.lit(support - slack) * F.col("_total")).select(
         F.col("item").alias("cited_id"), F.col("count").cast("long").alias("est_refs"))
 
