@@ -142,23 +142,18 @@ def extract_recent_works(wh: Warehouse, works: DataFrame, ds, days: int = 7) ->
     return rows.select(date_literal(ds).alias("run_date"), *rows.columns)
 
 
-def input_fingerprint(spark: SparkSession, df: DataFrame) -> str:
-    """Digest of the files a scan reads (path, size and modification time of each)."""
-    import hashlib
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for name in sorted(df.inputFiles()):
-        path = jvm.org.apache.hadoop.fs.Path(name)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{name}|{status.getLen()}|{status.getModificationTime()}")
-    return hashlib.sha256("\n".join(parts).encode()).hexdigest()[:20]
+def input_fingerprint(table: DataFrame) -> str:
+    """Digest of the files of a stored table (path, size and modification time of each).
+    Spark compares them where it reads them, without the table's columns."""
+    file = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = table.select(F.xxhash64(*file).alias("file")).distinct()
+    return files.agg(F.concat_ws("-", F.count("*"), F.lower(F.hex(F.bit_xor("file"))))).first()[0]
 
 
 def title_model_path(spark: SparkSession, works: DataFrame) -> str:
     """Where the title model fitted on this corpus export is stored (shared folder)."""
     from worklens.session import shared_dir
-    return f"{shared_dir(spark)}/models/title_language-{input_fingerprint(spark, works)}"
+    return f"{shared_dir(spark)}/models/title_language-{input_fingerprint(works)}"
 
 
 def title_model(wh: Warehouse, works: DataFrame, refit: bool = False):
