@@ -70,6 +70,16 @@ def test_main_text_is_the_whole_article_alone(part):
     assert html_text.main_text(PAGE % part) == TEXT
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>T</title><meta charset=utf-8><noscript><img src=x></noscript><body>",
+    "<html><head><title>T</title><style>p{}</style><div>",
+    "<head><title>T</title>",
+    "<head><script src=x /><body>",
+])
+def test_pages_may_leave_out_the_end_of_their_head(start):
+    assert html_text.main_text(f"{start}One text.<p>Another text.</p>") == "One text.\nAnother text."
+
+
 @pytest.mark.parametrize("html, text", [  # damaged on purpose
     ("<p>One</p><![odd[ x ]]><p>Two</p>", "One\nTwo"),
     ("<![ x", ""),

@@ -30,6 +30,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 HIDDEN = frozenset("script style template noscript head title nav footer aside form button select textarea "
                    "option iframe object svg canvas audio video dialog".split())
 ARTICLE = frozenset(("article", "main"))
+# Elements that can stand in a page's head. Any other one ends it, as does text.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 # Elements that hold one block of a longer text.
 SINGLE = frozenset("p h1 h2 h3 h4 li pre blockquote td dd".split())
 # Words in a class, id or role that name parts beside the main text.
@@ -102,7 +104,13 @@ class Blocks(HTMLParser):
         self.open.append((tag, element))
         self.open_names[tag] += 1
 
+    def in_head(self) -> bool:
+        """Whether the page's head is open, with no element open in it."""
+        return self.hidden > 0 and self.open[-1][0] == "head" and self.hidden == len(self.open) - 1
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if self.hidden and (tag == "body" or tag not in IN_HEAD and self.in_head()):
+            self.close_element("head")
         if self.hidden:
             if tag not in VOID:
                 self.open_element(tag)
@@ -146,6 +154,8 @@ class Blocks(HTMLParser):
         self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.in_head() and data.strip():
+            self.close_element("head")
         if not self.hidden:
             self.parts.append(data)
 
