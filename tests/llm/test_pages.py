@@ -70,6 +70,20 @@ def test_main_text_is_the_whole_article_alone(part):
     assert html_text.main_text(PAGE % part) == TEXT
 
 
+@pytest.mark.parametrize("part", [
+    f"<div class='content-sidebar-wrap'><article>{BODY}</article><div class=sidebar><p>Other stories</p></div></div>",
+    f"<div class='content-sidebar-wrap'><div>{BODY}</div><div class=sidebar><p>Other stories</p></div></div>",
+    f"<div class=no-sidebar><main>{BODY}</main></div>",
+    f"<form action=/><div id=story>{BODY}</div><div class=search><label>Search</label><input></div></form>",
+    f"<article>{BODY}</article>".replace("<h1>", "<div class=entry-header><h1>").replace("</h1>", "</h1></div>"),
+    f"<div>{BODY}</div>".replace("<h1>", "<div class=entry-header><h1>").replace("</h1>", "</h1></div>"),
+    "<div>" + "".join(f"<div class='box-widget'><p>{line}</p></div>" for line in TEXT.split("\n")) + "</div>",
+    f"<article>{BODY}</article><div id=comments><article class=comment><p>I was there, too.</p></article></div>",
+])
+def test_names_do_not_hide_the_article(part):
+    assert html_text.main_text(PAGE % part) == TEXT
+
+
 @pytest.mark.parametrize("start", [
     "<html><head><title>T</title><meta charset=utf-8><noscript><img src=x></noscript><body>",
     "<html><head><title>T</title><style>p{}</style><div>",

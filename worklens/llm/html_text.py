@@ -1,14 +1,16 @@
 """The main text of web pages, by their density of text.
 
 The standard library's streaming parser turns a page into blocks, the lines of the page as
-a reader sees them. Parts that say what they are, such as menus, adverts and comments, are
-left out at once. Of the rest, each block has a ratio of text to tags; the ratios are
-smoothed over neighbouring blocks and split in two clusters, and the dense cluster shows
-where the content is. The smallest part of the page that holds all of it is the main text,
-with all its blocks, however short.
+a reader sees them. Elements that never hold the main text, such as menus and scripts, are
+left out at once. Each block has a ratio of text to tags; the ratios are smoothed over
+neighbouring blocks and split in two clusters, and the dense cluster shows where the
+content is. Forms and parts with names such as "sidebar" or "comments" are left out unless
+they hold the article or much of the dense text, since layouts use these names for what is
+around the content, too. Of the rest, the smallest part of the page that holds all dense
+text is the main text, with all its blocks, however short.
 
 Defined cases: a null or empty page has empty text, as has one without text outside of
-menus and the like. Broken markup is read as far as it goes. Rows that repeat give equal
+menu elements and the like. Broken markup is read as far as it goes. Rows that repeat give equal
 rows.
 """
 
@@ -27,7 +29,7 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s "
                    "samp small span strike strong sub sup time tt u var wbr br".split())
-HIDDEN = frozenset("script style template noscript head title nav footer aside form button select textarea "
+HIDDEN = frozenset("script style template noscript head title nav footer aside button select textarea "
                    "option iframe object svg canvas audio video dialog".split())
 ARTICLE = frozenset(("article", "main"))
 # Elements that can stand in a page's head. Any other one ends it, as does text.
@@ -36,10 +38,16 @@ IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script st
 SINGLE = frozenset("p h1 h2 h3 h4 li pre blockquote td dd".split())
 # Words in a class, id or role that name parts beside the main text.
 BESIDE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|complementary|footer|contentinfo|masthead|header|"
+    r"(?<![a-z])(?<!no-)(?<!has-)(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|"
+    r"modal|nav|navbar|navigation|menu|breadcrumbs?|sidebar|complementary|footer|contentinfo|masthead|"
+    r"(?<!entry[-_])(?<!post[-_])(?<!article[-_])(?<!story[-_])header|"
     r"comments?|replies|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|"
     r"search|pagination|pager|widget|toolbar)(?![a-z])")
+# Those that name texts of their own, which can be longer than the main text.
+OTHER_TEXTS = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|"
+                         r"comments?|replies|disqus|related|recommended|newsletter|subscribe|signup|login")
+# The share of the dense text from which a part is not beside it.
+MUCH, NEARLY_ALL = 0.5, 0.9
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 
 
@@ -53,6 +61,8 @@ class Blocks(HTMLParser):
         self.open: list[tuple[str, int]] = [("", 0)]
         self.open_names: Counter[str] = Counter()
         self.hidden = 0  # the depth at which a hidden part began
+        self.beside: dict[int, tuple[str, str]] = {}  # elements that may be beside the main text, and why
+        self.tags_before: list[tuple[int, int]] = []  # by depth of those that are open
         self.parts: list[str] = []
         self.tags = 0
         self.blocks: list[tuple[int, str, int]] = []
@@ -82,25 +92,33 @@ class Blocks(HTMLParser):
                 self.tags = 0
             self.parts = []
 
-    def is_beside(self, tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-        if tag in HIDDEN:
-            return True
+    def name_beside(self, tag: str, attributes: list[tuple[str, str | None]]) -> tuple[str, str] | None:
+        """The name that puts an element beside the main text, if any does, and the word in
+        it that says so. Within an article, a header is part of it."""
         in_article = self.articles[self.open[-1][1]] > 0
         if tag in ("html", "body") or tag in ARTICLE and not in_article:
-            return False
-        if tag == "header":
-            return not in_article
-        return any(k == "hidden" or k in ("class", "id", "role") and v and BESIDE.search(v.lower())
-                   for k, v in attributes)
+            return None
+        if tag == "form" or tag == "header" and not in_article:
+            return "", tag
+        if tag != "header":
+            for k, v in attributes:
+                for name in v.lower().split() if v and k in ("class", "id", "role") else ():
+                    found = BESIDE.search(name)
+                    if found and not (in_article and found[1] == "header"):
+                        return name, found[1]
+        return None
 
-    def open_element(self, tag: str) -> None:
+    def open_element(self, tag: str, beside: tuple[str, str] | None = None) -> None:
         element = self.open[-1][1]
-        if tag not in INLINE and not self.hidden:
+        if (tag not in INLINE or beside) and not self.hidden:
             article = self.articles[element]
             self.parents.append(element)
             element = len(self.names)
             self.names.append(tag)
             self.articles.append(article or (element if tag in ARTICLE else 0))
+            if beside:
+                self.beside[element] = beside
+                self.tags_before.append((len(self.open), self.tags))
         self.open.append((tag, element))
         self.open_names[tag] += 1
 
@@ -124,10 +142,15 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        if self.is_beside(tag, attributes):
+        if tag in HIDDEN or tag not in ("html", "body") and any(k == "hidden" for k, _ in attributes):
             self.end_block()
             self.hidden = len(self.open)
-        self.open_element(tag)
+            self.open_element(tag)
+            return
+        beside = self.name_beside(tag, attributes)
+        if beside:
+            self.end_block()
+        self.open_element(tag, beside)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -140,6 +163,8 @@ class Blocks(HTMLParser):
             if name == tag:
                 self.open_names.subtract(e[0] for e in self.open[depth:])
                 del self.open[depth:]
+                while self.tags_before and self.tags_before[-1][0] >= depth:
+                    self.tags = self.tags_before.pop()[1]
                 if self.hidden and depth <= self.hidden:
                     self.hidden = 0
                 return
@@ -149,7 +174,7 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if not self.hidden:
             self.tags += 1
-            if tag not in INLINE:
+            if tag not in INLINE or tag == self.names[self.open[-1][1]]:
                 self.end_block()
         self.close_element(tag)
 
@@ -168,8 +193,9 @@ class Blocks(HTMLParser):
         return last
 
 
-def dense(ratios: np.ndarray) -> np.ndarray:
+def dense(blocks: list[tuple[int, str, int]]) -> np.ndarray:
     """Which blocks belong to the dense one of two clusters, after smoothing."""
+    ratios = np.array([len(text) / (tags + 1) for _, text, tags in blocks])
     weight = np.convolve(np.ones(len(ratios)), SMOOTHING, "full")[2:-2]
     smooth = np.convolve(ratios, SMOOTHING, "full")[2:-2] / weight
     cut = smooth.mean()
@@ -181,21 +207,81 @@ def dense(ratios: np.ndarray) -> np.ndarray:
     return smooth >= min(cut, smooth.max())
 
 
+def sums(elements: list[int], sizes: list[int], last: list[int]) -> list[int]:
+    """For each element, the total of the ``sizes`` inside it."""
+    before = np.append(0, np.bincount(elements, sizes, len(last)).cumsum())
+    return (before[np.array(last) + 1] - before[:-1]).astype(int).tolist()
+
+
+def without_beside(parser: Blocks, last: list[int]) -> list[tuple[int, str, int]]:
+    """The blocks that are not in a part beside the main text.
+
+    A part stays if it holds one of the page's larger articles, or much of the dense text:
+    of the largest article's if it is in there, else of the page's. Parts with the same
+    name, such as the boxes that some layouts put each paragraph in, also stay if together
+    they hold as much.
+    """
+    blocks = parser.blocks
+    if not parser.beside or not blocks:
+        return blocks
+    elements, lengths = [e for e, _, _ in blocks], [len(text) for _, text, _ in blocks]
+    size = sums(elements, (dense(blocks) * lengths).tolist(), last)
+    articles: Counter[int] = Counter()
+    for element, length in zip(elements, lengths):
+        articles[parser.articles[element]] += length
+    del articles[0]
+    largest, most = articles.most_common(1)[0] if articles else (0, 0)
+    large = [a for a, length in articles.items() if 2 * length >= most]
+    holds_article = sums(large, [1] * len(large), last) if large else [0] * len(last)
+
+    def is_much(length: int, word: str, inside: bool) -> bool:
+        is_other = OTHER_TEXTS.fullmatch(word) is not None
+        if not inside:
+            return not is_other and length > NEARLY_ALL * size[0]
+        return length > (NEARLY_ALL if is_other else MUCH) * size[largest]
+
+    # Outermost parts by name, but for those that stay around others of their name and for
+    # forms and headers, which have none.
+    alike: dict[tuple[str, str, bool], list[int]] = {}
+    stay, following = set(), {}
+    for element, (name, word) in reversed(parser.beside.items()):
+        inside = largest <= element <= last[largest]
+        around = following.get(name, len(last)) <= last[element]
+        following[name] = element
+        if holds_article[element] and element not in articles or is_much(size[element], word, inside):
+            stay.add(element)
+            if around or not name:
+                continue
+        found = alike.setdefault((name, word, inside), [])
+        while found and found[-1] <= last[element]:
+            found.pop()
+        found.append(element)
+    ends = np.zeros(len(last) + 1, int)
+    for (_, word, inside), found in alike.items():
+        if not is_much(sum(size[e] for e in found), word, inside):
+            for element in found:
+                if element not in stay:
+                    ends[element] += 1
+                    ends[last[element] + 1] -= 1
+    is_gone = ends.cumsum() > 0
+    return [block for block in blocks if not is_gone[block[0]]]
+
+
 def main_text(html: str) -> str:
     """The main text of a page: its blocks in order, one a line."""
     parser = Blocks()
     parser.read_page(html)
-    blocks = parser.blocks
+    last = parser.ends()
+    blocks = without_beside(parser, last)
     if not blocks:
         return ""
-    chosen = dense(np.array([len(text) / (tags + 1) for _, text, tags in blocks]))
+    chosen = dense(blocks)
     # An article that holds most of the dense text is the main text. Else it is the
     # smallest part with all of it.
     held: Counter[int] = Counter()
     for (element, text, _), is_dense in zip(blocks, chosen):
         if is_dense:
             held[parser.articles[element]] += len(text)
-    last = parser.ends()
     around, size = held.most_common(1)[0]
     if not around or 2 * size < held.total():
         elements = [element for (element, _, _), is_dense in zip(blocks, chosen) if is_dense]
