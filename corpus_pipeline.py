@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences."""
-    return packing.pack_documents(docs, jobs.default_tokenizer(), jobs.SEQUENCE_TOKENS, with_ids=True)
+    """Tokenise the documents and place them in training sequences, copies apart."""
+    return packing.pack_documents(docs, jobs.default_tokenizer(), jobs.SEQUENCE_TOKENS, with_ids=True, stored=True)
 
 
 STAGES = [

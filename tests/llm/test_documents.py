@@ -200,6 +200,25 @@ def test_the_fullest_open_sequence_closes_first():
     assert bins.place(2) == (2, 8)
 
 
+def test_copies_go_to_different_sequences(spark, scratch, tokenizer_path):
+    rows = [(i, "river stone " * (i + 1)) for i in range(20)] * 4
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/copies")
+    docs = spark.read.parquet(f"{scratch}/copies")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for stored in (False, True):
+            packed = packing.pack_documents(docs, tokenizer_path, 2048, stored=stored).collect()
+            assert len(packed) == len({(p["sequence_id"], p["doc_id"]) for p in packed}) == 80
+        assert len({(p["sequence_id"] >> 40, p["doc_id"]) for p in packed}) > 40  # in one task each, 20
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_copies_share_sequences_when_no_others_can_open():
+    bins = packing.OpenSequences(10, limit=2)
+    assert [bins.place(2, key=7)[0] for _ in range(4)] == [0, 1, 1, 1]
+
+
 def test_words_are_tokenised_as_in_their_text(tokenizer_path):
     with open(tokenizer_path, encoding="utf-8") as f:
         words = packing.WordIds(f.read())

@@ -3,7 +3,8 @@
 Documents longer than a sequence are cut into whole sequences and a rest. Pieces are then
 placed one by one, each where it leaves the least space: bounded-space online best fit. A
 fixed number of sequences is open at a time; when a new one is needed beyond that, the
-fullest open one is closed.
+fullest open one is closed. Copies of a document go to different sequences, as long as
+there are others.
 
 Defined cases: null text is empty. Every document ends with one separator token, so an
 empty one has length 1. Rows that repeat are packed each time. An empty table gives no
@@ -93,31 +94,53 @@ class OpenSequences:
         self.capacity, self.limit = capacity, limit
         self.by_free: list[list[int]] = [[] for _ in range(capacity + 1)]
         self.sizes, self.open, self.made = 0, 0, 0
+        self.held: dict[int, set[int]] = {}  # what each open sequence holds
 
-    def _take(self, free: int) -> int:
+    def _take(self, free: int, at: int = -1) -> int:
         found = self.by_free[free]
-        number = found.pop()
+        number = found.pop(at)
         if not found:
             self.sizes ^= 1 << free
         self.open -= 1
         return number
 
-    def place(self, length: int) -> tuple[int, int]:
-        """(sequence, offset) for a piece of ``length`` tokens."""
-        fitting = self.sizes >> length
-        if fitting:
+    def _find(self, length: int, key: int | None) -> tuple[int, int] | None:
+        """The free space of the tightest sequence with room that holds no copy of the
+        piece, and where it is among those with that space. If all hold one and no more
+        can be open, the tightest."""
+        fitting = tightest = self.sizes >> length
+        while fitting:
             free = length + (fitting & -fitting).bit_length() - 1
-            number = self._take(free)
+            found = self.by_free[free]
+            for at in range(len(found) - 1, -1, -1):
+                if key not in self.held[found[at]]:
+                    return free, at
+            fitting &= fitting - 1
+        if tightest and self.open == self.limit:
+            return length + (tightest & -tightest).bit_length() - 1, -1
+        return None
+
+    def place(self, length: int, key: int | None = None) -> tuple[int, int]:
+        """(sequence, offset) for a piece of ``length`` tokens. Copies of a piece have the
+        same ``key``."""
+        found = self._find(length, key)
+        if found:
+            free, number = found[0], self._take(*found)
         else:
             free, number = self.capacity, self.made
             self.made += 1
             if self.open == self.limit and length < free:
-                self._take((self.sizes & -self.sizes).bit_length() - 1)  # closes the fullest
+                del self.held[self._take((self.sizes & -self.sizes).bit_length() - 1)]  # closes the fullest
         left = free - length
         if left:
             self.by_free[left].append(number)
             self.sizes |= 1 << left
             self.open += 1
+            held = self.held.setdefault(number, set())
+            if key is not None:
+                held.add(key)
+        else:
+            self.held.pop(number, None)
         return number, self.capacity - free
 
 
@@ -161,17 +184,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, id_col: st
     return source.mapInArrow(cut, schema)
 
 
-def best_fit(pieces: DataFrame, capacity: int, open_sequences: int = 4096) -> DataFrame:
-    """``pieces``, which have ``doc_id``, ``piece`` and ``length``, with ``sequence_id`` and
-    ``offset``.
+def best_fit(pieces: DataFrame, capacity: int, open_sequences: int = 4096, stored: bool = False) -> DataFrame:
+    """``pieces``, which have ``doc_id``, ``piece``, ``length`` and ``ids_crc32``, with
+    ``sequence_id`` and ``offset``.
 
     Pieces are dealt to tasks by a hash, and every task packs its own, in an order that
     depends on the pieces alone, so that a task that runs again packs them the same way.
-    Of the pieces that arrive together in one batch, the longest go first: this leaves
-    almost no space unused, where a random order leaves about 1 %.
+    Where the documents are ``stored``, their place counts in the hash, too, so that copies
+    of a document go to different tasks. Of the pieces that arrive together in one batch,
+    the longest go first: this leaves almost no space unused, where a random order leaves
+    about 1 %.
     """
-    order = F.xxhash64("doc_id", "piece", "ids_crc32")
-    dealt = (pieces.withColumn("_order", order).repartition("_order")
+    keyed = pieces.withColumn("_key", F.xxhash64("doc_id", "piece", "ids_crc32"))
+    order = F.xxhash64("_key", F.monotonically_increasing_id()) if stored else F.col("_key")
+    dealt = (keyed.withColumn("_order", order).repartition("_order")
              .sortWithinPartitions("_order").drop("_order"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
 
@@ -180,17 +206,20 @@ def best_fit(pieces: DataFrame, capacity: int, open_sequences: int = 4096) -> Da
         sequences = OpenSequences(capacity, open_sequences)
         for batch in batches:
             batch = batch.take(pc.sort_indices(batch.column("length"), sort_keys=[("", "descending")]))
-            placed = [sequences.place(n) for n in batch.column("length").to_pylist()]
+            placed = [sequences.place(n, key) for n, key in zip(batch.column("length").to_pylist(),
+                                                                batch.column("_key").to_pylist())]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([task + s for s, _ in placed], pa.int64()),
+                [*batch.columns[:-1], pa.array([task + s for s, _ in placed], pa.int64()),
                  pa.array([o for _, o in placed], pa.int64())],
-                [*batch.schema.names, "sequence_id", "offset"])
+                [*batch.schema.names[:-1], "sequence_id", "offset"])
 
     return dealt.mapInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, id_col: str = "doc_id",
-                   text_col: str = "text", with_ids: bool = False) -> DataFrame:
+                   text_col: str = "text", with_ids: bool = False, stored: bool = False) -> DataFrame:
     """Where every piece of every document lies in the packed sequences; ``with_ids`` adds
-    its token ids."""
-    return best_fit(token_pieces(docs, tokenizer_path, capacity, id_col, text_col, with_ids), capacity)
+    its token ids. ``stored`` says that ``docs`` is read from files as it is, in an order
+    that stays the same; copies of a document are then dealt to different tasks."""
+    pieces = token_pieces(docs, tokenizer_path, capacity, id_col, text_col, with_ids)
+    return best_fit(pieces, capacity, stored=stored)
