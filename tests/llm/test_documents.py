@@ -123,11 +123,19 @@ def test_near_duplicates(docs, rows, spark):
     assert len(found) == len(rows)
     assert all(r["component_id"] == want[r["fingerprint"]] for r in found)
     left = simhash.drop_near_duplicates(docs).collect()
-    assert {r["doc_id"] for r in left} == {None, *want.values()}
+    assert sorted(r["doc_id"] for r in left) == sorted(set(want.values()))
     # Without words, the fingerprint is zero and links like any other.
     assert {r["component_id"] for r in found if rows[r["doc_id"] or 0][1] in ("", " \t\n ")} == {60}
 
 
+def test_one_row_of_each_group_stays(spark):
+    texts = ["the river was high", "a house of stone", "light in the wind"]
+    rows = [(1, texts[0]), (2, texts[0]), (3, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (3, texts[0])]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string")
+    left = simhash.drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)
+
+
 # ---- quality -----------------------------------------------------------------------
 
 def test_quality_counts(docs, rows):

@@ -132,8 +132,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id. Documents
-    without an id stay; rows that repeat an id stay or go together."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance, id_col, text_col)
-    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(gone.hint("shuffle_hash"), id_col, "left_anti")
+    """``docs`` with one row of each group: that with the smallest id, or any if none has an
+    id. Of rows that repeat it, one stays."""
+    row = F.struct(F.col(id_col).isNull().alias("lacks_id"), F.col(id_col).alias("id"),
+                   F.xxhash64(text_col).alias("text"))
+    rows = docs.withColumn("_row", row)
+    groups = keep(near_duplicate_groups(rows, shingle_words, max_distance, "_row", text_col)
+                  .select(F.col("doc_id").alias("_row"), (F.col("doc_id") == F.col("component_id")).alias("first")))
+    gone = groups.where("not first").select("_row").distinct()
+    repeated = keep(groups.where("first").groupBy("_row").count().where("count > 1").select("_row"))
+    once = rows.join(gone.unionByName(repeated).hint("shuffle_hash"), "_row", "left_anti")
+    if not repeated.isEmpty():
+        once = once.unionByName(rows.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return once.drop("_row")
