@@ -65,3 +65,16 @@ def test_toxicity_on_texts_the_model_has_not_seen(spark):
     assert toxicity.fit(docs, marks.where("toxic = 0")) is None
     assert toxicity.score(docs, None).where("score = 0").count() == 902
     assert toxicity.score(docs.limit(0), toxicity.fit(docs, marks)).isEmpty()
+
+
+def test_toxicity_learns_from_long_texts_and_few_of_the_labelled(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_DOCS", 100)
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 20)  # nearly all texts are longer
+    texts, labels = made_up_texts(400, 4)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(x)) for i, x in enumerate(labels)], "doc_id long, toxic int")
+    others = spark.range(1000, 21_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, marks.unionByName(others))
+    assert model is not None
+    scores = model.score(pa.array(texts))
+    assert scores[labels == 1].mean() > 2 * scores[labels == 0].mean()

@@ -20,11 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from worklens.llm.common import keep
 from worklens.llm.gru import Adam, Network, Words, read_words, sigmoid
 
-# The training sample: at most so many documents of each label, and none longer than this.
+# The training sample: at most so many documents of each label. Those longer than
+# SAMPLE_CHARS come last, and together give at most LONG_CHARS characters.
 SAMPLE_DOCS = 3_000
 SAMPLE_CHARS = 20_000
+LONG_CHARS = 10_000_000
 # The vocabulary: the words that tell toxic from clean documents best. The others are
 # known by their characters only.
 VOCABULARY = 4_096
@@ -116,14 +119,21 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col
     totals = dict(known.groupBy("label").count().collect())
     if not totals.get(0) or not totals.get(1):
         return None
-    # More than are needed, since some may be too long or lack a document.
-    first = lambda label: known.where(F.col("label") == label).orderBy(F.xxhash64("id")).limit(2 * SAMPLE_DOCS)
-    picked = F.broadcast(first(0).union(first(1)))
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
-        F.char_length("text") <= SAMPLE_CHARS)
-    joined = texts.join(picked, "id").select("label", "text", F.xxhash64("id").alias("order"))
-    rows = [r for label in (0, 1)
-            for r in joined.where(F.col("label") == label).orderBy("order", "text").limit(SAMPLE_DOCS).collect()]
+    sizes = docs.groupBy(F.col(id_col).alias("id")).agg(F.max(F.char_length(text_col)).alias("size"))
+    present = keep(sizes.where("size is not null").join(known, "id").withColumn("order", F.xxhash64("id")))
+    picked = []
+    for label in (0, 1):
+        room = LONG_CHARS
+        for r in present.where(F.col("label") == label).orderBy(F.col("size") > SAMPLE_CHARS, "order").limit(
+                SAMPLE_DOCS).collect():
+            size = r["size"] if r["size"] <= SAMPLE_CHARS else min(r["size"], room)
+            room -= size if r["size"] > SAMPLE_CHARS else 0
+            if size or not r["size"]:
+                picked.append((r["id"], label, r["order"], size))
+    id_type = present.schema["id"].dataType.simpleString()
+    sample = docs.sparkSession.createDataFrame(picked, f"id {id_type}, label int, order long, size int")
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+            .groupBy("id", "label", "order").agg(F.min(F.expr("left(text, size)")).alias("text")).collect())
     rows.sort(key=lambda r: (r["order"], r["text"]))
     found = np.array([r["label"] for r in rows], int)
     if len(set(found.tolist())) < 2:
