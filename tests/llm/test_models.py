@@ -47,9 +47,11 @@ def made_up_texts(n, seed):
 def test_windows_overlap_and_cover_all_words():
     words = gru.read_words(pa.array(["", " ".join(map(str, range(100))), "one", None]))
     windows, texts = words.windows()
-    assert texts.tolist() == [0, 1, 1, 1, 1, 2, 3]
+    assert texts.tolist() == [0, 1, 1, 1, 1, 1, 1, 2, 3]
     assert set(words.numbers) == set(windows[windows >= 0])
     assert windows[1][gru.STRIDE] == windows[2][0]
+    whole = {tuple(w[i:i + 17]) for w in windows for i in range(gru.WINDOW - 16)}
+    assert all(tuple(words.numbers[i:i + 17]) in whole for i in range(1, 84))
 
 
 def test_toxicity_on_texts_the_model_has_not_seen(spark):

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WINDOW = 32
-STRIDE = 24
+STRIDE = 16  # so any 17 words in a row are in one window
 WORD_DIM, CHAR_DIM, HIDDEN = 16, 8, 8
 CHAR_PAIRS = 2048
 TRIMMED = ".,;:!?*#$%&|()[]{}<>\"'-_"
