@@ -165,6 +165,14 @@ def test_quality_keeps_prose_and_drops_noise(spark):
     assert {r["doc_id"]: r["kept"] for r in rows.collect()} == {1: True, 2: False}
 
 
+def test_stop_words_count_only_in_languages_with_a_list(spark):
+    prose = ("Весной река поднялась высоко, и жители города пришли посмотреть на неё. Они не ждали, что старый "
+             "мост выдержит, но он устоял, и никто в тот день не пострадал.")
+    rows = [(1, prose, "ru"), (2, prose, "en"), (3, prose, "de-AT"), (4, prose + " ###" * 9, "ru"), (5, prose, None)]
+    found = quality.apply_rules(quality.measure(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert {r["doc_id"]: r["kept"] for r in found.collect()} == {1: True, 2: False, 3: False, 4: False, 5: False}
+
+
 # ---- packing -----------------------------------------------------------------------
 
 @pytest.fixture(scope="module")

@@ -2,7 +2,8 @@
 
 A document has to pass two base rules, on its number of words and on the share of words in
 passages that it repeats, and then every row of ``RULES``: a measure with the least and the
-greatest value that good prose in the supported languages has. The rules compile to plain
+greatest value that good prose has. The share of stop words counts only in languages with
+a list of them, and where the language is not known. The rules compile to plain
 column expressions, without user functions.
 
 Defined cases: null text has no words and fails. Texts of any length are measured whole.
@@ -23,7 +24,8 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED = 0.30
 
-# Frequent function words: English, German, French, Spanish.
+# Frequent function words of these languages: English, German, French, Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = """
 the of and to in a is that for it was on are as with be by this from at or an
 der die und den von zu das mit sich des auf ist im dem nicht ein eine als auch es an in
@@ -73,20 +75,24 @@ def _with_repeated_words(frame: DataFrame) -> DataFrame:
                 F.aggregate("covered", F.lit(0).cast("long"), lambda n, x: n + x), F.lit(0).cast("long"))))
 
 
-def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The counts behind the rules, one row per document."""
+def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The counts behind the rules, one row per document. ``docs`` may lack ``lang_col``,
+    which has codes such as "en" or "en-GB"."""
+    lang = F.col(lang_col) if lang_col in docs.columns else F.lit(None).cast("string")
+    has_stop_words = F.coalesce(F.lower(F.substring_index(F.translate(lang, "_", "-"), "-", 1))
+                                .isin(*STOP_WORD_LANGUAGES), F.lit(True))
     filled = lambda xs: F.filter(xs, lambda x: x != "")
     count = lambda xs, test: F.size(F.filter(xs, test)).cast("long")
     text = F.coalesce(F.col(text_col), F.lit(""))
     stops = sorted(set(STOP_WORDS))
-    words = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"),
+    words = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), has_stop_words.alias("has_stop_words"),
                         filled(F.split(text, SPACE_CLASS)).alias("words"),
                         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     hashed = words.withColumn("windows", F.transform("words", lambda w: F.xxhash64(w)))
     for by in (1, 2, 4):
         hashed = hashed.withColumn("windows", _shifted(F.col("windows"), by))
     return _with_repeated_words(hashed).select(
-        "doc_id",
+        "doc_id", "has_stop_words",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
@@ -105,14 +111,14 @@ def apply_rules(measured: DataFrame, rules: dict[str, tuple[float | None, float
     measures = {
         "mean_word_chars": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
-        "stop_words_per_word": F.col("n_stop_words") / words,
+        "stop_words_per_word": F.when(F.col("has_stop_words"), F.col("n_stop_words") / words),
         "shouted_words_per_word": F.col("n_shouted") / words,
         "repeated_lines_per_line": F.col("n_dup_lines") / lines,
         "bullet_lines_per_line": F.col("n_bullet_lines") / lines,
         "cut_lines_per_line": F.col("n_cut_lines") / lines,
     }
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > round(100 * MAX_REPEATED) * F.col("n_words"))
-    passed = [c for name, (least, most) in rules.items()
+    passed = [F.coalesce(c, F.lit(True)) for name, (least, most) in rules.items()
               for c in ([measures[name] >= least] if least is not None else [])
               + ([measures[name] <= most] if most is not None else [])]
     return (measured.withColumn("base_failed", failed)
