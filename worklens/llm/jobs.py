@@ -1,6 +1,6 @@
 """Corpus jobs over stored tables: each takes a session and the folder that holds
-``documents``, ``pages``, ``embeddings`` and ``labels``, and returns a row for every
-document, page or query that it handled, with digests in place of long texts."""
+``documents``, ``pages``, ``embeddings``, ``benchmark`` and ``labels``, and returns a row
+for every document, page or query that it handled, with digests in place of long texts."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.llm import (archive, html_text, line_dedup, mixing, packing, quality, sharding, simhash,
-                          toxicity, vector_search)
+from worklens.llm import (archive, html_text, lexical_search, line_dedup, mixing, packing, quality,
+                          sentencepiece_text, sharding, simhash, toxicity, vector_search)
 from worklens.session import fresh_dir
 from worklens.sources.tables import read_table
 
@@ -101,3 +101,21 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.assign_shards(docs, SHARD_DIMENSIONS, SHARDS).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_like_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents that share its words the most."""
+    return lexical_search.rank_documents(read_table(spark, tables_dir, "documents"),
+                                         read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def subword_round_trips(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Digests of each document's subword ids and of the text that they decode to."""
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ids = sentencepiece_text.encode(docs, model_path)
+    digests = ids.withColumns({"n_tokens": F.size("ids").cast("long"),
+                               "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)})
+    return (sentencepiece_text.decode(digests, model_path)
+            .select("doc_id", "n_tokens", "ids_sha256",
+                    F.sha2(F.encode("text", "utf-8"), 256).alias("decoded_sha256")))
