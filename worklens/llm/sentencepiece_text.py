@@ -24,7 +24,6 @@ from itertools import accumulate
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +31,16 @@ SPACE = "▁"  # stands for a space in pieces
 # Letters with what stands before them; line ends stand apart.
 NUMBERS = r"\d_²³¹¼-¾"
 WORDS = rf"{SPACE}*(?:[^\W{NUMBERS}]+|(?:[^\w\n{SPACE}]|[{NUMBERS}])+[^\W{NUMBERS}]*)|{SPACE}+|\n+"
-CACHED_WORDS, CACHED_PAIRS = 500_000, 500_000
-LONGEST_CACHED = 64
+# What a Python worker remembers: ids of words and of their parts, and which pieces can follow.
+CACHED = 400_000
+# Long texts are cut between words and encoded piece by piece.
+SLICE_CHARS = 1 << 20
 NEVER = float("-inf")
 pack = struct.Struct("<i").pack
 
 
-class Encoder(dict):
-    """Token ids of each word, as little-endian 32-bit integers.
+class Encoder:
+    """Token ids of texts, as little-endian 32-bit integers.
 
     It is sent to the tasks as its model alone, and tasks that share a Python worker share
     what it remembers.
@@ -49,7 +50,6 @@ class Encoder(dict):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
-        super().__init__()
         self.model = model
         self.processor = SentencePieceProcessor(model_proto=model)
         number = range(self.processor.vocab_size())
@@ -62,11 +62,12 @@ class Encoder(dict):
         for piece in ids:
             self.pieces.add_word(piece, piece)
         self.pieces.make_automaton()
-        self.words = re.compile(WORDS)
-        if not all(self.words.fullmatch(piece) for piece in ids):
-            self.words = re.compile("(?s:.+)")
+        self.parts = re.compile(WORDS)
+        self.by_word = all(self.parts.fullmatch(piece) for piece in ids)
+        self.ids_of_word = lru_cache(CACHED)(self._ids_of_word)
+        self.ids_of_part = lru_cache(CACHED)(self._ids_of_part)
         self.merges = lru_cache(None)(self._merges)
-        self.can_follow = lru_cache(CACHED_PAIRS)(self._can_follow)
+        self.can_follow = lru_cache(CACHED)(self._can_follow)
 
     def __reduce__(self) -> tuple:
         return Encoder, (self.model,)
@@ -109,41 +110,52 @@ class Encoder(dict):
         found = [self.processor.piece_to_id(f"<0x{b:02X}>") for b in char.encode()]
         return pack(unknown) if unknown in found else b"".join(map(pack, found))
 
-    def __missing__(self, word: str) -> bytes:
-        last = [*word, ""]  # the last token of each prefix, by its last character; in the end that of the empty one
+    def _ids_of_part(self, part: str) -> bytes:
+        last = [*part, ""]  # the last token of each prefix, by its last character; in the end that of the empty one
         done = -1
-        for at, piece in self.pieces.iter(word):
+        for at, piece in self.pieces.iter(part):
             if at != done and self.can_follow(last[at - len(piece)], piece):
                 last[at] = piece
                 done = at
-        found, at = [], len(word) - 1
+        found, at = [], len(part) - 1
         while at >= 0:
             piece = last[at]
             found.append(self.codes.get(piece) or self._spelled(piece))
             at -= len(piece)
-        ids = b"".join(reversed(found))
-        if len(word) <= LONGEST_CACHED:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        return b"".join(reversed(found))
+
+    def _ids_of_word(self, word: str) -> bytes:
+        """Ids of a word and the space before it."""
+        if word.isalpha():
+            return self.ids_of_part(SPACE + word)
+        return b"".join(map(self.ids_of_part, self.parts.findall(SPACE + word)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text and the end id."""
-        words = map(itemgetter(0), self.words.finditer(self.processor.normalize(text)))
-        return b"".join(map(self.__getitem__, words)) + pack(self.processor.eos_id())
-
-
-def load(df: DataFrame, model_path: str) -> Broadcast:
+        text = self.processor.normalize(text)
+        end = pack(self.processor.eos_id())
+        if not self.by_word:
+            return self._ids_of_part(text) + end
+        if not text.startswith(SPACE) or 2 * SPACE in text:
+            return b"".join(map(self.ids_of_part, map(itemgetter(0), self.parts.finditer(text)))) + end
+        found, at = [], 0
+        while at < len(text):
+            begin, at = at + 1, text.find(SPACE, at + SLICE_CHARS)
+            at = len(text) if at < 0 else at
+            found.append(b"".join(map(self.ids_of_word, text[begin:at].split(SPACE))))
+        return b"".join(found) + end
+
+
+def read_model(model_path: str) -> bytes:
     """The model file is read here and sent to the tasks."""
     with open(model_path, "rb") as f:
-        return df.sparkSession.sparkContext.broadcast(Encoder(f.read()))
+        return f.read()
 
 
 def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the token ids of their text in ``ids_col``, in place of the text. A
     column that has that name already is replaced."""
-    encoder = load(docs, model_path)
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_model(model_path)))
     others = [c for c in docs.columns if c not in (text_col, ids_col)]
     rows = docs.select(*others, F.col(text_col).alias(ids_col))
     schema = rows.withColumn(ids_col, F.lit(None).cast("array<int>")).schema
@@ -162,13 +174,15 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
 def decode(docs: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``docs`` with the text of their token ids in ``text_col``. A column that has that name
     already is replaced."""
-    encoder = load(docs, model_path)
+    model = docs.sparkSession.sparkContext.broadcast(read_model(model_path))
     others = [c for c in docs.columns if c != text_col]
     rows = docs.select(*others, F.col(ids_col).alias(text_col))
     schema = rows.withColumn(rows.columns[-1], F.lit(None).cast("string")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoded = encoder.value.processor.decode
+        from sentencepiece import SentencePieceProcessor
+
+        decoded = SentencePieceProcessor(model_proto=model.value).decode
         for batch in batches:
             texts = pa.array([decoded(ids.as_py() or []) for ids in batch.columns[-1]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], schema.names)
