@@ -51,6 +51,7 @@ CASES = [
     ("top_referenced_ids", "top_referenced_ids", RUN),
     ("most_referenced", "most_referenced", RUN),
     ("corpus_reference_counts", "corpus_reference_counts", {}),
+    ("related_works", "related_works", {}),
     ("work_details_bulk", "work_details_bulk", {}),
     ("work_cards", "work_cards", {}),
     ("random_work_card", "random_work_card", {"seed": jobs.RANDOM_SEED}),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import date_literal, to_date_value
-from worklens.operators import language, references, sinks, versions
+from worklens.operators import citations, language, references, sinks, versions
 from worklens.operators import phrases as ph
 from worklens.plans import checks, landed, recommend, responses, runs, serving, statistics
 from worklens.plans.cards import CARD_COLUMNS, random_work, work_card, work_details
@@ -419,6 +419,17 @@ def approx_top_referenced(spark: SparkSession, tables_dir: str, support: float =
     return references.heavy_hitters(current, support)
 
 
+def citation_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How influential every current work is: a citation from an influential work counts for
+    more. The average is 1."""
+    return citations.influence(_works(spark, tables_dir))
+
+
+def related_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Further reading: for every current work, the five works most often cited with it."""
+    return citations.related_works(_works(spark, tables_dir))
+
+
 def field_lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of current works the lookup misses or maps twice, and unused lookup names."""
     current = versions.current_works(_works(spark, tables_dir).select(

@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every worklens session should carry. Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time; UTC keeps date boundaries stable.
@@ -59,3 +59,10 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one job run's tables."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder and go on from there: its lineage ends, and
+    a lost executor costs a read."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
