@@ -125,3 +125,27 @@ def test_odd_pages(spark):
     assert html_text.extract_main_text(pages.limit(0)).isEmpty()
     deep = "<div>" * 3000 + "<p>deep text</p>"
     assert html_text.main_text(deep) == "deep text"
+
+
+PARAGRAPHS = "".join(f"<p>Paragraph {i} of the article, which has a good number of words in it.</p>" for i in range(5))
+TITLED = "<h1>The title</h1>" + PARAGRAPHS
+
+
+@pytest.mark.parametrize("page", [
+    f"<body><svg class='icon' />{TITLED}</body>",
+    f"<body><article><svg/>{TITLED}</article></body>",
+    f"<body><nav><a href=/>Home</a>{TITLED}</body>",
+    f"<body><button>Menu<div><article>{TITLED}</article></div></body>",
+    f"<body><aside><h2>Also</h2><p>Other text, in a part that is closed as it should be.</p></aside><main>{TITLED}</main></body>",
+    f"<body><h1>The title</h1><div class=body>{PARAGRAPHS}</div><p>Short.</p></body>",
+], ids=["icon", "icon in article", "open menu", "open button", "closed sidebar", "title outside"])
+def test_parts_that_are_not_closed_hide_no_text(page):
+    lines = html_text.main_text(page).split("\n")
+    assert lines[0] == "The title" and len(lines) == 6
+
+
+def test_leads_and_last_paragraphs_beside_the_text_stay():
+    lead, last = "The lead stands before the text and has a few words, too.", "The last paragraph stands behind it, with some words."
+    page = f"<body><ul><li><a>Home</a></ul><p>{lead}</p><div><div>{PARAGRAPHS}</div></div><p>{last}</p></body>"
+    lines = html_text.main_text(page).split("\n")
+    assert lines[0] == lead and lines[-1] == last and len(lines) == 7

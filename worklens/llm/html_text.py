@@ -34,6 +34,14 @@ HIDDEN = frozenset("script style template noscript head title nav footer aside b
 ARTICLE = frozenset(("article", "main"))
 # Elements that can stand in a page's head. Any other one ends it, as does text.
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# These open in the main text at the latest; a part that is never closed ends there. Paragraphs
+# also stand in sidebars and footers.
+IN_TEXT = frozenset("article main h1 h2 h3 h4 h5 h6 p".split())
+WITH_PARAGRAPHS = ("aside", "footer")
+TAGS = re.compile(r"<(/?)([a-z]+)(?=[\s/>])(?:[^<>]*(/)>)?", re.IGNORECASE)
+# What stands beside the part with the dense text and still belongs to it, and the least
+# length of such a paragraph.
+HEADINGS, PARAGRAPH = ("h1", "h2", "h3"), 40
 # Elements that hold one block of a longer text.
 SINGLE = frozenset("p h1 h2 h3 h4 li pre blockquote td dd".split())
 # Words in a class, id or role that name parts beside the main text.
@@ -66,10 +74,16 @@ class Blocks(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.blocks: list[tuple[int, str, int]] = []
+        self.never_closed: set[str] = set()  # hidden elements that open more often than they close
 
     def read_page(self, html: str) -> None:
         """Parse a whole page. A tag whose quote is never closed ends at its next ``>``; any
         other markup that the page breaks off in is left out."""
+        open_tags: Counter[str] = Counter()
+        for ends, tag, closed in TAGS.findall(html):
+            if not closed and (tag := tag.lower()) in HIDDEN:
+                open_tags[tag] += -1 if ends else 1
+        self.never_closed = {tag for tag, n in open_tags.items() if n > 0}
         self.feed(html)
         while self.rawdata.startswith("<") and len(self.rawdata) > 1:
             is_tag = self.rawdata[1].isalpha() and not self.cdata_elem
@@ -129,6 +143,10 @@ class Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if self.hidden and (tag == "body" or tag not in IN_HEAD and self.in_head()):
             self.close_element("head")
+        if self.hidden and self.never_closed and tag in IN_TEXT:
+            part = self.open[self.hidden][0]
+            if part in self.never_closed and not (tag == "p" and part in WITH_PARAGRAPHS):
+                self.close_element(part)
         if self.hidden:
             if tag not in VOID:
                 self.open_element(tag)
@@ -153,7 +171,11 @@ class Blocks(HTMLParser):
         self.open_element(tag, beside)
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attributes)
+        """Hidden elements that close themselves, such as icons, hide nothing after them."""
+        if tag in HIDDEN:
+            self.tags += not self.hidden
+        else:
+            self.handle_starttag(tag, attributes)
 
     def close_element(self, tag: str, until: tuple[str, ...] = ()) -> None:
         if not self.open_names[tag]:
@@ -290,7 +312,19 @@ def main_text(html: str) -> str:
             around = parser.parents[around]
         if parser.names[around] in SINGLE:
             around = parser.parents[around]
-    return "\n".join(text for element, text, _ in blocks if around <= element <= last[around])
+    outer = {0}
+    if not parser.articles[around]:
+        above = around
+        while above := parser.parents[above]:
+            outer.add(above)
+
+    def is_beside(element: int, text: str) -> bool:
+        """Headings, leads and last paragraphs next to the part or to what it stands in."""
+        name = parser.names[element]
+        return parser.parents[element] in outer and (name in HEADINGS or name == "p" and len(text) >= PARAGRAPH)
+
+    return "\n".join(text for element, text, _ in blocks
+                     if around <= element <= last[around] or not parser.articles[around] and is_beside(element, text))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from worklens.llm.common import keep
 from worklens.llm.gru import Adam, Network, Words, read_words, sigmoid
 
-# The training sample: at most so many documents of each label. Those longer than
-# SAMPLE_CHARS come last, and together give at most LONG_CHARS characters.
+# The training sample: at most so many documents of each label, with their whole texts. Those
+# longer than SAMPLE_CHARS come last, and only while they have at most LONG_CHARS characters
+# together.
 SAMPLE_DOCS = 3_000
 SAMPLE_CHARS = 20_000
 LONG_CHARS = 10_000_000
@@ -126,14 +127,15 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column | None = None, id_col
         room = LONG_CHARS
         for r in present.where(F.col("label") == label).orderBy(F.col("size") > SAMPLE_CHARS, "order").limit(
                 SAMPLE_DOCS).collect():
-            size = r["size"] if r["size"] <= SAMPLE_CHARS else min(r["size"], room)
-            room -= size if r["size"] > SAMPLE_CHARS else 0
-            if size or not r["size"]:
-                picked.append((r["id"], label, r["order"], size))
+            is_long = r["size"] > SAMPLE_CHARS
+            if is_long and r["size"] > room:
+                continue
+            room -= r["size"] if is_long else 0
+            picked.append((r["id"], label, r["order"]))
     id_type = present.schema["id"].dataType.simpleString()
-    sample = docs.sparkSession.createDataFrame(picked, f"id {id_type}, label int, order long, size int")
+    sample = docs.sparkSession.createDataFrame(picked, f"id {id_type}, label int, order long")
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
-            .groupBy("id", "label", "order").agg(F.min(F.expr("left(text, size)")).alias("text")).collect())
+            .groupBy("id", "label", "order").agg(F.min("text").alias("text")).collect())
     rows.sort(key=lambda r: (r["order"], r["text"]))
     found = np.array([r["label"] for r in rows], int)
     if len(set(found.tolist())) < 2:
