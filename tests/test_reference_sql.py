@@ -41,6 +41,7 @@ CASES = [
     ("extract_recent_works", "extract_recent_works", RUN),
     ("check_batch_files", "check_batch_files", RUN),
     ("quarantine_bad_files", "quarantine_bad_files", {}),
+    ("repair_landing_run", "repair_landing_run", RUN),
     ("load_batch_works", "load_batch_works", RUN),
     ("recent_works_flat", "recent_works_flat", RUN),
     ("highlights", "highlights", RUN),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from worklens.functions.columns import date_literal, to_date_value
 from worklens.operators import citations, language, references, sinks, versions
 from worklens.operators import phrases as ph
-from worklens.plans import checks, landed, recommend, responses, runs, serving, statistics
+from worklens.plans import checks, landed, recommend, repair, responses, runs, serving, statistics
 from worklens.plans.cards import CARD_COLUMNS, random_work, work_card, work_details
 from worklens.session import fresh_dir
 from worklens.sources import facets as facet_source
@@ -385,10 +385,10 @@ def check_batch_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE, strict:
                       allow_missing: bool = False, warehouse: str | None = None) -> DataFrame:
     """Status of every expected publication day of run ``ds``. Bad files are copied aside
     for inspection and the report is stored; then, with ``strict``, unusable days fail the job."""
-    listing = tables.read_batch_files(spark, tables_dir)
-    report = landing.check_run_files(listing, ds)
     wh = _warehouse(spark, warehouse)
-    checks.quarantine(wh, listing.where(F.col("path").contains(f"/works/{to_date_value(ds).isoformat()}/")))
+    listing = repair.run_listing(wh, tables.read_batch_files(spark, tables_dir), ds)
+    report = landing.check_run_files(listing, ds)
+    checks.quarantine(wh, listing, ds)
     sinks.replace_run(spark, report, wh.path("batch_checks"), ds, date_col="run_date")
     if strict:
         landing.require_usable(report.collect(), allow_missing=allow_missing)
@@ -397,10 +397,15 @@ def check_batch_files(spark: SparkSession, tables_dir: str, ds=RUN_DATE, strict:
 
 def quarantine_bad_files(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Live landing files that cannot be read, with the reason; copies them aside."""
-    wh = _warehouse(spark, warehouse)
-    listing = tables.read_batch_files(spark, tables_dir)
-    checks.quarantine(wh, listing)
-    return landing.bad_live_files(listing)
+    bad = checks.quarantine(_warehouse(spark, warehouse), tables.read_batch_files(spark, tables_dir))
+    return bad.select("path", "run_date", "publication_date", "length", "reason")
+
+
+def repair_landing_run(spark: SparkSession, tables_dir: str, ds=RUN_DATE, warehouse: str | None = None) -> DataFrame:
+    """Set the unreadable files of run ``ds`` aside and land the works they held again from
+    the corpus; per publication day, the bad files and the works kept and added."""
+    return repair.repair_landing(_warehouse(spark, warehouse), _works(spark, tables_dir),
+                                 tables.read_batch_files(spark, tables_dir), ds)
 
 
 def corpus_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

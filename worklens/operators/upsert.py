@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from worklens.operators import sinks
 from worklens.operators.versions import latest_per_id
+from worklens.session import keep
 
 
 def merge_latest(batch: DataFrame, path: str, key: str, order: str,
@@ -37,6 +38,16 @@ def compact(spark: SparkSession, path: str, target: str, key: str, order: str,
      .parquet(target))
 
 
+def _merge_late(versions: DataFrame, path: str, key: str, order: str) -> None:
+    """Merge those of ``versions`` that are newer than what the table has of their key. Only
+    keys and times are compared."""
+    stored = (versions.sparkSession.read.parquet(path).groupBy(key).agg(F.max(order).alias("_stored")))
+    newest = versions.groupBy(key).agg(F.max(order).alias(order)).join(stored, key, "left")
+    late = keep(newest.where(F.col("_stored").isNull() | (F.col(order) > F.col("_stored"))).select(key, order))
+    if not late.isEmpty():
+        merge_latest(versions.join(late, [key, order], "left_semi").select(versions.columns), path, key, order)
+
+
 def merge_increments(spark: SparkSession, versions: DataFrame, path: str, progress_path: str,
                      cutoff_us: int, step_us: int | None = None, key: str = "id",
                      order: str = "updated_date") -> int:
@@ -44,8 +55,8 @@ def merge_increments(spark: SparkSession, versions: DataFrame, path: str, progre
     since 1970, UTC) in successive ranges of ``step_us`` (one range when ``None``).
 
     After each range, the newest timestamp merged is recorded, and the next run goes on
-    from there: versions that arrive later are merged even if an earlier run's cutoff lay
-    past them. Returns the number of ranges merged."""
+    from there. Versions that arrived since then but are older are merged first, if the table
+    has no newer one of their key. Returns the number of ranges merged."""
     at = lambda us: F.timestamp_micros(F.lit(us))  # a constant, so the filter reaches the scan
     high = None
     if sinks.path_exists(spark, progress_path):
@@ -55,6 +66,8 @@ def merge_increments(spark: SparkSession, versions: DataFrame, path: str, progre
         if first is None:
             return 0
         high = first - 1
+    else:
+        _merge_late(versions.where(F.col(order) <= at(min(high, cutoff_us))), path, key, order)
     merged = 0
     while high < cutoff_us:
         upper = cutoff_us if step_us is None else min(cutoff_us, high + step_us)

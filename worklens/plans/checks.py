@@ -5,20 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from worklens.functions.columns import date_literal
+from worklens.operators import sinks
+from worklens.sources import landing
 
-def quarantine(wh, listing: DataFrame) -> None:
+
+BAD_FILE = ("run_date date, publication_date date, path string, modified_at timestamp, length long, "
+            "reason string, content string")
+
+
+def quarantine(wh, listing: DataFrame, ds=None) -> DataFrame:
     """Copy the content of the unreadable live files of ``listing`` aside, by path, for
-    inspection (older versions of a path are not copied).
+    inspection (older versions of a path are not copied), and return the copies.
 
-    The copies go to the warehouse's quarantine table, one partition per run date, which
-    a re-check of the same run replaces.
+    They go to the warehouse's quarantine table, one partition per run date. A check of all
+    runs replaces the table; with ``ds``, ``listing`` holds this run's files and only its
+    partition is replaced, also if no file is bad any more.
     """
-    from worklens.sources import landing
     files = landing.with_file_check(landing.with_file_dates(landing.live_files(listing)))
-    rows = files.where(F.col("reason").isNotNull()).select(
-        "run_date", "publication_date", "path", "modified_at", "length", "reason", "content")
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(wh.path("quarantine")))
+    rows = files.where(F.col("reason").isNotNull())
+    path = wh.path("quarantine")
+    columns = ["run_date", "publication_date", "path", "modified_at", "length", "reason", "content"]
+    stored = wh.spark.read.schema(BAD_FILE)
+    if ds is None:
+        rows.select(columns).write.mode("overwrite").partitionBy("run_date").parquet(path)
+        return stored.parquet(path)
+    sinks.replace_run(wh.spark, rows.withColumn("run_date", date_literal(ds)).select(columns), path, ds, "run_date")
+    return stored.parquet(path).where(F.col("run_date") == date_literal(ds))
 
 
 def field_lookup_gaps(current: DataFrame, lookup_rows: DataFrame) -> DataFrame:
@@ -54,10 +67,8 @@ def landing_lateness(listing: DataFrame) -> DataFrame:
     smallest (run date, publication date) it appears with, found by a map-side combined
     aggregation per id.
     """
-    from worklens.sources import landing
-    files = (landing.with_file_check(landing.live_files(listing)).where(F.col("reason").isNull())
-             .withColumn("_run", landing.run_folder_date("path")))
-    objects = landing.parse_works(files.select("_run", "content"), "_run").where(F.col("id").isNotNull())
+    files = landing.live_files(listing).withColumn("_run", landing.run_folder_date("path"))
+    objects = landing.parse_works(files, "_run").where(F.col("id").isNotNull())
     first = objects.groupBy("id").agg(F.min(F.struct("_run", "publication_date")).alias("f"))
     lag = F.datediff(F.col("f._run"), F.col("f.publication_date"))
     runs = (first.groupBy(F.col("f._run").alias("run_date"))

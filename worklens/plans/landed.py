@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from worklens.functions.columns import safe_float
 from worklens.sources import landing
 
 # The fields that a version consists of, read leniently: a score may be given as text.
@@ -18,18 +19,17 @@ VERSION_FIELDS = ["title", "doi", "fwci", "domain_name", "reference_count"]
 def landed_records(listing: DataFrame) -> DataFrame:
     """(id, run_date, ``VERSION_FIELDS``): each work as each run landed it. If a run holds
     an id repeatedly, the last object of the file written last counts."""
-    files = landing.with_file_check(landing.with_file_dates(landing.live_files(listing)))
-    elements = (files.where(F.col("reason").isNull() & F.col("run_date").isNotNull())
+    files = landing.with_file_dates(landing.live_files(listing))
+    elements = (files.where(F.col("run_date").isNotNull())
                 .select("run_date", "modified_at", "path",
-                        F.posexplode(landing.array_elements(F.col("content"))).alias("position", "text"))
-                .where(landing.is_object(F.col("text"))))
+                        F.posexplode(landing.objects_of(F.col("content"))).alias("position", "text")))
     work = F.col("work")
-    score = work["fwci"].try_cast("double")
+    score = safe_float(work["fwci"])
     records = elements.withColumn("work", F.from_json("text", _RECORD)).where(
         F.schema_of_variant(work["id"]) == "STRING").select(
         F.try_variant_get(work["id"], "$", "string").alias("id"), "run_date", "modified_at", "path", "position",
         work["display_name"].alias("title"), work["doi"].alias("doi"),
-        F.when(~F.isnan(score), score).alias("fwci"),
+        F.when(F.abs(score) < float("inf"), score).alias("fwci"),
         work["primary_topic"]["domain"]["display_name"].alias("domain_name"),
         F.when(work["referenced_works"].isNull(), 0).otherwise(F.size(work["referenced_works"]))
         .cast("long").alias("reference_count"))

@@ -6,6 +6,8 @@ the five history tables: main, daily, type, field and recent field.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,11 +87,11 @@ def store_from_responses(wh, parsed: DataFrame, raw: DataFrame, lookup: DataFram
     """Insert the new keys of the five history tables built from saved responses.
 
     All requested run dates are handled in one batch: keys hold the run date, so this
-    equals running the dates one by one in order. Run dates without a successful main
-    response add nothing and are listed in the ``reports/responses_missing`` table.
+    equals running the dates one by one in order. A run date without a usable response for a
+    table adds nothing to it; the ``reports/responses_missing`` table lists both.
     """
     from worklens.functions.columns import to_date_value
-    from worklens.plans.runs import store_histories
+    from worklens.plans.runs import mark_statistics, store_histories
     if run_dates is not None:
         wanted = [to_date_value(d) for d in run_dates]
         parsed = parsed.where(F.col("run_date").isin(wanted))
@@ -103,8 +105,11 @@ def store_from_responses(wh, parsed: DataFrame, raw: DataFrame, lookup: DataFram
         "meta_3days_field": meta_recent_field(parsed, lookup),
     }
     store_histories(wh, rows)
-    have = rows["meta_main"].select(F.col("execution_date").alias("run_date"))
-    lacking = raw.select("run_date").distinct().join(have, "run_date", "left_anti")
+    mark_statistics(wh, rows["meta_main"])
+    have = [df.select(F.col("execution_date").alias("run_date"), F.lit(name).alias("table_name"))
+            for name, df in rows.items()]
+    wanted = raw.select("run_date").distinct().withColumn("table_name", F.explode(F.array(*map(F.lit, rows))))
+    lacking = wanted.join(reduce(DataFrame.union, have), ["run_date", "table_name"], "left_anti")
     lacking.write.mode("overwrite").parquet(wh.path("reports/responses_missing"))
     lookup.unpersist()
     return wh.read("meta_main")

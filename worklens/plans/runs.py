@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from worklens.functions.columns import date_literal, to_date_value
 from worklens.operators import filters, language, sinks, versions
 from worklens.operators import phrases as ph
-from worklens.plans import recommend, serving, statistics
-from worklens.session import fresh_dir
+from worklens.plans import recommend, repair, serving, statistics
+from worklens.session import fresh_dir, keep
 from worklens.sources import landing
 
 # History tables: name -> key columns.
@@ -64,6 +64,12 @@ def store_histories(wh: Warehouse, rows: dict[str, DataFrame]) -> None:
         sinks.insert_if_absent(wh.spark, df, wh.path(name), HISTORY_KEYS[name])
 
 
+def mark_statistics(wh: Warehouse, run_dates: DataFrame) -> None:
+    """Record run dates whose five tables are stored, of which some may have no rows."""
+    sinks.insert_if_absent(wh.spark, run_dates.select("execution_date"), wh.path("progress/statistics"),
+                           ["execution_date"])
+
+
 def statistics_rows(corpus: DataFrame, lookup: DataFrame, ds) -> dict[str, DataFrame]:
     """The five tables' rows of ``ds`` from the narrow corpus on ``ds``."""
     return {
@@ -100,6 +106,7 @@ def daily_statistics_run(wh: Warehouse, works: DataFrame, lookup: DataFrame, ds)
     corpus, lookup = _persisted(statistics.corpus_on(works, ds)), _persisted(lookup)
     try:
         store_histories(wh, statistics_rows(corpus, lookup, ds))
+        mark_statistics(wh, wh.spark.createDataFrame([(to_date_value(ds),)], "execution_date date"))
     finally:
         corpus.unpersist()
         lookup.unpersist()
@@ -113,6 +120,8 @@ def statistics_backfill(wh: Warehouse, works: DataFrame, lookup: DataFrame, date
     intervals, lookup = _persisted(statistics.intervals_of(works)), _persisted(lookup)
     try:
         store_histories(wh, statistics_backfill_rows(intervals, lookup, date_from, date_to))
+        days = F.sequence(date_literal(date_from), date_literal(date_to))
+        mark_statistics(wh, wh.spark.range(1).select(F.explode(days).alias("execution_date")))
     finally:
         intervals.unpersist()
         lookup.unpersist()
@@ -186,6 +195,7 @@ def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | No
     if listing is None:
         extract_recent_works(wh, works, ds)
         listing = landing.list_landed_files(spark, f"{wh.landing()}/{to_date_value(ds).isoformat()}")
+    listing = repair.run_listing(wh, listing, ds)
     report = landing.check_run_files(listing, ds).collect()
     landing.require_usable(report, allow_missing=allow_missing)
     objects = landing.run_works(listing, ds).checkpoint()
@@ -237,12 +247,15 @@ def _has_run(wh: Warehouse, name: str, ds) -> bool:
 def wait_for_upstream(wh: Warehouse, ds, timeout_s: float = 7200.0, poll_s: float = 60.0) -> None:
     """Wait until the statistics and the recommendations of ``ds`` are stored.
 
-    The statistics are once the last of their tables has rows. The recommendations are once
+    The statistics are once their run has left its completion mark, or the last of their
+    tables has rows; that table may have none for a run date without recent works. The recommendations are once
     their run has left its completion mark, or when jobs for single branches have stored
     rows in all three tables."""
     deadline = time.monotonic() + timeout_s
     while True:
-        missing = [n for n in ("meta_main", list(HISTORY_KEYS)[-1]) if not _has_run(wh, n, ds)]
+        missing = [] if _has_run(wh, "meta_main", ds) else ["meta_main"]
+        if not _has_run(wh, "progress/statistics", ds) and not _has_run(wh, list(HISTORY_KEYS)[-1], ds):
+            missing.append(list(HISTORY_KEYS)[-1])
         if not _has_run(wh, "progress/recommend", ds):
             missing += [n for n in ("highlight", "title_keyword", "ref_work") if not _has_run(wh, n, ds)]
         if not missing:
@@ -275,7 +288,7 @@ def daily_run_all(wh: Warehouse, works: DataFrame, lookup: DataFrame, listing: D
 
 # ---- highlight backfill --------------------------------------------------------------
 
-# Run dates that a backfill computes, writes and records at a time.
+# Run dates that a backfill writes and records at a time.
 BACKFILL_RUNS = 7
 
 
@@ -294,13 +307,13 @@ def highlights_backfill(wh: Warehouse, listing: DataFrame, date_from, date_to,
     todo = [lo + _dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     todo = [d for d in todo if d not in done]
     schema = None
-    for todo in [todo[i:i + BACKFILL_RUNS] for i in range(0, len(todo), BACKFILL_RUNS)]:
+    if todo:  # one read of the listing; what is kept has a few rows for each run
         run_date = landing.run_folder_date("path")
-        files = landing.with_file_check(landing.live_files(
-            listing.where(run_date.isin(todo)))).where(F.col("reason").isNull())
-        objects = landing.parse_works(files.withColumn("_run", run_date), "_run")
-        flat = landing.flatten_run_works(objects, run_col="_run")
-        best = recommend.highlights_by_run(flat)
+        files = landing.live_files(listing.where(run_date.isin(todo))).withColumn("_run", run_date)
+        flat = landing.flatten_run_works(landing.parse_works(files, "_run"), run_col="_run")
+        found = keep(recommend.highlights_by_run(flat))
+    for todo in [todo[i:i + BACKFILL_RUNS] for i in range(0, len(todo), BACKFILL_RUNS)]:
+        best = found.where(F.col("execution_date").isin(todo))
         by_run = (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                   .partitionBy("execution_date"))
         by_run.parquet(wh.path("highlight"))

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DateType, DoubleType, StringType, StructField,
                                StructType)
 
 from worklens.functions.columns import date_literal, short_id, to_date_value
+from worklens.session import keep
 
 _NAMED = StructType([StructField("id", StringType()), StructField("display_name", StringType())])
 
@@ -39,8 +40,8 @@ RAW_WORK_SCHEMA = StructType([
 
 _FILE_NAME = r"work_(\d{4}-\d{2}-\d{2})_(\d{4}-\d{2}-\d{2})_[^/]*\.json$"
 _RUN_FOLDER = r"/works/(\d{4}-\d{2}-\d{2})/"
-# A JSON array has these around it (white space aside).
-_ARRAY_TEXT = r"^\s*\[[\s\S]*\]\s*$"
+# So many paths and times are sent to every task; more are joined.
+BROADCAST_FILES = 100_000
 
 
 def run_folder_date(path: str = "path"):
@@ -59,24 +60,36 @@ def with_file_dates(files: DataFrame) -> DataFrame:
 def live_files(batch_files: DataFrame) -> DataFrame:
     """The newest version (greatest ``modified_at``) of every path.
 
-    ``row_number() == 1`` lets Spark insert a partial per-path limit before the shuffle,
-    so a path rewritten many times ships one row per input partition.
+    Versions are compared by path and time alone; only then is the content of the live ones
+    read, from the stretch of the listing between their first and last path. The live keys
+    are broadcast while they are few, so that no content is shuffled.
     """
-    newest = Window.partitionBy("path").orderBy(F.col("modified_at").desc())
-    return (batch_files.withColumn("_v", F.row_number().over(newest))
-            .where(F.col("_v") == 1).drop("_v"))
-
-
-def array_elements(content: Column) -> Column:
-    """The elements of a JSON array as texts; null unless ``content`` is exactly one
-    complete array. As the value of a field, a second array or a cut end is an error."""
-    parsed = F.from_json(F.concat(F.lit('{"elements":'), content, F.lit("}")),
-                         "elements array<string>, damaged string", {"columnNameOfCorruptRecord": "damaged"})
-    return F.when(content.rlike(_ARRAY_TEXT) & parsed["damaged"].isNull(), parsed["elements"])
-
-
-def is_object(element: Column) -> Column:
-    return element.startswith("{")
+    newest = keep(batch_files.groupBy("path", "modified_at").agg(F.count("*").alias("copies"))
+                  .groupBy("path").agg(F.max("modified_at").alias("modified_at"),
+                                       F.max_by("copies", "modified_at").alias("copies")))
+    n, first, last, copies = newest.agg(F.count("*"), F.min("path"), F.max("path"), F.max("copies")).first()
+    keys = newest.select("path", "modified_at")
+    live = (batch_files.where(F.col("path").between(F.lit(first), F.lit(last)))
+            .join(F.broadcast(keys) if n <= BROADCAST_FILES else keys, ["path", "modified_at"], "left_semi")
+            .select(batch_files.columns))
+    return live if (copies or 1) == 1 else live.dropDuplicates(["path", "modified_at"])
+
+
+def objects_of(content: Column) -> Column:
+    """The objects of a JSON array as texts; null unless ``content`` is exactly one complete
+    array.
+
+    With a name before it and another one after it, text that ends early or goes on behind
+    the array gives other names than these two.
+    """
+    names = F.json_object_keys(F.concat(F.lit('{"elements":'), content, F.lit(',"end":0}')))
+    elements = F.from_json(content, "array<string>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    # A text that starts like an object is told apart by its type, in the few files with one.
+    parsed = F.when(content.contains('"{'), F.try_parse_json(content))
+    types = F.transform(F.try_variant_get(parsed, "$", "array<variant>"), F.schema_of_variant)
+    found = F.zip_with(elements, F.coalesce(types, F.array().cast("array<string>")),
+                       lambda e, t: F.when(e.startswith("{") & (t.isNull() | t.startswith("OBJECT")), e))
+    return F.when(names == F.array(F.lit("elements"), F.lit("end")), F.filter(found, lambda e: e.isNotNull()))
 
 
 def with_file_check(files: DataFrame) -> DataFrame:
@@ -85,29 +98,24 @@ def with_file_check(files: DataFrame) -> DataFrame:
     A readable file is one complete JSON array; ``[]`` is readable and holds no works. Only
     its objects are works.
     """
-    elements = array_elements(F.col("content"))
-    n = F.when(elements.isNotNull(), F.size(F.filter(elements, is_object)))
-    complete = n.isNotNull()
-    reason = (F.when(F.col("length") == 0, F.lit("empty"))
-              .when(~F.coalesce(complete, F.lit(False)), F.lit("malformed")))
-    return (files.withColumn("reason", reason)
-            .withColumn("n_works", F.when(F.col("reason").isNull(), n.cast("long"))))
+    n = F.array_size(objects_of(F.col("content"))).cast("long")  # null for unreadable content
+    return (files.withColumn("n_works", F.when(F.col("length") > 0, n))
+            .withColumn("reason", F.when(F.col("length") == 0, F.lit("empty"))
+                        .when(F.col("n_works").isNull(), F.lit("malformed"))))
 
 
 def files_of_run(batch_files: DataFrame, ds) -> DataFrame:
-    """Live files under the run folder of ``ds``. The folder test on the path is pushed
-    into the scan as a string predicate, before the newest-version window."""
+    """Live files under the run folder of ``ds``."""
     folder = f"/works/{to_date_value(ds).isoformat()}/"
     return live_files(batch_files.where(F.col("path").contains(folder)))
 
 
-def parse_works(valid_files: DataFrame, *keep: str) -> DataFrame:
-    """One row per JSON object of readable files (repeats kept), typed by ``RAW_WORK_SCHEMA``,
-    with ``_pos``, the object's position in its file."""
-    return (valid_files.select(*keep, F.posexplode(array_elements(F.col("content"))).alias("_pos", "_text"))
-            .where(is_object(F.col("_text")))
-            .select(*keep, "_pos", F.from_json("_text", RAW_WORK_SCHEMA).alias("w"))
-            .select(*keep, "_pos", "w.*"))
+def parse_works(files: DataFrame, *others: str) -> DataFrame:
+    """One row per JSON object of the readable ones of ``files`` (repeats kept), typed by
+    ``RAW_WORK_SCHEMA``, with ``_pos``, the object's position in its file."""
+    return (files.select(*others, F.posexplode(objects_of(F.col("content"))).alias("_pos", "_text"))
+            .select(*others, "_pos", F.from_json("_text", RAW_WORK_SCHEMA).alias("w"))
+            .select(*others, "_pos", "w.*"))
 
 
 # Columns that identify one object of the landed files: its file and its position there.
@@ -117,8 +125,7 @@ OBJECT_KEY = ("path", "_pos")
 def run_works(batch_files: DataFrame, ds) -> DataFrame:
     """Typed work objects of run ``ds``: live readable files only, repeated objects kept.
     ``path`` and ``_pos`` identify each object."""
-    files = with_file_check(files_of_run(batch_files, ds)).where(F.col("reason").isNull())
-    return parse_works(files.select("path", "content"), "path")
+    return parse_works(files_of_run(batch_files, ds), "path")
 
 
 def flatten_run_works(works: DataFrame, ds=None, run_col: str | None = None) -> DataFrame:
@@ -200,13 +207,6 @@ def require_usable(report_rows, allow_missing: bool = False) -> None:
         raise BatchCheckError(f"landed files not usable: {detail}")
 
 
-def bad_live_files(batch_files: DataFrame) -> DataFrame:
-    """Live files that cannot be read, with the reason and the dates in their names."""
-    files = with_file_check(with_file_dates(live_files(batch_files)))
-    return files.where(F.col("reason").isNotNull()).select(
-        "path", "run_date", "publication_date", "length", "reason")
-
-
 def list_landed_files(spark, folder: str) -> DataFrame:
     """A landing folder listed like the stored listing table:
     ``(path, modified_at, length, content)``, one row per ``*.json`` file."""

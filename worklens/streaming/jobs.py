@@ -89,14 +89,13 @@ def stream_current_works(stream: DataFrame, table: str, checkpoint: str, availab
 def file_reference_counts(files: DataFrame) -> DataFrame:
     """Per landing file version: its run date and the reference counts of its objects (an
     empty list for an unreadable file, so it still replaces an older version)."""
-    checked = landing.with_file_check(files).withColumn("_run", landing.run_folder_date("path"))
-    objects = landing.parse_works(checked.where(F.col("reason").isNull()), "path", "modified_at")
+    objects = landing.parse_works(files, "path", "modified_at")
     per_id = (objects.select("path", "modified_at", F.explode("referenced_works").alias("cited_id"))
               .where(F.col("cited_id").isNotNull())
               .groupBy("path", "modified_at", "cited_id").agg(F.count("*").alias("refs")))
     per_file = per_id.groupBy("path", "modified_at").agg(
         F.collect_list(F.struct("cited_id", "refs")).alias("counts"))
-    return (checked.select("path", "modified_at", F.col("_run").alias("run_date"))
+    return (files.select("path", "modified_at", landing.run_folder_date("path").alias("run_date"))
             .join(per_file, ["path", "modified_at"], "left")
             .withColumn("counts", F.coalesce("counts", F.array().cast(
                 ArrayType(StructType([StructField("cited_id", StringType()), StructField("refs", LongType())]))))))
