@@ -138,8 +138,7 @@ def title_phrases(spark: SparkSession, tables_dir: str, stop_words=None) -> Data
 
 def title_search(spark: SparkSession, tables_dir: str, phrase=SEARCH_PHRASE) -> DataFrame:
     """Ten best-scored current works whose title holds every word of ``phrase``."""
-    current = versions.current_works(_works(spark, tables_dir))
-    hits = recommend.title_search(current, phrase)
+    hits = runs.title_search(_works(spark, tables_dir))(phrase, 10)
     return hits.select(F.col("rank").cast("int"), "id", F.col("display_name").alias("title"),
                        "fwci", "doi", "publication_date")
 
@@ -291,8 +290,7 @@ def keyword_recommendation(spark: SparkSession, tables_dir: str, ds=RUN_DATE, st
     replacing the run's stored keyword row."""
     wh = _warehouse(spark, warehouse)
     ranked = trending_phrases(spark, tables_dir, ds, stop_words, wh.root).checkpoint()
-    current = versions.current_works(_works(spark, tables_dir))
-    row = recommend.keyword_recommendation(ranked, current, ds)
+    row = recommend.keyword_recommendation(ranked, runs.title_search(_works(spark, tables_dir)), ds)
     sinks.replace_run(spark, row, wh.path("title_keyword"), ds)
     return runs.stored_run(wh, "title_keyword", ds).select(*recommend.KEYWORD_COLUMNS)
 

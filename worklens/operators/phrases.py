@@ -127,8 +127,3 @@ def top_phrases(scores: DataFrame, k: int = 5) -> DataFrame:
     """Best ``k`` phrases by score rounded to 6 places, ties by phrase; with ``rank``."""
     from worklens.operators.ranking import top_k
     return top_k(scores, [F.round("score", 6).desc(), F.col("phrase").asc()], k)
-
-
-def title_matches(norm_title_col: str, phrase_words) -> F.Column:
-    """True when every word of the phrase is one of the normalised title's words."""
-    return F.size(F.array_except(phrase_words, F.split(F.col(norm_title_col), " "))) == 0

@@ -31,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``, which may be missing."""
+    fs, hpath = _fs(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return sorted(f"{path.rstrip('/')}/{status.getPath().getName()}" for status in found if status.isDirectory())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isFile()

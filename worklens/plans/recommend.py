@@ -3,13 +3,12 @@ domain, a work for a trending title phrase, and the works the run cites most."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import date_literal, short_id
-from worklens.functions.text import normalize_title
 from worklens.operators import phrases as ph
 from worklens.operators.filters import positive_score
 from worklens.operators.ranking import best_per_group, pick_by_count, seeded_ranks, top_k
@@ -59,30 +58,18 @@ def trending_phrases(titles: DataFrame, ds, stop_words: Iterable[str], k: int =
                        "phrase", "score")
 
 
-def title_search(current: DataFrame, phrase, k: int = 10) -> DataFrame:
-    """Current works whose title holds every word of ``phrase`` (any order, no stemming),
-    ranked by fwci descending (nulls last) then id. ``phrase`` is text or a scalar column."""
-    phrase_col = F.lit(phrase) if isinstance(phrase, str) else phrase
-    words = F.split(normalize_title(phrase_col), " ")
-    hits = (current.where(F.col("display_name").isNotNull())
-            .withColumn("_norm", normalize_title("display_name"))
-            .where(ph.title_matches("_norm", words) & (F.length(normalize_title(phrase_col)) > 0)))
-    return top_k(hits, [F.col("fwci").desc_nulls_last(), F.col("id").asc()], k).drop("_norm")
-
-
-def keyword_recommendation(ranked_phrases: DataFrame, current: DataFrame, ds, seed=1,
+def keyword_recommendation(ranked_phrases: DataFrame, search: Callable[[str | None, int], DataFrame], ds, seed=1,
                            n_phrases: int = 5, n_hits: int = 10) -> DataFrame:
     """One phrase and one matching corpus work, chosen by a seeded pick from the ranked
-    phrases and then from the ranked search hits (no row when either list is empty)."""
+    phrases and then from the ranked hits of ``search`` (no row when either list is empty)."""
     phrase_ranks = seeded_ranks(seed, n_phrases)
     hit_ranks = seeded_ranks(seed, n_hits, draws_before=1, first_pool=n_phrases)
-    chosen = pick_by_count(ranked_phrases.select("rank", "phrase"), phrase_ranks)
-    phrase = chosen.select("phrase").scalar()
-    hits = title_search(current, phrase, n_hits)
-    hit = pick_by_count(hits, hit_ranks)
+    chosen = pick_by_count(ranked_phrases.select("rank", "phrase"), phrase_ranks).first()
+    phrase = chosen["phrase"] if chosen else None
+    hit = pick_by_count(search(phrase, n_hits), hit_ranks)
     topic = F.col("primary_topic")
     return hit.select(
-        date_literal(ds).alias("execution_date"), phrase.alias("keyword"),
+        date_literal(ds).alias("execution_date"), F.lit(phrase).cast("string").alias("keyword"),
         short_id("id").alias("work_id"), topic["domain"]["id"].alias("domain_id"),
         topic["domain"]["display_name"].alias("domain_name"),
         F.col("display_name").alias("title"), F.col("id").alias("openalex_url"), "doi",

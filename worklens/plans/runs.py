@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import date_literal, to_date_value
-from worklens.operators import filters, language, sinks, versions
+from worklens.operators import filters, language, sinks, title_index, versions
 from worklens.operators import phrases as ph
 from worklens.plans import recommend, repair, serving, statistics
-from worklens.session import fresh_dir, keep
+from worklens.session import fresh_dir, keep, shared_dir
 from worklens.sources import landing
 
 # History tables: name -> key columns.
@@ -161,7 +162,6 @@ def input_fingerprint(table: DataFrame) -> str:
 
 def title_model_path(spark: SparkSession, works: DataFrame) -> str:
     """Where the title model fitted on this corpus export is stored (shared folder)."""
-    from worklens.session import shared_dir
     return f"{shared_dir(spark)}/models/title_language-{input_fingerprint(works)}"
 
 
@@ -181,6 +181,14 @@ def title_model(wh: Warehouse, works: DataFrame, refit: bool = False):
     return model
 
 
+def title_search(works: DataFrame) -> Callable[[str | None, int], DataFrame]:
+    """Search the titles of this corpus export for (phrase, number of hits). Their index is
+    built once per export, in the shared folder."""
+    spark = works.sparkSession
+    folder = title_index.find_or_build(works, f"{shared_dir(spark)}/indexes/titles-{input_fingerprint(works)}")
+    return lambda phrase, k=10: title_index.search(spark, folder, phrase, k)
+
+
 def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | None, ds,
                         allow_missing: bool = True, stop_words=None) -> DataFrame:
     """The daily recommendation job.
@@ -207,8 +215,7 @@ def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | No
     titles = recommend.english_titles(objects, model)
     # At most five rows, read by the phrase pick and the search: materialise them once.
     ranked = recommend.trending_phrases(titles, ds, stop).checkpoint()
-    current = versions.current_works(works)
-    kw = recommend.keyword_recommendation(ranked, current, ds)
+    kw = recommend.keyword_recommendation(ranked, title_search(works), ds)
     sinks.replace_run(spark, kw, wh.path("title_keyword"), ds)
     cited = recommend.most_referenced(objects, works, ds)
     sinks.replace_run(spark, cited, wh.path("ref_work"), ds)
