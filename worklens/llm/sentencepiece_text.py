@@ -32,7 +32,9 @@ SPACE = "▁"  # stands for a space in pieces
 NUMBERS = r"\d_²³¹¼-¾"
 WORDS = rf"{SPACE}*(?:[^\W{NUMBERS}]+|(?:[^\w\n{SPACE}]|[{NUMBERS}])+[^\W{NUMBERS}]*)|{SPACE}+|\n+"
 # What a Python worker remembers: ids of words and of their parts, and which pieces can follow.
-CACHED = 400_000
+CACHED = 200_000
+# So many texts are encoded before their ids are handed on.
+TEXTS = 1_000
 # Long texts are cut between words and encoded piece by piece.
 SLICE_CHARS = 1 << 20
 NEVER = float("-inf")
@@ -161,7 +163,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
     schema = rows.withColumn(ids_col, F.lit(None).cast("array<int>")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             found = [encoder.value.encode(text.as_py() or "") for text in batch.columns[-1]]
             ends = pa.array([0, *accumulate(len(ids) // 4 for ids in found)], pa.int32())
             values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(found))])
@@ -183,7 +185,7 @@ def decode(docs: DataFrame, model_path: str, ids_col: str = "ids", text_col: str
         from sentencepiece import SentencePieceProcessor
 
         decoded = SentencePieceProcessor(model_proto=model.value).decode
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             texts = pa.array([decoded(ids.as_py() or []) for ids in batch.columns[-1]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], schema.names)
 
