@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import os
 
 from worklens import jobs
+from worklens.plans import runs
 from worklens.plans.runs import Warehouse
 
 
@@ -75,3 +78,24 @@ def test_warehouse_setup_creates_only_what_is_missing(spark, scratch):
     assert len(counts) == 13 and {n for n, c in counts.items() if c} == {"field_lookup"}
     assert sorted(map(tuple, wh.read("field_lookup").collect())) == [(" b, c ", 'Y "z"'), ("a", "Z")]
     assert sorted(setup.set_up_warehouse(wh, f"{scratch}/typed.csv").collect()) == sorted(first)
+
+
+def test_serving_needs_no_recent_fields(spark, tables_dir, scratch):
+    """A run date without works of the last days has no rows in the table of recent fields."""
+    from worklens.sources import lookup, tables
+    wh = runs.Warehouse(spark, scratch)
+    old = tables.read_works(spark, tables_dir).where("publication_date < DATE'2026-01-01'")
+    runs.daily_statistics_run(wh, old, lookup.read_field_lookup(spark, tables_dir), "2026-12-28")
+    assert wh.read("meta_3days_field").isEmpty()
+    marks = spark.createDataFrame([(dt.date(2026, 12, 28),)], "execution_date date")
+    marks.write.parquet(wh.path("progress/recommend"))
+    runs.wait_for_upstream(wh, "2026-12-28", timeout_s=0)
+
+
+def test_empty_tables_give_no_rows(spark, tables_dir, scratch):
+    from worklens import jobs
+    for name in ("works", "batch_files"):
+        spark.read.parquet(f"{tables_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.upsert_work_versions, jobs.stream_batch_reference_counts, jobs.approx_top_referenced,
+                jobs.citation_influence, jobs.related_works, jobs.title_search):
+        assert job(spark, scratch).isEmpty(), job.__name__

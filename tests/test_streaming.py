@@ -160,6 +160,18 @@ def test_versions_that_arrive_after_a_later_cutoff_are_merged(spark, scratch):
         assert {r.id for r in upsert.read_merged(spark, path, "id", "updated_date").collect()} == {"W1", "W2"}
 
 
+def test_late_versions_older_than_the_newest_merged(spark, scratch):
+    table, progress = f"{scratch}/t", f"{scratch}/p"
+    cutoff = int(at(20).timestamp() * 1_000_000)
+    rows = [("W1", at(10), 1.0), ("W2", at(12), 2.0)]
+    late = rows + [("W1", at(5), 9.0), ("W1", at(11), 3.0), ("W3", at(4), 4.0)]
+    for versions in (rows, late, late):
+        upsert.merge_increments(spark, spark.createDataFrame(versions, WORK_SCHEMA), table, progress, cutoff)
+    got = sorted((r.id, r.fwci) for r in upsert.read_merged(spark, table, "id", "updated_date").collect())
+    assert got == [("W1", 3.0), ("W2", 2.0), ("W3", 4.0)]
+    assert spark.read.parquet(table).count() == 4  # the third merge had nothing to add
+
+
 def test_streams_read_tables_of_one_file_and_of_many(spark, tables_dir, scratch):
     from worklens import jobs
     for table in ("bot_actions", "batch_files"):

@@ -554,7 +554,8 @@ def stream_batch_reference_counts(spark: SparkSession, tables_dir: str,
     source = streams.file_stream(spark, tables.table_path(tables_dir, "batch_files"),
                                  tables.read_batch_files(spark, tables_dir).schema)
     streams.stream_batch_reference_counts(source, wh.path("landing_file_refs"), counts, checkpoint)
-    return spark.read.parquet(counts).select("run_date", "cited_id", "refs")
+    return sinks.read_runs(spark, counts, "cited_id string, refs long, run_date date", "run_date").select(
+        "run_date", "cited_id", "refs")
 
 
 def cutoff_micros(cutoff=CUTOFF) -> int:
@@ -575,10 +576,12 @@ def upsert_work_versions(spark: SparkSession, tables_dir: str, cutoff=CUTOFF, st
     wh = _warehouse(spark, warehouse)
     cutoff_us = cutoff_micros(cutoff)
     step_us = None if step_days is None else int(step_days * 86_400_000_000)
-    upsert.merge_increments(spark, _works(spark, tables_dir), wh.path("work_versions"),
-                            wh.path("progress/work_versions"), cutoff_us, step_us)
-    return upsert.read_merged(spark, wh.path("work_versions"), "id", "updated_date").select(
-        "id", "updated_date", "fwci", "cited_by_count", "display_name")
+    works = _works(spark, tables_dir)
+    upsert.merge_increments(spark, works, wh.path("work_versions"), wh.path("progress/work_versions"),
+                            cutoff_us, step_us)
+    merged = (upsert.read_merged(spark, wh.path("work_versions"), "id", "updated_date")
+              if wh.has("work_versions") else works.where("false"))
+    return merged.select("id", "updated_date", "fwci", "cited_by_count", "display_name")
 
 
 # ---- service health and trends --------------------------------------------------------

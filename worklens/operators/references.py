@@ -54,8 +54,9 @@ def heavy_hitters(works: DataFrame, support: float = 0.001, sketch_items: int =
     groups = (cited_ids(works).groupBy(F.spark_partition_id() % MERGE_GROUPS)
               .agg(F.count("*").alias("total"),
                    F.expr(f"approx_top_k_accumulate(cited_id, {sketch_items})").alias("sketch")))
-    summary = groups.agg(F.sum("total").alias("_total"),
-                         F.expr(f"approx_top_k_combine(sketch, {sketch_items})").alias("_sketch"))
+    # By a constant, so that there are no groups to merge without references.
+    summary = groups.groupBy(F.lit(0).alias("_all")).agg(
+        F.sum("total").alias("_total"), F.expr(f"approx_top_k_combine(sketch, {sketch_items})").alias("_sketch"))
     items = summary.select("_total", F.inline(F.expr(f"approx_top_k_estimate(_sketch, {top})")))
     return items.where(F.col("count") >= F.lit(support - slack) * F.col("_total")).select(
         F.col("item").alias("cited_id"), F.col("count").cast("long").alias("est_refs"))
