@@ -93,7 +93,7 @@ def test_quarantine_copies_live_versions_only(spark, scratch):
             (path("2026-12-09"), 1, ""), (path("2026-12-09"), 3, good)]           # repaired later
     wh = Warehouse(spark, scratch)
     checks.quarantine(wh, listing(spark, rows))
-    got = [(r.path, r.length, r.reason) for r in spark.read.parquet(wh.path("quarantine")).collect()]
+    got = [(r.path, r.length, r.reason) for r in wh.read("quarantine").collect()]
     assert got == [(path("2026-12-08"), 20, "malformed")]
 
 

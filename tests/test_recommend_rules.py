@@ -76,11 +76,12 @@ def test_digest_is_exact_given_stored_feed(spark, tables_dir, scratch):
     import duckdb
 
     from tests.compare import assert_same
+    from worklens.operators import sinks
     digest = jobs.recommendation_digest(spark, tables_dir, run_dates=(jobs.FIRST_RUN_DATE, jobs.RUN_DATE),
                                         warehouse=scratch)
     con = duckdb.connect()
-    con.sql(f"CREATE VIEW feed AS SELECT * FROM read_parquet('{scratch}/recommendations/*/*.parquet', "
-            "hive_partitioning = true)")
+    files = [f"{folder}/*.parquet" for folder in sinks.current_folders(spark, f"{scratch}/recommendations")]
+    con.sql(f"CREATE VIEW feed AS SELECT * FROM read_parquet({files})")
     assert_same(digest, con.sql(render("recommendation_digest")))
 
 

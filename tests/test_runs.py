@@ -12,7 +12,7 @@ from worklens.plans.runs import Warehouse
 
 
 def table_rows(spark, root, name):
-    return sorted(map(repr, (tuple(r) for r in spark.read.parquet(os.path.join(root, name)).collect())))
+    return sorted(map(repr, (tuple(r) for r in Warehouse(spark, root).read(name).collect())))
 
 
 def test_daily_run_twice_changes_nothing(spark, tables_dir, scratch):
@@ -63,7 +63,7 @@ def test_strict_check_fails_on_unusable_files(spark, tables_dir, scratch):
     assert any(r.status in ("empty", "malformed") for r in report) and len(report) == 7
     with pytest.raises(BatchCheckError):
         jobs.check_batch_files(spark, tables_dir, ds=bad_run, strict=True, allow_missing=True, warehouse=scratch)
-    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine"))
+    quarantined = Warehouse(spark, scratch).read("quarantine")
     assert quarantined.where(quarantined.run_date == bad_run).count() >= 1
 
 

@@ -30,13 +30,43 @@ def test_replace_run_with_empty_input(spark, scratch):
     sinks.replace_run(spark, spark.createDataFrame([(D1, "a"), (D1, "b")], schema), path, D1)
     sinks.replace_run(spark, spark.createDataFrame([(D2, "c")], schema), path, D2)
     sinks.replace_run(spark, spark.createDataFrame([(D1, "z")], schema), path, D1)
-    rows = sorted((r.execution_date, r.title) for r in spark.read.parquet(path).collect())
+    rows = sorted((r.execution_date, r.title) for r in sinks.read_current(spark, path).collect())
     assert rows == [(D1, "z"), (D2, "c")]
     sinks.replace_run(spark, spark.createDataFrame([], schema), path, D1)
-    rows = sorted((r.execution_date, r.title) for r in spark.read.parquet(path).collect())
+    rows = sorted((r.execution_date, r.title) for r in sinks.read_current(spark, path).collect())
     assert rows == [(D2, "c")]
 
 
+def test_readers_see_the_old_rows_or_the_new_ones(spark, scratch):
+    path = os.path.join(scratch, "table")
+    rows = lambda *names: spark.createDataFrame([(D1, n) for n in names], "execution_date date, title string")
+    titles = lambda df: sorted(r.title for r in df.collect())
+    sinks.full_refresh(rows("old", "older"), path)
+    open_reader = sinks.read_current(spark, path)
+    stops = rows("new").withColumn("title", F.when(F.col("title") != "new", "x").otherwise(F.raise_error(F.lit("stop"))))
+    with pytest.raises(Exception):
+        sinks.full_refresh(stops, path)  # a writer that stops half-way
+    assert titles(sinks.read_current(spark, path)) == ["old", "older"]
+    # The table may be replaced by rows that are read from it.
+    sinks.full_refresh(sinks.read_current(spark, path).where("title = 'old'"), path)
+    assert titles(sinks.read_current(spark, path)) == ["old"] and titles(open_reader) == ["old", "older"]
+
+
+def test_replace_several_runs(spark, scratch):
+    path, days = os.path.join(scratch, "table"), [dt.date(2026, 12, d) for d in range(1, 14)]
+    rows = lambda found: spark.createDataFrame(found, "execution_date date, title string")
+    stored = lambda *of: sorted(map(tuple, sinks.read_current(spark, path, *of).collect()))
+    sinks.replace_runs(spark, rows([]), path)
+    assert stored() == []
+    for n, day in enumerate(days):  # more than nine versions, whose order is that of their numbers
+        sinks.replace_run(spark, rows([(D1, f"v{n}")]), path, D1)
+    assert stored() == [(D1, "v12")]
+    sinks.replace_runs(spark, rows([(D2, "b"), (days[5], "not asked for")]), path, [D1, D2])
+    assert stored() == [(D2, "b")] == stored([D2]) and stored([D1]) == []
+    sinks.replace_runs(spark, rows([(D1, "a"), (None, "without a date")]), path)
+    assert {title for _, title in sinks.read_current(spark, path).collect()} == {"a", "without a date"}
+
+
 def test_exports_refuse_existing_targets(spark, scratch):
     df = spark.createDataFrame([("a,b", 'say "hi"', None, 1)], "x string, y string, z string, n bigint")
     target = os.path.join(scratch, "csv")

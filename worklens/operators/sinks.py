@@ -2,17 +2,23 @@
 
 - ``insert_if_absent``: history tables; a row is added only if its key is new, and the
   first write of a key wins, also within one batch.
-- ``replace_run``: the rows of one run date are replaced (a static overwrite of that
-  date's partition), including by an empty result; other dates stay untouched.
+- ``replace_run``, ``replace_runs``: the rows of one or several run dates are replaced,
+  including by an empty result; other dates stay untouched.
 - ``full_refresh``: the whole table is replaced.
 - ``append_rows``: rows are added; empty input adds nothing.
 
-Parquet folders have no transactions: an overwrite is not atomic for concurrent readers
-and ``insert_if_absent`` assumes one writer at a time.
+A replacement never touches the rows it replaces. It writes a new version beside them, in
+``_versions``, and at the very end an empty file into ``_current`` whose name says which version
+now holds the table or the run date. Who reads meanwhile sees the old rows or the new ones,
+and a writer that stops half-way leaves the old ones. Read such tables with ``read_current``.
+Old versions stay until the storage's own clean-up rules remove them. All writers assume that no
+other one changes the same table at the same time.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,15 +49,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isFile()
 
 
-def ensure_table(spark: SparkSession, path: str, schema: StructType,
-                 partition_by: list[str] | None = None) -> None:
-    """Create an empty Parquet table with ``schema`` if ``path`` does not exist."""
-    if path_exists(spark, path):
+def ensure_table(spark: SparkSession, path: str, schema: StructType, replaced: bool = False) -> None:
+    """Create an empty Parquet table with ``schema`` if ``path`` holds none. ``replaced``: for
+    a table that is replaced, whole or by run date, and not added to."""
+    if current_folders(spark, path):
         return
-    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    empty = spark.createDataFrame([], schema)
+    if replaced:
+        full_refresh(empty, path)
+    else:
+        empty.write.parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -87,28 +94,93 @@ def insert_if_absent(spark: SparkSession, df: DataFrame, path: str, keys: list[s
     writer.parquet(path)
 
 
+WHOLE = "all"  # stands for the table itself where others stand for run dates
+
+
+def _current_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """The newest finished version of the whole table and of each run date."""
+    fs, marks = _fs(spark, f"{path.rstrip('/')}/_current")
+    names = [status.getPath().getName() for status in fs.listStatus(marks)] if fs.exists(marks) else []
+    return dict(name.split(".", 1) for name in sorted(names) if not name.startswith("."))
+
+
+def _new_version(spark: SparkSession, path: str) -> str:
+    """A name that sorts after those of all finished versions."""
+    numbers = [int(version.split("-")[0]) for version in _current_versions(spark, path).values()]
+    return f"{max(numbers, default=0) + 1:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def _make_current(spark: SparkSession, path: str, key: str, version: str) -> None:
+    fs, mark = _fs(spark, f"{path.rstrip('/')}/_current/{key}.{version}")
+    fs.create(mark, False).close()
+
+
+def current_folders(spark: SparkSession, path: str, runs: list | None = None) -> list[str]:
+    """The folders that hold the rows of a table now, or those of some run dates. A table that
+    is only ever added to is one folder."""
+    root = path.rstrip("/")
+    if not path_exists(spark, f"{root}/_versions"):
+        return [root] if path_exists(spark, root) else []
+    wanted = None if runs is None else {WHOLE} | {to_date_value(ds).isoformat() for ds in runs}
+    return [f"{root}/_versions/{version}/_run={key}" for key, version in _current_versions(spark, path).items()
+            if wanted is None or key in wanted]
+
+
+def read_current(spark: SparkSession, path: str, runs: list | None = None, schema=None) -> DataFrame:
+    """The rows of a stored table as they are now, or of the folders of some run dates (no more
+    than a hint: filter them as well). A later replacement does not change what is read."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    # Without a version of these run dates, any other one tells the columns.
+    folders = current_folders(spark, path, runs) or current_folders(spark, path)
+    return reader.parquet(*folders)
+
+
+def _write_version(df: DataFrame, path: str, key: str) -> None:
+    spark = df.sparkSession
+    version = _new_version(spark, path)
+    df.write.parquet(f"{path.rstrip('/')}/_versions/{version}/_run={key}")
+    _make_current(spark, path, key, version)
+
+
 def replace_run(spark: SparkSession, df: DataFrame, path: str, ds,
                 date_col: str = "execution_date") -> None:
-    """Replace the rows of run date ``ds`` (static overwrite of its partition folder).
+    """Replace the rows of run date ``ds`` by those that ``df`` has of it.
 
     An empty ``df`` empties that run; other run dates are untouched.
     """
-    day = to_date_value(ds).isoformat()
-    rows = df.where(F.col(date_col) == F.lit(to_date_value(ds))).drop(date_col)
-    rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={day}")
+    day = to_date_value(ds)
+    _write_version(df.where(F.col(date_col) == F.lit(day)), path, day.isoformat())
+
+
+def replace_runs(spark: SparkSession, df: DataFrame, path: str, dates: list | None = None,
+                 date_col: str = "execution_date") -> None:
+    """Replace the rows of several run dates in one write; without ``dates``, those of all.
+    Run dates without rows in ``df`` are emptied."""
+    version = _new_version(spark, path)
+    folder = f"{path.rstrip('/')}/_versions/{version}"
+    days = None if dates is None else {to_date_value(ds) for ds in dates}
+    rows = df if days is None else df.where(F.col(date_col).isin(days))
+    rows.withColumn("_run", F.col(date_col)).write.partitionBy("_run").parquet(folder)
+    written = {name.rsplit("_run=", 1)[1] for name in folders_in(spark, folder)}
+    stored = set(_current_versions(spark, path)) - {WHOLE}
+    emptied = (stored if days is None else {day.isoformat() for day in days}) - written
+    for key in sorted(written):
+        _make_current(spark, path, key, version)
+    for key in sorted(emptied) or ([] if written or stored else [WHOLE]):
+        _write_version(spark.createDataFrame([], df.schema), path, key)
 
 
 def read_runs(spark: SparkSession, path: str, schema: StructType,
               date_col: str = "execution_date") -> DataFrame:
-    """Read a table written by ``replace_run`` (partition folders ``date_col=<date>``)."""
+    """Read a table with a partition folder ``date_col=<date>`` for each run date."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
 def full_refresh(df: DataFrame, path: str) -> None:
-    """Replace the whole table with ``df``."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace the whole table with ``df``, which may be read from it."""
+    _write_version(df, path, WHOLE)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -163,7 +235,7 @@ def write_json_arrays(df: DataFrame, folder: str, file_col: str, order_col: str)
     pos = F.row_number().over(by_file)
     line = F.concat(F.when(pos == 1, F.lit("[")).otherwise(F.lit(",")), obj,
                     F.when(F.lead(F.lit(1)).over(by_file).isNull(), F.lit("]")).otherwise(F.lit("")))
-    staged = f"{folder.rstrip('/')}/_staging-{_unique()}"
+    staged = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
     (df.repartition(file_col).select(file_col, order_col, line.alias("value"))
      .sortWithinPartitions(file_col, order_col).drop(order_col)
      .write.partitionBy(file_col).text(staged))
@@ -193,11 +265,6 @@ def write_json_arrays(df: DataFrame, folder: str, file_col: str, order_col: str)
     return sorted(written)
 
 
-def _unique() -> str:
-    import uuid
-    return uuid.uuid4().hex[:12]
-
-
 def _unescape_partition(value: str) -> str:
     from urllib.parse import unquote
     return unquote(value)

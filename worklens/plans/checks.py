@@ -18,20 +18,19 @@ def quarantine(wh, listing: DataFrame, ds=None) -> DataFrame:
     """Copy the content of the unreadable live files of ``listing`` aside, by path, for
     inspection (older versions of a path are not copied), and return the copies.
 
-    They go to the warehouse's quarantine table, one partition per run date. A check of all
-    runs replaces the table; with ``ds``, ``listing`` holds this run's files and only its
-    partition is replaced, also if no file is bad any more.
+    They go to the warehouse's quarantine table. A check of all runs replaces the table; with
+    ``ds``, ``listing`` holds this run's files and only its rows are replaced, also if no file is
+    bad any more.
     """
     files = landing.with_file_check(landing.with_file_dates(landing.live_files(listing)))
     rows = files.where(F.col("reason").isNotNull())
     path = wh.path("quarantine")
     columns = ["run_date", "publication_date", "path", "modified_at", "length", "reason", "content"]
-    stored = wh.spark.read.schema(BAD_FILE)
     if ds is None:
-        rows.select(columns).write.mode("overwrite").partitionBy("run_date").parquet(path)
-        return stored.parquet(path)
+        sinks.replace_runs(wh.spark, rows.select(columns), path, date_col="run_date")
+        return sinks.read_current(wh.spark, path, schema=BAD_FILE)
     sinks.replace_run(wh.spark, rows.withColumn("run_date", date_literal(ds)).select(columns), path, ds, "run_date")
-    return stored.parquet(path).where(F.col("run_date") == date_literal(ds))
+    return sinks.read_current(wh.spark, path, [ds], BAD_FILE).where(F.col("run_date") == date_literal(ds))
 
 
 def field_lookup_gaps(current: DataFrame, lookup_rows: DataFrame) -> DataFrame:

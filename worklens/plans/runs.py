@@ -34,7 +34,6 @@ HISTORY_KEYS = {
     "meta_field": ["execution_date", "field"],
     "meta_3days_field": ["execution_date", "field"],
 }
-RUN_TABLES = ("highlight", "title_keyword", "ref_work", "recommendations")
 
 
 class Warehouse:
@@ -51,10 +50,10 @@ class Warehouse:
         return f"{self.root}/landing/works"
 
     def has(self, name: str) -> bool:
-        return sinks.path_exists(self.spark, self.path(name))
+        return bool(sinks.current_folders(self.spark, self.path(name)))
 
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, runs: list | None = None) -> DataFrame:
+        return sinks.read_current(self.spark, self.path(name), runs)
 
 
 # ---- statistics ----------------------------------------------------------------------
@@ -227,7 +226,7 @@ def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | No
 
 def stored_run(wh: Warehouse, name: str, ds) -> DataFrame:
     """The stored rows of run date ``ds`` of a run table."""
-    return filters.for_run(wh.read(name), ds)
+    return filters.for_run(wh.read(name, [ds]), ds)
 
 
 def stored_feed(wh: Warehouse, ds) -> DataFrame:
@@ -246,9 +245,7 @@ class UpstreamNotReady(TimeoutError):
 def _has_run(wh: Warehouse, name: str, ds) -> bool:
     if not wh.has(name):
         return False
-    # With the one column's type, since a declared table may have no rows to read it from.
-    dates = wh.spark.read.schema("execution_date date").parquet(wh.path(name))
-    return not dates.where(F.col("execution_date") == date_literal(ds)).isEmpty()
+    return not wh.read(name, [ds]).where(F.col("execution_date") == date_literal(ds)).isEmpty()
 
 
 def wait_for_upstream(wh: Warehouse, ds, timeout_s: float = 7200.0, poll_s: float = 60.0) -> None:
@@ -313,29 +310,16 @@ def highlights_backfill(wh: Warehouse, listing: DataFrame, date_from, date_to,
         done = {r[0] for r in spark.read.parquet(done_path).collect()}
     todo = [lo + _dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     todo = [d for d in todo if d not in done]
-    schema = None
     if todo:  # one read of the listing; what is kept has a few rows for each run
         run_date = landing.run_folder_date("path")
         files = landing.live_files(listing.where(run_date.isin(todo))).withColumn("_run", run_date)
         flat = landing.flatten_run_works(landing.parse_works(files, "_run"), run_col="_run")
         found = keep(recommend.highlights_by_run(flat))
-    for todo in [todo[i:i + BACKFILL_RUNS] for i in range(0, len(todo), BACKFILL_RUNS)]:
-        best = found.where(F.col("execution_date").isin(todo))
-        by_run = (best.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                  .partitionBy("execution_date"))
-        by_run.parquet(wh.path("highlight"))
-        schema = best.schema
-        written = {r[0] for r in spark.read.schema(schema).parquet(wh.path("highlight"))
-                   .where(F.col("execution_date").isin(todo)).select("execution_date").distinct().collect()}
-        empty = best.limit(0)
-        for d in todo:
-            if d not in written:
-                sinks.replace_run(spark, empty.withColumn("execution_date", F.lit(d)), wh.path("highlight"), d)
-        marks = spark.createDataFrame([(d,) for d in todo], "execution_date date")
+    for some in [todo[i:i + BACKFILL_RUNS] for i in range(0, len(todo), BACKFILL_RUNS)]:
+        sinks.replace_runs(spark, found, wh.path("highlight"), some)
+        marks = spark.createDataFrame([(d,) for d in some], "execution_date date")
         sinks.append_rows(marks, done_path)
-    stored = spark.read.schema(schema) if schema else spark.read
-    return (stored.parquet(wh.path("highlight"))
-            .where(F.col("execution_date").between(date_literal(lo), date_literal(hi)))
+    return (wh.read("highlight").where(F.col("execution_date").between(date_literal(lo), date_literal(hi)))
             .select(*recommend.HIGHLIGHT_COLUMNS))
 
 

@@ -37,8 +37,8 @@ DAILY_TABLES = {
     "type": f"{_MAIN_TYPES}, others bigint",
     "recommendations": "title string, url string, type string, keyword string",
 }
-# Run tables keep one folder per run date.
-RUN_TABLES = ("highlight", "title_keyword", "ref_work", "recommendations")
+# These are replaced, whole or by run date; rows are added to the others.
+REPLACED_TABLES = ("highlight", "title_keyword", "ref_work", "recommendations", "main", "type")
 SELECTIONS = "delivery_id string, received_at timestamp, user_id string, answer string"
 
 
@@ -55,9 +55,9 @@ def set_up_warehouse(wh: Warehouse, lookup_csv: str) -> DataFrame:
     if not wh.has("field_lookup"):
         sinks.write_parquet(lookup.resolve_lookup(lookup.read_lookup_csv_rows(spark, lookup_csv)), wh.path("field_lookup"))
     for name, schema in tables.items():
-        sinks.ensure_table(spark, wh.path(name), schema, ["execution_date"] if name in RUN_TABLES else None)
+        sinks.ensure_table(spark, wh.path(name), schema, replaced=name in REPLACED_TABLES)
     counts = reduce(DataFrame.unionByName, [
-        sinks.read_stored(spark, wh.path(name), schema).agg(F.count("*").alias("n_rows")).select(
+        sinks.read_current(spark, wh.path(name), schema=schema).agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("table_name"), "n_rows") for name, schema in tables.items()])
     columns = spark.createDataFrame([(name, f.name, f.dataType.simpleString()) for name, schema in tables.items()
                                      for f in schema], "table_name string, column_name string, data_type string")
