@@ -61,3 +61,31 @@ def test_stored_model_is_reused(spark, tables_dir, scratch):
     a = [r.language for r in language.language_confidence(first, probe, "t").orderBy("id").collect()]
     b = [r.language for r in language.language_confidence(second, probe, "t").orderBy("id").collect()]
     assert a == b
+
+
+def test_new_titles_are_added_to_the_counts(spark, tables_dir, scratch):
+    """Counting an export in two steps gives the model of all its titles; the second step reads
+    only the versions updated since the first."""
+    from worklens.plans import runs
+    works = tables.read_works(spark, tables_dir)
+    cut = works.select(F.percentile_approx("updated_date", 0.5)).first()[0]
+    rows = lambda df: {r["language"]: (r["titles"], r["grams"].toArray()) for r in df.collect()}
+    steps, once = runs.Warehouse(spark, f"{scratch}/steps"), runs.Warehouse(spark, f"{scratch}/once")
+    first = rows(runs.title_counts(steps, works.where(F.col("updated_date") <= F.lit(cut))))
+    # A stand-in for old titles: reading them again would stop the job.
+    fails = F.when(F.col("updated_date") <= F.lit(cut), F.raise_error(F.lit("read again"))).otherwise(F.col("display_name"))
+    added = rows(runs.title_counts(steps, works.withColumn("display_name", fails)))
+    whole = rows(runs.title_counts(once, works))
+    assert added.keys() == whole.keys() and sum(n for n, _ in first.values()) < sum(n for n, _ in whole.values())
+    for code, (titles, grams) in whole.items():
+        assert added[code][0] == titles and abs(added[code][1] - grams).max() < 1e-9
+    assert rows(runs.title_counts(steps, works)).keys() == whole.keys()
+
+
+def test_without_labelled_titles(spark, scratch):
+    from worklens.plans import runs
+    schema = "id string, updated_date timestamp, display_name string, language string"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/none")
+    assert runs.title_model(runs.Warehouse(spark, f"{scratch}/wh"), spark.read.parquet(f"{scratch}/none")) is None
+    titles = spark.createDataFrame([("W1", "a title"), ("W2", None)], "id string, t string")
+    assert [tuple(r) for r in language.language_confidence(None, titles, "t").collect()] == [("W1", "a title", None, 0.0)]

@@ -53,6 +53,9 @@ CASES = [
     ("most_referenced", "most_referenced", RUN),
     ("corpus_reference_counts", "corpus_reference_counts", {}),
     ("related_works", "related_works", {}),
+    ("author_profiles", "author_profiles", {}),
+    ("field_citation_flows", "field_citation_flows", {}),
+    ("highlight_outcomes", "highlight_outcomes", RUN),
     ("work_details_bulk", "work_details_bulk", {}),
     ("work_cards", "work_cards", {}),
     ("random_work_card", "random_work_card", {"seed": jobs.RANDOM_SEED}),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from worklens.functions.columns import date_literal, to_date_value
 from worklens.operators import citations, language, references, sinks, versions
 from worklens.operators import phrases as ph
-from worklens.plans import checks, landed, recommend, repair, responses, runs, serving, statistics
+from worklens.plans import checks, insights, landed, recommend, repair, responses, runs, serving, statistics
 from worklens.plans.cards import CARD_COLUMNS, random_work, work_card, work_details
 from worklens.session import fresh_dir
 from worklens.sources import facets as facet_source
@@ -247,10 +247,7 @@ def fit_title_language_model(spark: SparkSession, tables_dir: str,
     and where the model is stored."""
     wh = _warehouse(spark, warehouse)
     runs.title_model(wh, _works(spark, tables_dir), refit=True)
-    current = versions.current_works(_works(spark, tables_dir).select(
-        "id", "updated_date", "display_name", "language"))
-    labelled = current.where(F.col("display_name").isNotNull() & F.col("language").isNotNull())
-    return (labelled.groupBy("language").agg(F.count("*").alias("titles"))
+    return (runs.title_counts(wh, _works(spark, tables_dir)).select("language", "titles")
             .withColumn("model_path", F.lit(runs.title_model_path(spark, _works(spark, tables_dir)))))
 
 
@@ -433,6 +430,24 @@ def related_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     return citations.related_works(_works(spark, tables_dir))
 
 
+def author_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who stands behind a recommended work: every author's works, citations, h-index, active
+    years, main field and best-cited work."""
+    return insights.author_profiles(_works(spark, tables_dir))
+
+
+def field_citation_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which research fields build on which: citations between fields over the whole corpus."""
+    return insights.field_citation_flows(_works(spark, tables_dir))
+
+
+def highlight_outcomes(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN_DATE, date_to=RUN_DATE) -> DataFrame:
+    """How well cited the highlights of past run dates are today, against the other works landed
+    in their domain for the same run."""
+    return insights.highlight_outcomes(_works(spark, tables_dir), tables.read_batch_files(spark, tables_dir),
+                                       date_from, date_to)
+
+
 def field_lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of current works the lookup misses or maps twice, and unused lookup names."""
     current = versions.current_works(_works(spark, tables_dir).select(

@@ -3,20 +3,24 @@
 Titles are lower-cased and trimmed (so case and surrounding whitespace do not matter),
 padded with one space and cut into character 1-, 2- and 3-grams. The grams are hashed
 into a fixed number of buckets (2^16 by default), which bounds the model's size whatever the
-vocabulary,
-and a multinomial naive Bayes model is fitted with distributed aggregation. The fitted
-pipeline is saved so scoring runs reuse it.
+vocabulary.
+Counts of titles and grams for each language are all that a multinomial naive Bayes model needs.
+They can be stored and added up, so new titles are counted without reading the old ones again.
+The fitted pipeline is saved so scoring runs reuse it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from worklens.session import keep
+
 # Hash buckets for the character grams; bounds the model to languages x buckets doubles.
 NUM_BUCKETS = 1 << 16
 ENGLISH = "en"
@@ -29,34 +33,45 @@ _CHARS_SQL = (r"SELECT *, split(concat(' ', lower(regexp_replace(coalesce(text,
 _GRAMS_SQL = "SELECT *, concat(_chars, _bigrams, _trigrams) AS _grams FROM __THIS__"
 
 
-def _pipeline(smoothing: float = 0.01, model_type: str = "multinomial") -> Pipeline:
-    return Pipeline(stages=[
+def _gram_counts() -> PipelineModel:
+    """From ``text`` to ``_features``, the counts of its hashed grams. Learns nothing."""
+    return PipelineModel([
         SQLTransformer(statement=_CHARS_SQL),
         NGram(n=2, inputCol="_chars", outputCol="_bigrams"),
         NGram(n=3, inputCol="_chars", outputCol="_trigrams"),
         SQLTransformer(statement=_GRAMS_SQL),
-        HashingTF(inputCol="_grams", outputCol="_features", numFeatures=NUM_BUCKETS),
-        StringIndexer(inputCol="language", outputCol="_label", stringOrderType="alphabetAsc"),
-        NaiveBayes(featuresCol="_features", labelCol="_label", smoothing=smoothing,
-                   modelType=model_type, predictionCol="_prediction",
-                   probabilityCol="_probability", rawPredictionCol="_raw"),
-    ])
-
-
-def fit_language_model(labelled: DataFrame, smoothing: float = 0.01,
-                       model_type: str = "multinomial") -> PipelineModel:
-    """Fit on rows with ``text`` and ``language`` (both non-null).
-
-    The labelled rows are persisted for the fit, since the label index and the model each
-    pass over them.
-    """
-    from pyspark import StorageLevel
-    rows = (labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull())
-            .select("text", "language").persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        return _pipeline(smoothing, model_type).fit(rows)
-    finally:
-        rows.unpersist()
+        HashingTF(inputCol="_grams", outputCol="_features", numFeatures=NUM_BUCKETS)])
+
+
+def language_counts(labelled: DataFrame) -> DataFrame:
+    """All that the model learns from rows with ``text`` and ``language`` (both non-null): for
+    each language, the number of ``titles`` and their mean gram counts, ``grams``."""
+    rows = labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull()).select("text", "language")
+    return _gram_counts().transform(rows).groupBy("language").agg(
+        F.count("*").alias("titles"), Summarizer.mean(F.col("_features")).alias("grams"))
+
+
+def add_up(counts: DataFrame) -> DataFrame:
+    """One row per language from the counts of several sets of titles."""
+    return counts.groupBy("language").agg(
+        F.sum("titles").alias("titles"), Summarizer.mean(F.col("grams"), F.col("titles").cast("double")).alias("grams"))
+
+
+def fit_from_counts(counts: DataFrame, smoothing: float = 0.01) -> PipelineModel | None:
+    """The model of the counted titles, the same as from the titles themselves; None if there
+    are none. Naive Bayes adds up its rows by label, so their weighted mean does as well."""
+    if counts.isEmpty():
+        return None
+    rows = counts.select("language", "titles", F.col("grams").alias("_features"))
+    index = StringIndexer(inputCol="language", outputCol="_label", stringOrderType="alphabetAsc").fit(rows)
+    bayes = NaiveBayes(featuresCol="_features", labelCol="_label", weightCol="titles", smoothing=smoothing,
+                       predictionCol="_prediction", probabilityCol="_probability", rawPredictionCol="_raw")
+    return PipelineModel([*_gram_counts().stages, index, bayes.fit(index.transform(rows))])
+
+
+def fit_language_model(labelled: DataFrame, smoothing: float = 0.01) -> PipelineModel | None:
+    """Fit on rows with ``text`` and ``language``; rows where one is null are left out."""
+    return fit_from_counts(keep(language_counts(labelled)), smoothing)
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -75,7 +90,11 @@ def model_languages(model: PipelineModel) -> list[str]:
 
 def language_confidence(model: PipelineModel, df: DataFrame, text_col: str) -> DataFrame:
     """Add ``language`` (predicted code) and ``en_confidence`` (probability of English)
-    for rows with non-null text; other columns are kept."""
+    for rows with non-null text; other columns are kept. Without a model (None) no language
+    is known, and nothing counts as English."""
+    if model is None:
+        return (df.where(F.col(text_col).isNotNull()).drop("language", "en_confidence")
+                .withColumns({"language": F.lit(None).cast("string"), "en_confidence": F.lit(0.0)}))
     labels = model_languages(model)
     scored = model.transform(df.where(F.col(text_col).isNotNull())
                              .withColumnRenamed(text_col, "text"))

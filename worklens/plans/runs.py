@@ -164,19 +164,45 @@ def title_model_path(spark: SparkSession, works: DataFrame) -> str:
     return f"{shared_dir(spark)}/models/title_language-{input_fingerprint(works)}"
 
 
+def title_counts(wh: Warehouse, works: DataFrame, afresh: bool = False) -> DataFrame:
+    """What the labelled titles of all record versions add to the language model.
+
+    The warehouse keeps the counts and the update time up to which versions are in them, so an
+    export adds only the versions updated since; ``afresh`` counts all again, for instance
+    after older versions have come in late.
+    """
+    table, time = wh.path("title_counts"), F.unix_micros("updated_date")
+    stored = wh.read("title_counts") if wh.has("title_counts") and not afresh else None
+    seen = stored.agg(F.max("until")).first()[0] if stored is not None else None
+    until = works.agg(F.max(time)).first()[0]
+    if until is None or (seen is not None and until <= seen):
+        return language.add_up(stored) if stored is not None else language.language_counts(
+            works.select(F.col("display_name").alias("text"), "language"))
+    new = works.where(F.col("updated_date") <= F.timestamp_micros(F.lit(until)))
+    if seen is not None:
+        new = new.where(F.col("updated_date") > F.timestamp_micros(F.lit(seen)))
+    titles = new.select("id", "updated_date", F.col("display_name").alias("text"), "language")
+    counts = language.language_counts(titles.dropDuplicates(["id", "updated_date"]))
+    if seen is not None:
+        counts = language.add_up(stored.select(counts.columns).union(counts))
+    sinks.full_refresh(counts.withColumn("until", F.lit(until)), table)
+    return wh.read("title_counts").drop("until")
+
+
 def title_model(wh: Warehouse, works: DataFrame, refit: bool = False):
-    """The title language model for this corpus export.
+    """The title language model for this corpus export; None without labelled titles.
 
     A model fitted on the same export (same files, sizes and times) is stored once in the
-    shared folder and reused by later runs; ``refit`` fits and stores a new one.
+    shared folder and reused by later runs. For a new export, new titles are added to the
+    warehouse's counts; ``refit`` counts and fits afresh.
     """
     spark = wh.spark
     path = title_model_path(spark, works)
     if not refit and sinks.path_exists(spark, path):
         return language.load_model(path)
-    current = versions.current_works(works.select("id", "updated_date", "display_name", "language"))
-    model = language.fit_language_model(current.select(F.col("display_name").alias("text"), "language"))
-    language.save_model(model, path)
+    model = language.fit_from_counts(title_counts(wh, works, afresh=refit))
+    if model is not None:
+        language.save_model(model, path)
     return model
 
 
