@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from worklens.functions.columns import date_literal, to_date_value
 from worklens.operators import filters, language, sinks, title_index, versions
 from worklens.operators import phrases as ph
-from worklens.plans import recommend, repair, serving, statistics
+from worklens.plans import corpus_state, recommend, repair, serving, statistics
 from worklens.session import fresh_dir, keep, shared_dir
 from worklens.sources import landing
 
@@ -100,10 +100,10 @@ def _persisted(df: DataFrame) -> DataFrame:
 def daily_statistics_run(wh: Warehouse, works: DataFrame, lookup: DataFrame, ds) -> DataFrame:
     """Add the five snapshots of ``ds`` to their history tables; returns the main history.
 
-    The corpus on ``ds`` is computed once (one scan and one shuffle of the export) and kept
-    for the five aggregations; the lookup is read once.
+    The corpus on ``ds`` comes from the counts of the last run and the versions updated since;
+    it and the lookup are kept for the five aggregations.
     """
-    corpus, lookup = _persisted(statistics.corpus_on(works, ds)), _persisted(lookup)
+    corpus, lookup = _persisted(corpus_state.corpus_on(wh, works, ds)), _persisted(lookup)
     try:
         store_histories(wh, statistics_rows(corpus, lookup, ds))
         mark_statistics(wh, wh.spark.createDataFrame([(to_date_value(ds),)], "execution_date date"))

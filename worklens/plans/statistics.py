@@ -37,8 +37,13 @@ def stats_projection(works: DataFrame) -> DataFrame:
 
 
 def corpus_on(works: DataFrame, ds) -> DataFrame:
-    """The narrow corpus on ``ds`` (one row per work counted that day)."""
-    return corpus_as_of(stats_projection(works), ds)
+    """The narrow corpus on ``ds``: one row per work counted that day. Rows have a number of
+    ``works``, here 1, so that equal ones can also come as one row."""
+    return corpus_as_of(stats_projection(works), ds).withColumn("works", F.lit(1))
+
+
+def _per_work(flags: dict) -> list:
+    return [(flag * F.col("works")).alias(name) for name, flag in flags.items()]
 
 
 def intervals_of(works: DataFrame) -> DataFrame:
@@ -50,20 +55,17 @@ def intervals_of(works: DataFrame) -> DataFrame:
 
 def snapshot_from(corpus: DataFrame, ds) -> DataFrame:
     flags = facets.domain_flags(F.col("_domain"))
-    flagged = corpus.select(*[v.alias(k) for k, v in flags.items()],
-                            facets.oa_flag(F.col("_is_oa")).alias("oa_true"))
-    return flagged.agg(
-        F.count("*").alias("total"), *facets.sum_flags(facets.DOMAIN_OUTPUT + ["oa_true"])
-    ).select(date_literal(ds).alias("execution_date"), "total", *facets.DOMAIN_OUTPUT, "oa_true")
+    flags |= {"total": F.lit(1), "oa_true": facets.oa_flag(F.col("_is_oa"))}
+    return corpus.select(*_per_work(flags)).agg(*facets.sum_flags(list(flags))).select(date_literal(ds).alias("execution_date"), "total", *facets.DOMAIN_OUTPUT, "oa_true")
 
 
 def daily_from(corpus: DataFrame, ds, days: int = 7) -> DataFrame:
     first = _days_before(ds, days - 1)
     recent = filters.published_between(corpus, first, ds)
     flags = facets.domain_flags(F.col("_domain"))
-    per_day = (recent.select("publication_date", *[v.alias(k) for k, v in flags.items()])
-               .groupBy("publication_date")
-               .agg(F.count("*").alias("total"), *facets.sum_flags(facets.DOMAIN_OUTPUT)))
+    flags["total"] = F.lit(1)
+    per_day = (recent.select("publication_date", *_per_work(flags))
+               .groupBy("publication_date").agg(*facets.sum_flags(list(flags))))
     spine = corpus.sparkSession.range(1).select(
         F.explode(F.sequence(date_literal(first), date_literal(ds),
                              F.expr("INTERVAL 1 DAY"))).alias("publication_date"))
@@ -75,7 +77,7 @@ def daily_from(corpus: DataFrame, ds, days: int = 7) -> DataFrame:
 
 def types_from(corpus: DataFrame, ds) -> DataFrame:
     flags = facets.type_flags(F.col("_type"))
-    return (corpus.select(*[v.alias(k) for k, v in flags.items()])
+    return (corpus.select(*_per_work(flags))
             .agg(*facets.sum_flags(facets.TYPE_COLUMNS))
             .select(date_literal(ds).alias("execution_date"), *facets.TYPE_COLUMNS))
 
@@ -83,7 +85,7 @@ def types_from(corpus: DataFrame, ds) -> DataFrame:
 def _count_raw_fields(df: DataFrame, *keys) -> DataFrame:
     return (df.where(F.col("_field_raw").isNotNull())
             .groupBy(*keys, safe_name("_field_raw").alias("field"))
-            .agg(F.count("*").alias("count"), F.min("_field_raw").alias("raw_field")))
+            .agg(F.sum("works").alias("count"), F.min("_field_raw").alias("raw_field")))
 
 
 def fields_from(corpus: DataFrame, lookup: DataFrame, ds) -> DataFrame:
@@ -176,7 +178,7 @@ def _published_runs(intervals: DataFrame, date_from, date_to, span_days: int) ->
 def recent_field_history_from(intervals: DataFrame, lookup: DataFrame, date_from, date_to,
                               back_days: int = 3) -> DataFrame:
     runs = _published_runs(intervals, date_from, date_to, back_days + 1)
-    counts = _count_raw_fields(runs, "execution_date")
+    counts = _count_raw_fields(runs.withColumn("works", F.lit(1)), "execution_date")
     return facets.label_fields(counts, lookup).select(
         "execution_date", F.date_sub("execution_date", back_days).alias("start_date"),
         F.col("execution_date").alias("end_date"), "domain", "field",
