@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import date_literal, to_date_value
-from worklens.operators import citations, language, references, sinks, versions
+from worklens.operators import citations, domains, language, references, sinks, versions
 from worklens.operators import phrases as ph
 from worklens.plans import checks, insights, landed, recommend, repair, responses, runs, serving, statistics
 from worklens.plans.cards import CARD_COLUMNS, random_work, work_card, work_details
@@ -448,6 +448,12 @@ def highlight_outcomes(spark: SparkSession, tables_dir: str, date_from=FIRST_RUN
                                        date_from, date_to)
 
 
+def predicted_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The likely domain of every current work, so that works without a topic need not stay
+    unknown."""
+    return domains.predicted_domains(_works(spark, tables_dir))
+
+
 def field_lookup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields of current works the lookup misses or maps twice, and unused lookup names."""
     current = versions.current_works(_works(spark, tables_dir).select(
