@@ -97,5 +97,6 @@ def test_empty_tables_give_no_rows(spark, tables_dir, scratch):
     for name in ("works", "batch_files"):
         spark.read.parquet(f"{tables_dir}/{name}.parquet").limit(0).write.parquet(f"{scratch}/{name}.parquet")
     for job in (jobs.upsert_work_versions, jobs.stream_batch_reference_counts, jobs.approx_top_referenced,
-                jobs.citation_influence, jobs.related_works, jobs.title_search):
+                jobs.citation_influence, jobs.related_works, jobs.title_search, jobs.fit_title_language_model,
+                jobs.author_profiles, jobs.field_citation_flows, jobs.highlight_outcomes, jobs.predicted_domains):
         assert job(spark, scratch).isEmpty(), job.__name__
