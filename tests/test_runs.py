@@ -6,9 +6,13 @@ import datetime as dt
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from worklens import jobs
-from worklens.plans import runs
+from worklens.plans import repair, runs
 from worklens.plans.runs import Warehouse
+from worklens.sources import landing
 
 
 def table_rows(spark, root, name):
@@ -25,6 +29,24 @@ def test_daily_run_twice_changes_nothing(spark, tables_dir, scratch):
     assert {t: table_rows(spark, scratch, t) for t in tables} == before
 
 
+@pytest.mark.parametrize("job", [jobs.daily_run_all])
+def test_runs_repair_unreadable_landing_files(spark, tables_dir, scratch, job):
+    """Cuts the files of one publication day short, for this test only."""
+    day = "2026-12-28"
+    files = spark.read.parquet(f"{tables_dir}/batch_files.parquet")
+    cut = F.col("path").contains(f"work_{day}_2026-12-24")
+    assert not files.where(cut).isEmpty()
+    files.withColumn("content", F.when(cut, F.lit('[{"id": "W')).otherwise(F.col("content"))).write.parquet(
+        f"{scratch}/batch_files.parquet")
+    for name in ("works", "field_domains"):
+        os.symlink(f"{tables_dir}/{name}.parquet", f"{scratch}/{name}.parquet")
+    assert dt.date(2026, 12, 28) in {r.execution_date for r in job(spark, scratch, warehouse=f"{scratch}/wh").collect()}
+    wh = Warehouse(spark, f"{scratch}/wh")
+    assert wh.read("quarantine").count() > 0 and not wh.read("recommendations").isEmpty()
+    listing = repair.run_listing(wh, spark.read.parquet(f"{scratch}/batch_files.parquet"), day)
+    assert {r.status for r in landing.check_run_files(listing, day).collect()} <= {"ok", "missing"}
+
+
 def test_highlight_backfill_resumes(spark, tables_dir, scratch):
     whole = os.path.join(scratch, "whole")
     parts = os.path.join(scratch, "parts")

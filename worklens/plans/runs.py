@@ -214,6 +214,14 @@ def title_search(works: DataFrame) -> Callable[[str | None, int], DataFrame]:
     return lambda phrase, k=10: title_index.search(spark, folder, phrase, k)
 
 
+def repair_bad_days(wh: Warehouse, works: DataFrame, listing: DataFrame, ds) -> None:
+    """Repair the landing of run ``ds`` if it has unreadable files, with which the strict check
+    of the recommendation run would stop. Days that only lack files do not call for it."""
+    report = landing.check_run_files(repair.run_listing(wh, listing, ds), ds).collect()
+    if any(row["status"] in ("empty", "malformed") for row in report):
+        repair.repair_landing(wh, works, listing, ds)
+
+
 def recommend_works_run(wh: Warehouse, works: DataFrame, listing: DataFrame | None, ds,
                         allow_missing: bool = True, stop_words=None) -> DataFrame:
     """The daily recommendation job.
@@ -312,6 +320,8 @@ def daily_run_all(wh: Warehouse, works: DataFrame, lookup: DataFrame, listing: D
     """Statistics, recommendation and serving runs of ``ds`` in order; each step is
     idempotent, so the chain can be re-run or resumed after a stop."""
     daily_statistics_run(wh, works, lookup, ds)
+    if listing is not None:
+        repair_bad_days(wh, works, listing, ds)
     recommend_works_run(wh, works, listing, ds)
     return serving_refresh_run(wh, ds, timeout_s=timeout_s, poll_s=1.0)
 
