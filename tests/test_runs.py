@@ -29,7 +29,7 @@ def test_daily_run_twice_changes_nothing(spark, tables_dir, scratch):
     assert {t: table_rows(spark, scratch, t) for t in tables} == before
 
 
-@pytest.mark.parametrize("job", [jobs.daily_run_all])
+@pytest.mark.parametrize("job", [jobs.daily_run_all, jobs.serving_refresh_run])
 def test_runs_repair_unreadable_landing_files(spark, tables_dir, scratch, job):
     """Cuts the files of one publication day short, for this test only."""
     day = "2026-12-28"

@@ -334,11 +334,13 @@ def recommend_works_run(spark: SparkSession, tables_dir: str, ds=RUN_DATE, land:
 def serving_refresh_run(spark: SparkSession, tables_dir: str, ds=RUN_DATE, history_from=FIRST_RUN_DATE,
                         warehouse: str | None = None, timeout_s: float = 7200.0) -> DataFrame:
     """The serving job of ``ds`` after statistics runs for ``history_from..ds`` and the
-    recommendation run of ``ds``."""
+    recommendation run of ``ds``, whose unreadable landing files are repaired first."""
     wh = _warehouse(spark, warehouse)
     works, lk = _works(spark, tables_dir), _lookup(spark, tables_dir)
     runs.statistics_backfill(wh, works, lk, history_from, ds)
-    runs.recommend_works_run(wh, works, tables.read_batch_files(spark, tables_dir), ds)
+    listing = tables.read_batch_files(spark, tables_dir)
+    runs.repair_bad_days(wh, works, listing, ds)
+    runs.recommend_works_run(wh, works, listing, ds)
     return runs.serving_refresh_run(wh, ds, timeout_s=timeout_s, poll_s=1.0).select(*serving.SUMMARY_COLUMNS)
 
 
