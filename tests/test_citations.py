@@ -61,3 +61,16 @@ def test_without_works_or_citations(spark):
     assert citations.influence(none).isEmpty() and citations.related_works(none).isEmpty()
     alone = spark.createDataFrame([("W1", None, None, "a"), ("W2", None, ["W2"], "b")], SCHEMA)
     assert [(r["influence"], r["cited_by"]) for r in citations.influence(alone).collect()] == [(1.0, 0)] * 2
+
+
+def test_rounds_do_not_grow_with_the_number_of_works(spark, monkeypatch):
+    """Pairs of works that cite each other pass influence on for ever."""
+    kept, keep, needed = [], citations.keep, []
+    monkeypatch.setattr(citations, "keep", lambda df: kept.append(1) or keep(df))
+    for n in (2, 400):
+        rows = [(f"W{i}", None, [f"W{i ^ 1}"], None) for i in range(n)]
+        found = citations.influence(spark.createDataFrame(rows, SCHEMA)).collect()
+        assert [(round(r["influence"], 3), r["cited_by"]) for r in found] == [(1.0, 1)] * n
+        needed.append(len(kept))
+        kept.clear()
+    assert needed[0] == needed[1] < 12

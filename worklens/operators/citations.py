@@ -7,6 +7,9 @@ order of ids is kept.
 
 from __future__ import annotations
 
+from itertools import count
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from worklens.session import keep
 PASSED_ON = 0.85
 # How far a work's influence may be from the exact solution, as a share of it.
 TOLERANCE = 0.0005
+# Rounds that look ahead. After them plain rounds follow, which always come to an end.
+LEAPS = (4, 8)
 # Reference lists are cut into runs of this length, and runs are paired with each other.
 RUN_LENGTH = 64
 
@@ -41,33 +46,44 @@ def influence(works: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
     A work has a base influence and a share of that of each work that cites it; what works
     without links would pass on goes to all alike. As that part is the same for every work, it
-    only scales the result: the loop leaves it out, and the average of 1 brings it back. Each
-    round passes on what the round before has added. Citations lead to older works, so this
-    soon fades; the loop ends when all that is still to come, added up, could not change any
-    work by more than ``tolerance``.
+    only scales the result: the loop leaves it out, and the average of 1 brings it back.
+
+    Each work has a ``sum`` and a ``rest`` that is not in it yet; at first, the rest is the base
+    influence of 1. A round adds the rests to the sums and passes their shares on, as new rests.
+    Rests below half of ``tolerance`` stay where they are: with such a share of each work's base
+    still to come, no sum is further than this share from the exact one, and nor is the average.
     """
     numbers = number_works(works)
     pairs = keep(links(works, numbers).where("source <> target"))
-    cited = keep(pairs.groupBy("source").agg(F.collect_list("target").alias("targets")))
-    share = F.col("added") * PASSED_ON / F.size("targets")
-    added = numbers.select("n", F.lit(1.0).alias("added"))
-    rounds = [added]
-    while True:
-        added = keep(cited.join(added, F.col("source") == F.col("n"))
-                     .select(F.explode("targets").alias("n"), share.alias("share"))
-                     .groupBy("n").agg(F.sum("share").alias("added")))
-        rounds.append(added)
-        total = added.agg(F.coalesce(F.sum("added"), F.lit(0.0))).first()[0]
-        if total * PASSED_ON / (1 - PASSED_ON) <= tolerance:
+    # Lists of links stay in place by source, so that rounds only move what is passed on.
+    places = int(works.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cited = (pairs.repartition(places, "source").groupBy("source").agg(F.collect_list("target").alias("targets"))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    cited.count()
+    waits = F.abs("rest") > tolerance / 2
+    state = numbers.select("n", F.lit(0.0).alias("sum"), F.lit(1.0).alias("rest"))
+    before = None
+    for number in count():
+        total = state.agg(F.sum(F.when(waits, F.abs("rest")))).first()[0]
+        if total is None:
             break
-    sums = rounds[0]
-    for more in rounds[1:]:
-        sums = sums.union(more)
-    sums = keep(sums.groupBy("n").agg(F.sum("added").alias("sum")))
+        # When all rests shrink alike, what they will still add up to is known.
+        shrinks = total / before if number in LEAPS else 0
+        step = F.when(waits, F.col("rest") / (1 - min(shrinks, PASSED_ON))).otherwise(0.0)
+        before = total
+        state = state.withColumn("step", step)
+        passed = (cited.join(state.where("step <> 0"), F.col("source") == F.col("n"))
+                  .select(F.explode("targets").alias("n"), F.lit(0.0).alias("sum"),
+                          (F.col("step") * PASSED_ON / F.size("targets")).alias("rest")))
+        state = keep(state.select("n", (F.col("sum") + F.col("step")).alias("sum"), (F.col("rest") - F.col("step")).alias("rest"))
+                     .union(passed).groupBy("n").agg(F.sum("sum").alias("sum"), F.sum("rest").alias("rest")))
+    cited.unpersist()
+    # No work has less than the base.
+    sums = state.select("n", F.greatest("sum", F.lit(1.0)).alias("sum"))
     mean = sums.agg(F.avg("sum")).first()[0]
     cited_by = pairs.groupBy(F.col("target").alias("n")).agg(F.count("*").alias("cited_by"))
     return (numbers.join(sums, "n").join(cited_by, "n", "left")
-            .select("id", (F.col("sum") / F.lit(mean)).alias("influence"),
+            .select("id", F.greatest(F.col("sum") / F.lit(mean), F.lit(1 - PASSED_ON)).alias("influence"),
                     F.coalesce("cited_by", F.lit(0)).cast("long").alias("cited_by")))
 
 
