@@ -38,3 +38,13 @@ def test_heavy_hitters_bounds(spark):
     assert all(exact[k] >= 0.0005 * total for k in got)
     assert all(abs(got[k] - exact[k]) <= 0.0001 * total for k in got)
     assert got["HOT"] == exact["HOT"]
+
+
+def test_citing_works_are_counted_without_pairs(spark):
+    rows, df = corpus(spark)
+    counts = references.citing_counts(df)
+    refs = Counter(r for _, ids in rows if ids for r in ids if r is not None)
+    works = Counter(r for _, ids in rows if ids for r in set(ids) if r is not None)
+    assert {r.cited_id: (r.refs, r.citing_works) for r in counts.collect()} == {i: (n, works[i]) for i, n in refs.items()}
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "keys=[cited_id" in plan and ", id#" not in "".join(line for line in plan.splitlines() if "keys=" in line)

@@ -409,9 +409,7 @@ def corpus_reference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Citations of every id referenced by the current corpus, flagging unknown ids."""
     works = _works(spark, tables_dir)
     current = versions.current_works(works.select("id", "updated_date", "referenced_works"))
-    counts = references.cited_ids(current, "id").groupBy("cited_id").agg(
-        F.count("*").alias("refs"), F.countDistinct("id").alias("citing_works"))
-    return references.resolves_flag(counts, works).select("cited_id", "refs", "citing_works", "resolves")
+    return references.resolves_flag(references.citing_counts(current), works).select("cited_id", "refs", "citing_works", "resolves")
 
 
 def approx_top_referenced(spark: SparkSession, tables_dir: str, support: float = 0.001) -> DataFrame:

@@ -22,6 +22,21 @@ def reference_counts(works: DataFrame, *keys: str) -> DataFrame:
     return cited_ids(works, *keys).groupBy(*keys, "cited_id").agg(F.count("*").alias("refs"))
 
 
+def citing_counts(current: DataFrame) -> DataFrame:
+    """``refs`` and ``citing_works`` per cited id, from one row per citing work.
+
+    Each list is read twice, as it is for the references and without its repeats for the
+    citing works. So tasks only keep counts of cited ids, not the pairs behind them.
+    """
+    one, none = F.lit(1), F.lit(0)
+    known = F.col("id").isNotNull().cast("int")
+    lists = F.array(F.struct(F.col("referenced_works").alias("ids"), one.alias("refs"), none.alias("citing")),
+                    F.struct(F.array_distinct("referenced_works").alias("ids"), none.alias("refs"), known.alias("citing")))
+    return (current.select(F.inline(lists)).select(F.explode("ids").alias("cited_id"), "refs", "citing")
+            .where(F.col("cited_id").isNotNull()).groupBy("cited_id")
+            .agg(F.sum("refs").alias("refs"), F.sum("citing").alias("citing_works")))
+
+
 def resolves_flag(ids: DataFrame, works: DataFrame, id_col: str = "cited_id") -> DataFrame:
     """Add ``resolves``: whether the id occurs as an id in ``works``.
 
