@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tests.llm.samples import SCHEMA, odd_documents
@@ -42,3 +44,12 @@ def test_odd_rows_there_and_back(spark, model_path):
     assert sentencepiece_text.decode(encoded.limit(0), model_path).isEmpty()
     nothing = spark.createDataFrame([(None,)], "ids array<int>")
     assert sentencepiece_text.decode(nothing, model_path).first()["text"] == ""
+
+
+def test_ids_are_not_read_one_by_one():
+    ids = pa.array([[*range(2000)]] * 200 + [None, []], pa.list_(pa.int32()))
+    start = time.process_time()
+    found = list(sentencepiece_text.id_lists(ids))
+    taken = time.process_time() - start
+    assert found == [row.as_py() or [] for row in ids]
+    assert taken < (time.process_time() - start - taken) / 2

@@ -173,6 +173,12 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", ids_col: st
     return rows.mapInArrow(run, schema)
 
 
+def id_lists(ids: pa.ListArray) -> Iterator[list[int]]:
+    """The ids of each row as a list, taken over as a whole and not id by id."""
+    for row in ids:
+        yield row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []
+
+
 def decode(docs: DataFrame, model_path: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:
     """``docs`` with the text of their token ids in ``text_col``. A column that has that name
     already is replaced."""
@@ -186,7 +192,7 @@ def decode(docs: DataFrame, model_path: str, ids_col: str = "ids", text_col: str
 
         decoded = SentencePieceProcessor(model_proto=model.value).decode
         for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
-            texts = pa.array([decoded(ids.as_py() or []) for ids in batch.columns[-1]], pa.string())
+            texts = pa.array(map(decoded, id_lists(batch.columns[-1])), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], schema.names)
 
     return rows.mapInArrow(run, schema)
