@@ -56,6 +56,21 @@ def test_related_works_equal_plain_counting(spark, monkeypatch, run_length):
     assert sorted(map(tuple, citations.related_works(works).collect())) == sorted(want)
 
 
+@pytest.mark.parametrize("share", [1, 20])
+def test_related_works_with_no_or_few_hot_works(spark, monkeypatch, share):
+    monkeypatch.setattr(citations, "HOT_SHARE", share)
+    test_related_works_equal_plain_counting(spark, monkeypatch, 3)
+
+
+def test_pairs_of_works_are_not_stored(spark, monkeypatch):
+    """There are far more of them than links."""
+    kept, keep = [], citations.keep
+    monkeypatch.setattr(citations, "keep", lambda df: kept.append(keep(df)) or kept[-1])
+    lists, works = corpus(spark)
+    citations.related_works(works).collect()
+    assert max(df.count() for df in kept) <= sum(len(refs or ()) for refs in lists.values())
+
+
 def test_without_works_or_citations(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert citations.influence(none).isEmpty() and citations.related_works(none).isEmpty()

@@ -24,6 +24,10 @@ TOLERANCE = 0.0005
 LEAPS = (4, 8)
 # Reference lists are cut into runs of this length, and runs are paired with each other.
 RUN_LENGTH = 64
+# Works with more than one in HOT_SHARE of all links are hot; so there are fewer than HOT_SHARE.
+HOT_SHARE = 1000
+# About so many pairs of works are counted in one task.
+PAIRS_AT_ONCE = 2_000_000
 
 
 def number_works(works: DataFrame) -> DataFrame:
@@ -88,35 +92,44 @@ def influence(works: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
 
 
 def cited_together(pairs: DataFrame) -> DataFrame:
-    """(a, b, cited_together) with a < b: in how many lists of ``pairs``, which has source and
-    target, both occur.
+    """(a, b, cited_together), both ways round: in how many lists of ``pairs``, which has source
+    and target, two different works occur.
 
-    A long list is cut into runs, and each pair of runs is a row of its own that any task can
-    take, so a very long list is no task's burden. Pairs are counted in every task before
-    they are shuffled, by both works, so a much-cited work is none, either.
+    Each work gets the lists that it is in, as a whole, and only there they become pairs, which
+    are counted where they are. Works with a large share of all links would be a burden there:
+    their pairs are counted in every task and then by both works. A long list is cut into runs,
+    and each two runs are a row of their own that any task can take.
     """
     of_list = Window.partitionBy("source")
     run = F.floor((F.row_number().over(of_list.orderBy("target")) - 1) / RUN_LENGTH)
     runs = keep(pairs.withColumns({"run": run, "size": F.count("*").over(of_list)}).groupBy("source", "size", "run")
                 .agg(F.sort_array(F.collect_list("target")).alias("targets")))
     long = runs.where(F.col("size") > RUN_LENGTH)
-    others = long.select("source", F.col("run").alias("later_run"), F.col("targets").alias("later"))
-    spread = (long.join(others, "source").where(F.col("run") <= F.col("later_run"))
-              .repartition(F.xxhash64("source", "run", "later_run")).select("targets", "later"))
-    whole = runs.where(F.col("size") <= RUN_LENGTH).select("targets", F.col("targets").alias("later"))
-    return (whole.union(spread).select(F.explode("targets").alias("a"), "later")
-            .select("a", F.explode("later").alias("b")).where(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.count("*").alias("cited_together")))
+    others = long.select("source", F.col("run").alias("other_run"), F.col("targets").alias("others"))
+    spread = (long.join(others, "source").repartition(F.xxhash64("source", "run", "other_run"))
+              .select("targets", "others"))
+    whole = runs.where(F.col("size") <= RUN_LENGTH).select("targets", F.col("targets").alias("others"))
+    lists = whole.union(spread).select(F.explode("targets").alias("a"), "others")
+
+    length = F.size("targets")
+    n_links, n_pairs = runs.agg(F.sum(length), F.sum(length * F.col("size"))).first()
+    hot = keep(runs.select(F.explode("targets").alias("a")).groupBy("a").agg(F.count("*").alias("links"))
+               .where(F.col("links") * HOT_SHARE > (n_links or 0)).select("a"))
+    places = max(pairs.sparkSession.sparkContext.defaultParallelism, (n_pairs or 0) // PAIRS_AT_ONCE + 1)
+    at_home = lists.join(F.broadcast(hot), "a", "left_anti").repartition(places, "a")
+    counts = [some.select("a", F.explode("others").alias("b")).where("a <> b")
+              .groupBy("a", "b").agg(F.count("*").alias("cited_together"))
+              for some in (at_home, lists.join(F.broadcast(hot), "a"))]
+    return counts[0].union(counts[1])
 
 
 def related_works(works: DataFrame, k: int = 5) -> DataFrame:
     """(id, rank, related_id, title, cited_together): for every current work, the ``k`` works
     that most current works cite together with it, equal ones by id."""
     numbers = number_works(works)
-    counts = keep(cited_together(links(works, numbers)))
-    ways = counts.union(counts.select("b", "a", "cited_together"))
     order = Window.partitionBy("a").orderBy(F.desc("cited_together"), "b")
-    best = keep(ways.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
+    best = (cited_together(links(works, numbers))
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k))
     titles = (latest_per_id(works.select("id", "updated_date", "display_name")).join(numbers, "id")
               .select(F.col("n").alias("b"), F.col("id").alias("related_id"), F.col("display_name").alias("title")))
     return (best.join(numbers, F.col("a") == F.col("n")).join(titles, "b")
