@@ -89,3 +89,19 @@ def test_without_labelled_titles(spark, scratch):
     assert runs.title_model(runs.Warehouse(spark, f"{scratch}/wh"), spark.read.parquet(f"{scratch}/none")) is None
     titles = spark.createDataFrame([("W1", "a title"), ("W2", None)], "id string, t string")
     assert [tuple(r) for r in language.language_confidence(None, titles, "t").collect()] == [("W1", "a title", None, 0.0)]
+
+
+def test_repeated_grams_are_hashed_once(spark, monkeypatch):
+    hashed, transform = [], language.HashingTF.transform
+    titles = [("On  cells", "en"), ("", "en"), ("é 🙂", "fr"), ("x", "fr"), (None, "fr"), ("y", None)]
+    for copies in (1, 50):
+        rows = spark.createDataFrame(titles * copies, "text string, language string")
+        with monkeypatch.context() as m:
+            m.setattr(language.HashingTF, "transform", lambda tf, df: hashed.append(df.count()) or transform(tf, df))
+            found = {r["language"]: (r["titles"], r["grams"].toArray()) for r in language.language_counts(rows).collect()}
+        assert set(found) == {"en", "fr"}
+        for code, (n, mean) in found.items():
+            known = language._gram_counts().transform(rows.where((rows.language == code) & rows.text.isNotNull()))
+            each = [r["_features"].toArray() for r in known.select("_features").collect()]
+            assert n == len(each) and abs(mean - sum(each) / n).max() < 1e-9
+    assert hashed[0] == hashed[1]

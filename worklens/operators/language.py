@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer, StringIndexer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,10 +45,26 @@ def _gram_counts() -> PipelineModel:
 
 def language_counts(labelled: DataFrame) -> DataFrame:
     """All that the model learns from rows with ``text`` and ``language`` (both non-null): for
-    each language, the number of ``titles`` and their mean gram counts, ``grams``."""
+    each language, the number of ``titles`` and their mean gram counts, ``grams``.
+
+    Titles hold the same few grams again and again. So places in titles are counted by the up
+    to three characters that begin there, and only different ones are hashed.
+    """
     rows = labelled.where(F.col("text").isNotNull() & F.col("language").isNotNull()).select("text", "language")
-    return _gram_counts().transform(rows).groupBy("language").agg(
-        F.count("*").alias("titles"), Summarizer.mean(F.col("_features")).alias("grams"))
+    chars = SQLTransformer(statement=_CHARS_SQL).transform(rows)
+    following = [F.slice("_chars", at, F.size("_chars")).alias(f"c{at}") for at in (1, 2, 3)]
+    places = chars.select("language", F.posexplode(F.arrays_zip(*following)).alias("place", "c")).select(
+        "language", "place", "c.*")
+    counts = places.groupBy("language", "c1", "c2", "c3").agg(
+        F.count("*").alias("n"), F.count_if(F.col("place") == 0).alias("begun"))
+    two = F.concat("c1", F.lit(" "), "c2")  # as NGram writes them
+    grams = F.array_compact(F.array("c1", two, F.concat(two, F.lit(" "), "c3")))  # fewer at the end of a title
+    hashed = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=NUM_BUCKETS).transform(
+        counts.withColumn("_grams", grams))
+    sums = hashed.groupBy("language").agg(
+        F.sum("begun").alias("titles"), Summarizer.sum(F.col("_features"), F.col("n").cast("double")).alias("sums"))
+    mean = F.transform(vector_to_array("sums"), lambda x: x / F.col("titles"))
+    return sums.select("language", "titles", array_to_vector(mean).alias("grams"))
 
 
 def add_up(counts: DataFrame) -> DataFrame:
